@@ -78,30 +78,41 @@ def overlap_audit(reservations: DataFrame) -> DataFrame:
                     F.least("a_end", "b_end").alias("overlap_end")))
 
 
-def conflict_chains(requests: DataFrame, request_id: str = "seq") -> DataFrame:
-    """Per seat, connected groups of overlapping requests (chains).
-
-    Requests are ordered by start per seat; a request opens a new chain when
-    it starts at or after the latest end seen so far on that seat. Chains are
-    the independent units of sequential admission: a decision in one chain
-    never depends on another. Zero and negative lengths take no part.
+def chain_ids(requests: DataFrame, key: str, request_id: str) -> DataFrame:
+    """Add ``_chain`` (per ``key``), ``_chain_start``, ``_chain_end`` and ``_chain_size``.
+
+    Requests are ordered by start within a key; a request opens a new chain
+    when it starts at or after the latest end seen so far on that key
+    (touching intervals do not overlap). Chains are connected groups of
+    overlapping requests and never overlap each other. Zero and negative
+    lengths must be filtered out by the caller.
     """
-    valid = requests.filter(F.col("end_time") > F.col("start_time"))
-    by_start = Window.partitionBy("seat_id").orderBy("start_time", "end_time", request_id)
+    by_start = Window.partitionBy(key).orderBy("start_time", "end_time", request_id)
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opened = (valid
+    opened = (requests
               .withColumn("_reach", F.max("end_time").over(before))
               .withColumn("_new", F.when(F.col("_reach").isNull()
                                          | (F.col("start_time") >= F.col("_reach")), 1).otherwise(0))
               .withColumn("_chain", F.sum("_new").over(upto)))
-    chain = Window.partitionBy("seat_id", "_chain")
-    return opened.select(
-        request_id, "seat_id",
-        F.min("start_time").over(chain).alias("chain_start"),
-        F.max("end_time").over(chain).alias("chain_end"),
-        F.count(F.lit(1)).over(chain).alias("chain_size"),
-    )
+    chain = Window.partitionBy(key, "_chain")
+    return (opened
+            .withColumn("_chain_start", F.min("start_time").over(chain))
+            .withColumn("_chain_end", F.max("end_time").over(chain))
+            .withColumn("_chain_size", F.count(F.lit(1)).over(chain))
+            .drop("_reach", "_new"))
+
+
+def conflict_chains(requests: DataFrame, request_id: str = "seq") -> DataFrame:
+    """Per seat, connected groups of overlapping requests (chains).
+
+    Chains are the independent units of sequential admission: a decision in
+    one chain never depends on another. Zero and negative lengths take no part.
+    """
+    valid = requests.filter(F.col("end_time") > F.col("start_time"))
+    return chain_ids(valid, "seat_id", request_id).select(
+        request_id, "seat_id", F.col("_chain_start").alias("chain_start"),
+        F.col("_chain_end").alias("chain_end"), F.col("_chain_size").alias("chain_size"))
 
 
 def free_seats_for_window(seats: DataFrame, reservations: DataFrame, start: datetime,
