@@ -26,32 +26,37 @@ def interval(delta: timedelta) -> Column:
     return F.expr(f"make_dt_interval(0, 0, 0, {micros / 1_000_000:.6f})")
 
 
+def _offset_len(text: Column) -> Column:
+    """Characters of the offset suffix: 1 for 'Z', else 6 (+-HH:MM)."""
+    return F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+
+
 def wall_time(text: Column) -> Column:
-    """Wall-clock time written in an RFC 3339 text, ignoring its offset; null if invalid."""
-    date = F.regexp_extract(text, RFC3339_PATTERN, 1)
-    clock = F.regexp_extract(text, RFC3339_PATTERN, 2)
-    matched = text.rlike(RFC3339_PATTERN)
-    local = F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz")
-    return F.when(matched, local)
+    """Wall-clock time written in an RFC 3339 text, ignoring its offset; null if invalid.
+
+    One regular-expression test validates the shape; the parts are then cut
+    at fixed positions, which keeps the generated code small.
+    """
+    body = F.substring(text, F.lit(1), F.length(text) - _offset_len(text))
+    local = F.regexp_replace(body, "T", " ").try_cast("timestamp_ntz")
+    return F.when(text.rlike(RFC3339_PATTERN), local)
 
 
 def rfc3339_offset_minutes(text: Column) -> Column:
     """Signed offset of an RFC 3339 text in minutes (0 for 'Z'); null if invalid."""
-    sign = F.regexp_extract(text, RFC3339_PATTERN, 5)
-    hours = F.regexp_extract(text, RFC3339_PATTERN, 6)
-    minutes = F.regexp_extract(text, RFC3339_PATTERN, 7)
-    magnitude = hours.try_cast("int") * 60 + minutes.try_cast("int")
-    in_range = (hours.try_cast("int") <= 23) & (minutes.try_cast("int") <= 59)
-    return (F.when(F.regexp_extract(text, RFC3339_PATTERN, 4) == "Z", F.lit(0))
-            .when(in_range & (sign == "-"), -magnitude)
-            .when(in_range, magnitude))
+    suffix = F.substring(text, -6, 6)
+    hours = F.substring(suffix, 2, 2).try_cast("int")
+    minutes = F.substring(suffix, 5, 2).try_cast("int")
+    magnitude = hours * 60 + minutes
+    signed = F.when(F.substring(suffix, 1, 1) == "-", -magnitude).otherwise(magnitude)
+    return (F.when(text.endswith("Z"), F.lit(0))
+            .when((hours <= 23) & (minutes <= 59), signed))
 
 
 def rfc3339_to_utc(text: Column) -> Column:
     """UTC wall time of an RFC 3339 date-time text; null when the text is not valid."""
     offset = rfc3339_offset_minutes(text)
-    local = wall_time(text)
-    return F.when(offset.isNotNull(), local - F.make_dt_interval(mins=offset))
+    return wall_time(text) - F.make_dt_interval(mins=offset)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

@@ -10,9 +10,11 @@ arriving in that order, A and C are accepted). The work is split instead:
    run as joins and filters.
 2. The remaining requests of a seat are cut into chains of overlapping
    intervals. Chains never interact, so each is an independent unit.
-3. A chain of one is decided in Spark expressions. Longer chains are walked
-   in arrival order by a pandas function per ``(seat, chain)`` group; only
-   the few columns the walk needs cross to Python.
+3. A chain of one is decided in Spark expressions. Longer chains are
+   hash-partitioned on ``(seat, chain)``, sorted within partitions, and
+   walked in arrival order by a streaming pandas function that keeps only
+   the current chain's accepted intervals; only the few columns the walk
+   needs cross to Python, in Arrow batches.
 
 Requests that give a reservation id already accepted earlier are refused as
 ``duplicate`` and do not block. As ids may repeat across seats, the per-seat
@@ -34,32 +36,38 @@ from carrel.session import cut_lineage
 VERDICT_SCHEMA = "seq long, verdict string"
 
 
-def walk_chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one chain's requests in ``(ts, seq)`` order.
+def walk_sorted(batches):
+    """Decide requests streamed in ``(seat_id, _chain, ts, seq)`` order.
 
-    Columns in: ``seq, ts, start_us, end_us, user_ok, dup``. Accepted
-    intervals are kept sorted and disjoint, so each overlap test is a binary
-    search.
+    Rows of one chain arrive contiguously and in arrival order. Only the
+    accepted intervals of the current chain are kept, sorted and disjoint, so
+    each overlap test is a binary search and memory is bounded by the time
+    span of a chain (accepted bookings never overlap and last at least the
+    minimum duration), not by how many requests it holds.
     """
-    pdf = pdf.sort_values(["ts", "seq"], kind="mergesort")
+    key = None
     starts: list[int] = []
     ends: list[int] = []
-    verdicts = []
-    for start, end, user_ok, dup in zip(pdf["start_us"].to_numpy(), pdf["end_us"].to_numpy(),
-                                        pdf["user_ok"].to_numpy(), pdf["dup"].to_numpy()):
-        i = bisect.bisect_left(starts, end)  # accepted intervals starting before our end
-        clash = i > 0 and ends[i - 1] > start
-        if clash:
-            verdicts.append("conflict")
-        elif not user_ok:
-            verdicts.append("user_not_found")
-        elif dup:
-            verdicts.append("duplicate")
-        else:
-            verdicts.append("accepted")
-            starts.insert(i, int(start))
-            ends.insert(i, int(end))
-    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "verdict": verdicts})
+    for pdf in batches:
+        verdicts = []
+        columns = (pdf["seat_id"].to_numpy(), pdf["_chain"].to_numpy(), pdf["start_us"].to_numpy(),
+                   pdf["end_us"].to_numpy(), pdf["user_ok"].to_numpy(), pdf["dup"].to_numpy())
+        for seat, chain, start, end, user_ok, dup in zip(*columns):
+            if (seat, chain) != key:
+                key = (seat, chain)
+                starts, ends = [], []
+            i = bisect.bisect_left(starts, end)  # accepted intervals starting before our end
+            if i > 0 and ends[i - 1] > start:
+                verdicts.append("conflict")
+            elif not user_ok:
+                verdicts.append("user_not_found")
+            elif dup:
+                verdicts.append("duplicate")
+            else:
+                verdicts.append("accepted")
+                starts.insert(i, int(start))
+                ends.insert(i, int(end))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "verdict": verdicts})
 
 
 def _micros(col: str):
@@ -73,11 +81,14 @@ def sequential_pass(candidates: DataFrame) -> DataFrame:
     single = (chained.filter(F.col("_chain_size") == 1)
               .select("seq", F.when(~F.col("user_ok"), "user_not_found")
                       .when(F.col("dup"), "duplicate").otherwise("accepted").alias("verdict")))
+    # Chains of one seat hash to different partitions, so a busy seat is
+    # spread over tasks; each task streams its rows through the walk.
     multi = (chained.filter(F.col("_chain_size") > 1)
              .select("seat_id", "_chain", "seq", "ts", _micros("start_time").alias("start_us"),
                      _micros("end_time").alias("end_us"), "user_ok", "dup")
-             .groupBy("seat_id", "_chain")
-             .applyInPandas(walk_chain, VERDICT_SCHEMA))
+             .repartition("seat_id", "_chain")
+             .sortWithinPartitions("seat_id", "_chain", "ts", "seq")
+             .mapInPandas(walk_sorted, VERDICT_SCHEMA))
     return single.unionByName(multi)
 
 
@@ -106,8 +117,8 @@ def admit(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
         first = passed.groupBy("rid").agg(F.min(F.struct("ts", "seq")).alias("_first"))
         again = (passed.join(first, "rid")
                  .filter(F.struct("ts", "seq") != F.col("_first")).select("seq"))
-        changed = (again.join(forced, "seq", "left_anti").limit(1).count()
-                   + forced.join(again, "seq", "left_anti").limit(1).count())
+        changed = (again.join(forced, "seq", "left_anti")
+                   .unionByName(forced.join(again, "seq", "left_anti")).limit(1).count())
         if changed == 0:
             return verdicts
         forced = cut_lineage(again)

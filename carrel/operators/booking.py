@@ -23,6 +23,7 @@ from carrel.operators.change import Change
 from carrel.operators.joins import blocking, seat_rooms
 from carrel.operators.intervals import overlap_pairs
 from carrel.policy import DEFAULT_POLICY, Policy
+from carrel.session import cut_lineage
 
 
 def never():
@@ -70,8 +71,9 @@ def admit_bookings(commands: DataFrame, reservations: DataFrame, seats: DataFram
     checked = screened.join(seat_flags, "seat_id", "left")
     static = R.first_failure([("seat_not_found", F.col("_open").isNull()),
                               ("seat_unavailable", ~F.col("_open"))], "ok")
-    checked = checked.withColumn("verdict", F.when(F.col("verdict") == "ok", static)
-                                 .otherwise(F.col("verdict")))
+    # Decoded and seat-checked requests feed several branches below: materialise once.
+    checked = cut_lineage(checked.withColumn("verdict", F.when(F.col("verdict") == "ok", static)
+                                             .otherwise(F.col("verdict"))))
     ok = checked.filter(F.col("verdict") == "ok")
     # Conflicts with stored blocking bookings need no order.
     held = blocking(reservations).select("seat_id", F.col("start_time").alias("_held_start"),
@@ -81,9 +83,9 @@ def admit_bookings(commands: DataFrame, reservations: DataFrame, seats: DataFram
     stored_clash = ok.join(clash.distinct(), "seq", "left_semi")
     free = ok.join(clash, "seq", "left_anti")
     known_users = users.select(F.col("id").alias("user_id")).withColumn("user_ok", F.lit(True))
-    candidates = (free.join(known_users, "user_id", "left")
-                  .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))
-                  .withColumn("rid", F.lower(F.col("reservation_id"))))
+    candidates = cut_lineage(free.join(known_users, "user_id", "left")
+                             .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))
+                             .withColumn("rid", F.lower(F.col("reservation_id"))))
     stored_ids = reservations.select(F.lower(F.col("id")).alias("rid"))
     walked = admit(candidates.select("seq", "ts", "seat_id", "start_time", "end_time", "user_ok",
                                      "rid"), stored_ids)

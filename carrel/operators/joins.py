@@ -95,7 +95,8 @@ def chain_ids(requests: DataFrame, key: str, request_id: str) -> DataFrame:
               .withColumn("_new", F.when(F.col("_reach").isNull()
                                          | (F.col("start_time") >= F.col("_reach")), 1).otherwise(0))
               .withColumn("_chain", F.sum("_new").over(upto)))
-    chain = Window.partitionBy(key, "_chain")
+    # Peers of the same chain number within the key: reuses the key's partitioning.
+    chain = Window.partitionBy(key).orderBy("_chain").rangeBetween(0, 0)
     return (opened
             .withColumn("_chain_start", F.min("start_time").over(chain))
             .withColumn("_chain_end", F.max("end_time").over(chain))
