@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from carrel import schema as S
 from carrel.functions import rules as R
+from carrel.functions.ids import uuid_from
 from carrel.operators.booking import screen_requests
 from carrel.operators.joins import chain_ids, seat_rooms
 from carrel.policy import DEFAULT_POLICY, Policy
@@ -46,8 +47,13 @@ from carrel.session import cut_lineage
 EPOCH = datetime(1970, 1, 1)
 NEVER_US = 0
 
-WALK_SCHEMA = ("row_type string, seq long, verdict string, rid string, book_seq long, "
+WALK_SCHEMA = ("row_type string, seq long, verdict string, bkey string, book_seq long, "
                "status string, checkin_us long")
+OUT_COLUMNS = ["row_type", "seq", "verdict", "bkey", "book_seq", "status", "checkin_us"]
+# State of a booking between runs: the stored columns, the request that
+# accepted it (null for stored bookings), and the id requests may name it by
+# (null for a booking accepted without a client-chosen id).
+STATE_COLUMNS = S.RESERVATIONS.fieldNames() + ["book_seq", "match_id"]
 
 
 def _us(col):
@@ -60,12 +66,23 @@ def _from_us(col):
 
 @dataclass
 class Replay:
-    """Verdict per request, final state per booking, and the bookings' deadlines."""
+    """Verdict per request (``seq, kind, verdict``) and the final state of every booking.
+
+    ``bookings`` has ``STATE_COLUMNS``: accepted requests become rows whose
+    ``id`` is the given id lower-cased, or an id derived from the request.
+    """
 
     verdicts: DataFrame
     bookings: DataFrame
 
 
+def as_state(reservations: DataFrame) -> DataFrame:
+    """Stored reservations as replay state: no accepting request, named by their own id."""
+    return reservations.select(*S.RESERVATIONS.fieldNames(),
+                               F.lit(None).cast("long").alias("book_seq"),
+                               F.lower(F.col("id")).alias("match_id"))
+
+
 class _Chain:
     """Bookings of one chain and the blocking intervals among them."""
 
@@ -125,7 +142,7 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
     def finish(chain: _Chain, out: list) -> None:
         fire(chain, replay_end_us, inclusive=True)
         for key, b in chain.bookings.items():
-            out.append(("booking", None, None, b["rid"], b["book_seq"], b["status"], b["checkin"]))
+            out.append(("booking", None, None, key, b["book_seq"], b["status"], b["checkin"]))
 
     def walk(batches):
         current = None
@@ -134,16 +151,18 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
             out: list[tuple] = []
             cols = [pdf[c].to_numpy() for c in (
                 "seat_id", "_chain", "etype", "t_us", "seq", "kind", "rid", "start_us", "end_us",
-                "status", "checkin_us", "user_id", "user_ok", "dup", "code", "room_code")]
+                "status", "checkin_us", "user_id", "user_ok", "dup", "code", "room_code", "bkey",
+                "book_seq")]
             for (seat, ch, etype, t, seq, kind, rid, start, end, status, checkin, user, user_ok, dup,
-                 code, room_code) in zip(*cols):
+                 code, room_code, bkey, book_seq) in zip(*cols):
                 if (seat, ch) != current:
                     if current is not None:
                         finish(chain, out)
                     current, chain = (seat, ch), _Chain()
                 if etype == 0:
-                    add_booking(chain, f"s:{rid}", {
-                        "rid": rid, "book_seq": None, "start": int(start), "end": int(end),
+                    add_booking(chain, bkey, {
+                        "rid": rid, "book_seq": None if pd.isna(book_seq) else int(book_seq),
+                        "start": int(start), "end": int(end),
                         "status": status, "checkin": int(checkin), "user": user,
                         "room_code": room_code})
                     continue
@@ -192,21 +211,24 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
                         b["status"] = "completed"
                         b["checkin"] = int(t)
                 out.append(("verdict", int(seq), verdict, None, None, None, None))
-            yield pd.DataFrame(out, columns=["row_type", "seq", "verdict", "rid", "book_seq",
-                                             "status", "checkin_us"])
+            yield pd.DataFrame(out, columns=OUT_COLUMNS)
         if current is not None:
             out = []
             finish(chain, out)
-            yield pd.DataFrame(out, columns=["row_type", "seq", "verdict", "rid", "book_seq",
-                                             "status", "checkin_us"])
+            yield pd.DataFrame(out, columns=OUT_COLUMNS)
 
     return walk
 
 
-def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms: DataFrame,
+def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataFrame,
            users: DataFrame, start: datetime, end: datetime,
            policy: Policy = DEFAULT_POLICY) -> Replay:
-    """Replay decoded commands over the stored reservations from ``start`` to ``end``."""
+    """Replay decoded commands over a booking state from ``start`` to ``end``.
+
+    ``state`` has ``STATE_COLUMNS`` (see :func:`as_state` for stored
+    reservations). Deadlines due in ``(start, end]`` fire; commands should
+    have ``ts`` in the same window.
+    """
     start_lit = F.lit(start).cast("timestamp_ntz")
     codes = seat_rooms(seats, rooms).select("seat_id", "room_code")
 
@@ -218,8 +240,8 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
         .when(F.col("_open").isNull(), "seat_not_found")
         .when(~F.col("_open"), "seat_unavailable").otherwise("ok"))
     known_users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_ok"))
-    stored_ids = reservations.select(F.lower(F.col("id")).alias("rid"),
-                                     F.lit(True).alias("_stored_id"))
+    stored_ids = (state.filter(F.col("match_id").isNotNull())
+                  .select(F.col("match_id").alias("rid"), F.lit(True).alias("_stored_id")).distinct())
     candidates = (books.filter(F.col("verdict") == "ok")
                   .join(known_users, "user_id", "left")
                   .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))
@@ -241,11 +263,12 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
     # A stored booking over before the replay starts, and before the earliest
     # requested start, can neither block a request nor reach a deadline.
     horizon = F.least(start_lit, candidates.select(F.min("start_time")).scalar())
-    stored = (reservations.withColumn("rid", F.lower(F.col("id")))
+    stored = (state.withColumn("rid", F.col("match_id"))
+              .withColumn("_skey", F.concat(F.lit("s:"), F.lower(F.col("id"))))
               .join(named.withColumn("_named", F.lit(True)), "rid", "left")
               .filter((F.col("end_time") > horizon) | F.col("_named").isNotNull())
               .drop("_named"))
-    intervals = (stored.select("seat_id", F.col("rid").alias("_key"), "start_time", "end_time")
+    intervals = (stored.select("seat_id", F.col("_skey").alias("_key"), "start_time", "end_time")
                  .unionByName(candidates.select("seat_id", F.concat(F.lit("r:"), F.col("seq"))
                                                 .alias("_key"), "start_time", "end_time")))
     chained = cut_lineage(chain_ids(intervals.filter(F.col("end_time") > F.col("start_time")),
@@ -256,7 +279,7 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
                     (-F.pmod(F.xxhash64("_key"), F.lit(10**15)) - 1).alias("_chain")))
     chained = chained.unionByName(lone)
 
-    init_rows = (stored.join(chained.withColumnRenamed("_key", "rid"), ["rid", "seat_id"])
+    init_rows = (stored.join(chained.withColumnRenamed("_key", "_skey"), ["_skey", "seat_id"])
                  .join(codes, "seat_id", "left")
                  .select("seat_id", "_chain", F.lit(0).alias("etype"), F.lit(0).cast("long").alias("t_us"),
                          F.lit(None).cast("long").alias("seq"), F.lit("stored").alias("kind"), "rid",
@@ -264,7 +287,8 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
                          _us(F.col("end_time")).alias("end_us"), "status",
                          _us(F.col("checkin_time")).alias("checkin_us"), "user_id",
                          F.lit(True).alias("user_ok"), F.lit(False).alias("_stored_id"),
-                         F.lit(None).cast("string").alias("code"), "room_code"))
+                         F.lit(None).cast("string").alias("code"), "room_code",
+                         F.col("_skey").alias("bkey"), "book_seq"))
 
     book_rows = (candidates.withColumn("_key", F.concat(F.lit("r:"), F.col("seq")))
                  .join(chained, ["_key", "seat_id"]).join(codes, "seat_id", "left")
@@ -273,11 +297,13 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
                          _us(F.col("start_time")).alias("start_us"),
                          _us(F.col("end_time")).alias("end_us"), F.lit(None).cast("string").alias("status"),
                          F.lit(None).cast("long").alias("checkin_us"), "user_id", "user_ok",
-                         "_stored_id", F.lit(None).cast("string").alias("code"), "room_code"))
+                         "_stored_id", F.lit(None).cast("string").alias("code"), "room_code",
+                         F.col("_key").alias("bkey"), F.col("seq").alias("book_seq")))
 
     # Route cancels and check-ins to the chain of every booking they may name.
-    targets = (stored.select("rid", "seat_id").join(chained.withColumnRenamed("_key", "rid"),
-                                                     ["rid", "seat_id"])
+    targets = (stored.filter(F.col("rid").isNotNull()).select("rid", "_skey", "seat_id")
+               .join(chained.withColumnRenamed("_key", "_skey"), ["_skey", "seat_id"])
+               .select("rid", "seat_id", "_chain")
                .unionByName(candidates.filter(F.col("rid").isNotNull())
                             .withColumn("_key", F.concat(F.lit("r:"), F.col("seq")))
                             .join(chained, ["_key", "seat_id"]).select("rid", "seat_id", "_chain"))
@@ -288,7 +314,8 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
         "rid", F.lit(None).cast("long").alias("start_us"), F.lit(None).cast("long").alias("end_us"),
         F.lit(None).cast("string").alias("status"), F.lit(None).cast("long").alias("checkin_us"),
         "user_id", F.lit(True).alias("user_ok"), F.lit(False).alias("_stored_id"), "code",
-        F.lit(None).cast("string").alias("room_code"))
+        F.lit(None).cast("string").alias("room_code"), F.lit(None).cast("string").alias("bkey"),
+        F.lit(None).cast("long").alias("book_seq"))
     unrouted = pending.join(targets.select("rid").distinct(), "rid", "left_anti") \
         .select("seq", F.lit("not_found").alias("verdict"))
 
@@ -325,21 +352,21 @@ def replay(commands: DataFrame, reservations: DataFrame, seats: DataFrame, rooms
     kinds = commands.select("seq", "kind")
     verdicts = decided.unionByName(refused_static).join(kinds, "seq")
     finals = walked.filter(F.col("row_type") == "booking").select(
-        F.col("rid").alias("reservation_id"), "book_seq", "status",
-        _from_us(F.col("checkin_us")).alias("checkin_time"))
-    walked_stored = finals.filter(F.col("book_seq").isNull()).select(
-        F.col("reservation_id").alias("rid"))
-    untouched = (reservations.withColumn("rid", F.lower(F.col("id")))
-                 .join(walked_stored, "rid", "left_anti")
-                 .select(F.col("id").alias("reservation_id"), F.lit(None).cast("long").alias("book_seq"),
-                         "status", "checkin_time"))
-    # Stored rows keep their stored id spelling.
-    spelled = reservations.select(F.lower(F.col("id")).alias("reservation_id"), F.col("id").alias("_id"))
-    walked_rows = (finals.join(spelled, "reservation_id", "left")
-                   .withColumn("reservation_id", F.when(F.col("book_seq").isNull(), F.col("_id"))
-                               .otherwise(F.col("reservation_id")))
-                   .drop("_id"))
-    return Replay(verdicts, walked_rows.unionByName(untouched))
+        "bkey", "book_seq", F.col("status").alias("_status"),
+        _from_us(F.col("checkin_us")).alias("_checkin"))
+    keyed = state.withColumn("bkey", F.concat(F.lit("s:"), F.lower(F.col("id"))))
+    carried = (keyed.join(finals.drop("book_seq"), "bkey", "left")
+               .withColumn("status", F.coalesce(F.col("_status"), F.col("status")))
+               .withColumn("checkin_time", F.coalesce(F.col("_checkin"), F.col("checkin_time")))
+               .select(*STATE_COLUMNS))
+    new = (finals.filter(F.col("bkey").startswith("r:"))
+           .join(candidates.select(F.col("seq").alias("book_seq"), "ts", "seat_id", "start_time",
+                                   "end_time", "user_id", "rid"), "book_seq")
+           .select(F.coalesce(F.col("rid"), uuid_from(F.lit("booking"), F.col("book_seq"))).alias("id"),
+                   "user_id", "seat_id", "start_time", "end_time", F.col("_status").alias("status"),
+                   F.col("_checkin").alias("checkin_time"), F.col("ts").alias("created_at"),
+                   "book_seq", F.col("rid").alias("match_id")))
+    return Replay(verdicts.select("seq", "kind", "verdict"), carried.unionByName(new))
 
 
 def _micros_of(value: datetime) -> int:

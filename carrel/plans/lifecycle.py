@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel import schema as S
+from carrel.functions.ids import with_new_ids
 from carrel.operators import deadlines
-from carrel.operators.lifecycle import Replay, replay
+from carrel.operators.lifecycle import Replay, as_state, replay
 from carrel.sources.booking_log import decode_booking_log
 from carrel.sources.tables import Tables, write_table
 
@@ -19,18 +20,29 @@ REPLAY_END = datetime(2024, 12, 23)
 
 def _replay(spark: SparkSession, root: str) -> tuple[Tables, Replay]:
     t = Tables(spark, root)
-    return t, replay(decode_booking_log(t.booking_log), t.reservations, t.seats, t.rooms, t.users,
-                     REPLAY_START, REPLAY_END)
+    return t, replay(decode_booking_log(t.booking_log), as_state(t.reservations), t.seats, t.rooms,
+                     t.users, REPLAY_START, REPLAY_END)
+
+
+def booking_outcomes(state: DataFrame) -> DataFrame:
+    """``(reservation_id, book_seq, status, checkin_time)`` of every booking in a replay state.
+
+    Stored bookings keep their id; accepted ones show the id their request
+    gave (lower-cased), or null when it gave none.
+    """
+    return state.select(
+        F.when(F.col("book_seq").isNull(), F.col("id")).otherwise(F.col("match_id"))
+        .alias("reservation_id"), "book_seq", "status", "checkin_time")
 
 
 def replay_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Final status and check-in time of every stored or accepted booking after the replay."""
-    return _replay(spark, root)[1].bookings
+    return booking_outcomes(_replay(spark, root)[1].bookings)
 
 
 def replay_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The verdict each request of the booking log gets in the replay: ``(seq, kind, verdict)``."""
-    return _replay(spark, root)[1].verdicts.select("seq", "kind", "verdict")
+    return _replay(spark, root)[1].verdicts
 
 
 def run_replay_lifecycle(spark: SparkSession, root: str, target: str) -> None:
@@ -43,27 +55,12 @@ def run_replay_lifecycle(spark: SparkSession, root: str, target: str) -> None:
     """
     t, result = _replay(spark, root)
     write_table(result.verdicts, f"{target}/verdicts")
-    final = result.bookings
-    accepted = (final.filter(F.col("book_seq").isNotNull())
-                .join(result.verdicts.select(F.col("seq").alias("book_seq")), "book_seq")
-                .join(decode_booking_log(t.booking_log)
-                      .select(F.col("seq").alias("book_seq"), "user_id", "seat_id", "start_time",
-                              "end_time", F.col("ts").alias("created_at")), "book_seq"))
-    from carrel.functions.ids import uuid_from
-    new_rows = accepted.select(
-        F.coalesce(F.col("reservation_id"), uuid_from(F.lit("booking"), F.col("book_seq"))).alias("id"),
-        "user_id", "seat_id", "start_time", "end_time", "status", "checkin_time", "created_at")
-    stored = (t.reservations.drop("status", "checkin_time")
-              .join(final.filter(F.col("book_seq").isNull())
-                    .select(F.col("reservation_id").alias("id"), "status", "checkin_time"), "id"))
-    reservations = stored.select(*S.RESERVATIONS.fieldNames()).unionByName(
-        new_rows.select(*S.RESERVATIONS.fieldNames()))
+    reservations = result.bookings.select(*S.RESERVATIONS.fieldNames())
     write_table(reservations, f"{target}/reservations")
     before = t.reservations.select("id", F.col("status").alias("_was"))
     no_shows = (reservations.join(before, "id", "left")
                 .filter((F.col("status") == "violated")
                         & (F.col("_was").isNull() | (F.col("_was") != "violated"))))
-    from carrel.functions.ids import with_new_ids
     new_violations = with_new_ids(no_shows, t.violations, ["checkin_time", "id"], "_vid").select(
         F.col("_vid").alias("id"), "user_id", F.col("id").alias("reservation_id"),
         F.lit(S.REASON_DEFAULT).alias("reason"), F.lit("unresolved").alias("status"),
