@@ -231,6 +231,8 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
     """
     start_lit = F.lit(start).cast("timestamp_ntz")
     codes = seat_rooms(seats, rooms).select("seat_id", "room_code")
+    # Decoded commands feed every branch below; parse the log once.
+    commands = cut_lineage(commands)
 
     # 1. Order-free checks of book requests.
     screened = screen_requests(commands, policy)

@@ -16,6 +16,7 @@ from carrel.operators import changes as C
 from carrel.sources.admin_requests import (BOOLEAN_FIELDS, ELEMENT_BOOLEAN, ELEMENT_INTEGER,
                                            ELEMENT_TEXT, INTEGER_FIELDS, KNOWN_FIELDS, TEXT_FIELDS,
                                            commands_for, decode_admin_requests as decode)
+from carrel.session import cut_lineage
 from carrel.sources.tables import Tables, write_table
 
 
@@ -322,7 +323,10 @@ def apply_admin_log(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame
     ``(seq, route, verdict)``.
     """
     t = Tables(spark, root)
-    decoded = decode(t.admin_requests)
+    # The decoded log feeds every route, and each snapshot feeds the next
+    # route and the verdicts: materialise them once instead of re-deriving
+    # the whole chain for every later step.
+    decoded = cut_lineage(decode(t.admin_requests).drop("body"))
 
     def cmds(route: str) -> DataFrame:
         return commands_for(decoded, route)
@@ -333,7 +337,7 @@ def apply_admin_log(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame
 
     def keep(outcome: C.Outcome, route: str) -> DataFrame:
         verdicts.append(outcome.verdicts.select("seq", F.lit(route).alias("route"), "verdict"))
-        return outcome.change.table
+        return cut_lineage(outcome.change.table)
 
     users = keep(C.create_users(users, cmds("create_user"), _pepper(spark)), "create_user")
     rooms = keep(C.create_rooms(rooms, cmds("create_room"), _code_secret(spark)), "create_room")

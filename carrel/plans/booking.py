@@ -362,6 +362,14 @@ def _code_secret(spark: SparkSession) -> str:
     return spark.conf.get("spark.carrel.codeSecret", "carrel-room-codes")
 
 
+ROTATE_ROOM_CODES_SQL = """
+SELECT id, is_active AS changed,
+  CASE WHEN is_active THEN lpad(CAST(CAST(('0x' || substr(sha256('carrel-room-codes:' || CAST(id AS VARCHAR)
+       || ':2024-12-09'), 1, 12)) AS BIGINT) % 1000000 AS VARCHAR), 6, '0') ELSE code END AS code
+FROM rooms
+"""
+
+
 def rotate_room_codes(spark: SparkSession, root: str, day: date = date(2024, 12, 9)) -> DataFrame:
     """A fresh six-digit check-in code for every active room for ``day``.
 
@@ -384,6 +392,22 @@ def run_rotate_room_codes(spark: SparkSession, root: str, target: str,
     write_table(table.select(*rooms.columns), f"{target}/rooms")
 
 
+def _json_time_sql(c: str) -> str:
+    return (f"strftime({c}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond({c}) % 1000000 = 0 THEN '' "
+            f"ELSE '.' || rtrim(lpad(CAST(microsecond({c}) % 1000000 AS VARCHAR), 6, '0'), '0') END || 'Z'")
+
+
+EXPORT_RESERVATIONS_JSON_SQL = f"""
+SELECT id, '{{"id":' || to_json(id) || ',"user_id":' || CAST(user_id AS VARCHAR)
+  || ',"seat_id":' || CAST(seat_id AS VARCHAR)
+  || ',"start_time":"' || {_json_time_sql('start_time')} || '","end_time":"' || {_json_time_sql('end_time')}
+  || '","status":' || to_json(status)
+  || ',"checkin_time":"' || {_json_time_sql('checkin_time')} || '","created_at":"'
+  || {_json_time_sql('created_at')} || '"}}' AS line
+FROM reservations
+"""
+
+
 def export_reservations_json(spark: SparkSession, root: str) -> DataFrame:
     """Each reservation as one JSON line in the service's response format."""
     r = Tables(spark, root).reservations
