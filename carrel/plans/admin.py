@@ -17,6 +17,8 @@ from carrel.sources.admin_requests import (BOOLEAN_FIELDS, ELEMENT_BOOLEAN, ELEM
                                            ELEMENT_TEXT, INTEGER_FIELDS, KNOWN_FIELDS, TEXT_FIELDS,
                                            commands_for, decode_admin_requests as decode)
 from carrel.session import cut_lineage
+from carrel.functions.timefmt import RFC3339_PATTERN as _RFC3339
+from carrel.plans.booking import utc_sql
 from carrel.sources.tables import Tables, write_table
 
 
@@ -69,6 +71,43 @@ decoded AS (
   FROM j)
 """
 
+_EMAIL = r"[^@\s]+@[^@\s]+\.[^@\s]+"
+
+
+def _text(field: str) -> str:
+    return f"json_extract_string(obj, '$.{field}') AS {field}"
+
+
+def _bad_len(c: str, limit: int) -> str:
+    return f"({c} IS NULL OR length({c}) < 1 OR length({c}) > {limit})"
+
+
+def _present_bad_len(c: str, limit: int) -> str:
+    return f"({c} IS NOT NULL AND (length({c}) < 1 OR length({c}) > {limit}))"
+
+
+_USER_CHECKS = f"""
+  WHEN {_bad_len('username', 50)} THEN 'invalid_username'
+  WHEN password IS NULL OR strlen(password) < 6 OR strlen(password) > 50 THEN 'invalid_password'
+  WHEN role IS NULL OR role NOT IN ('student', 'admin') THEN 'invalid_role'
+  WHEN {_bad_len('department', 50)} THEN 'invalid_department'
+  WHEN email IS NULL OR NOT regexp_full_match(email, '{_EMAIL}') THEN 'invalid_email'
+"""
+
+_USER_FIELDS = ", ".join(_text(f) for f in ("username", "password", "role", "department", "email"))
+
+
+def _insert_users_sql(taken: str, ok: str) -> str:
+    return f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, {_USER_FIELDS} FROM decoded WHERE route = 'create_user' AND verdict = 'ok'),
+v AS (SELECT c.*, CASE {_USER_CHECKS}
+        WHEN username IN (SELECT username FROM users) THEN '{taken}' ELSE '{ok}' END AS v FROM c),
+w AS (SELECT *, row_number() OVER (PARTITION BY username, v ORDER BY ts, seq) AS rn FROM v),
+x AS (SELECT seq, ts, CASE WHEN v = '{ok}' AND rn > 1 THEN '{taken}' ELSE v END AS verdict FROM w)
+"""
+
+
 DECODE_ADMIN_REQUESTS_SQL = (f"WITH {_DECODED_CTE} SELECT seq, ts, actor_id, route, target_id, "
                              "verdict, field_count FROM decoded")
 
@@ -109,11 +148,22 @@ def _create_users(spark: SparkSession, root: str) -> C.Outcome:
     return C.create_users(t.users, _commands(t, "create_user"), _pepper(spark))
 
 
+CREATE_USERS_SQL = _insert_users_sql("duplicate", "created") + """
+SELECT seq, verdict,
+  CASE WHEN verdict = 'created' THEN (SELECT max(id) FROM users)
+       + row_number() OVER (PARTITION BY verdict = 'created' ORDER BY ts, seq) END AS user_id
+FROM x
+"""
+
+
 def create_users(spark: SparkSession, root: str) -> DataFrame:
     """Verdict and new id of each account-creation request."""
     return _create_users(spark, root).verdicts.select("seq", "verdict", "user_id")
 
 
+ENSURE_USERS_SQL = _insert_users_sql("exists", "inserted") + "SELECT seq, verdict FROM x"
+
+
 def ensure_users(spark: SparkSession, root: str) -> DataFrame:
     """Verdict of each account request when only absent usernames are inserted."""
     t = Tables(spark, root)
@@ -121,6 +171,29 @@ def ensure_users(spark: SparkSession, root: str) -> DataFrame:
     return outcome.verdicts.select("seq", "verdict")
 
 
+def _seconds_sql(c: str) -> str:
+    local = f"TRY_CAST(regexp_extract({c}, '{_RFC3339}', 1) || ' ' || regexp_extract({c}, '{_RFC3339}', 2) AS TIMESTAMP)"
+    return f"CAST(hour({local}) * 3600 + minute({local}) * 60 + second({local}) AS INTEGER)"
+
+
+CREATE_ROOMS_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, {_text('name')}, {_text('department')}, {_text('open_time')}, {_text('close_time')}
+      FROM decoded WHERE route = 'create_room' AND verdict = 'ok'),
+v AS (SELECT c.*, CASE WHEN {_bad_len('name', 50)} THEN 'invalid_name'
+        WHEN {_bad_len('department', 50)} THEN 'invalid_department'
+        WHEN {utc_sql('open_time')} IS NULL THEN 'invalid_open_time'
+        WHEN {utc_sql('close_time')} IS NULL THEN 'invalid_close_time'
+        ELSE 'created' END AS verdict FROM c)
+SELECT seq, verdict,
+  CASE WHEN verdict = 'created' THEN {_seconds_sql('open_time')} END AS open_time,
+  CASE WHEN verdict = 'created' THEN {_seconds_sql('close_time')} END AS close_time,
+  CASE WHEN verdict = 'created' THEN (SELECT max(id) FROM rooms)
+       + row_number() OVER (PARTITION BY verdict = 'created' ORDER BY ts, seq) END AS room_id
+FROM v
+"""
+
+
 def create_rooms(spark: SparkSession, root: str) -> DataFrame:
     """Verdict, opening hours and new id of each room-creation request."""
     t = Tables(spark, root)
@@ -155,6 +228,23 @@ def create_seats(spark: SparkSession, root: str) -> DataFrame:
         "seq", "verdict", "has_socket", "is_available", "seat_id")
 
 
+CREATE_SEAT_LAYOUTS_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, TRY_CAST(json_extract(obj, '$.room_id') AS BIGINT) AS room_id,
+             json_extract(obj, '$.seats[*]') AS elems,
+             json_type(obj, '$.seats') AS seats_type
+      FROM decoded WHERE route = 'seat_layout' AND verdict = 'ok'),
+v AS (SELECT c.*, CASE WHEN room_id IS NULL OR room_id < 1 THEN 'invalid_room_id'
+        WHEN seats_type IS NULL OR seats_type = 'NULL' OR len(elems) = 0 THEN 'invalid_seats'
+        WHEN list_bool_or(list_transform(elems, lambda e:
+               {_bad_len("json_extract_string(e, '$.seat_num')", 10)})) THEN 'invalid_number'
+        WHEN room_id NOT IN (SELECT id FROM rooms) THEN 'room_not_found'
+        ELSE 'created' END AS verdict FROM c)
+SELECT seq, verdict, CAST(CASE WHEN verdict = 'created' THEN len(elems) ELSE 0 END AS INTEGER) AS seats_added
+FROM v
+"""
+
+
 def create_seat_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict and number of seats added for each submitted seat list."""
     t = Tables(spark, root)
@@ -193,6 +283,34 @@ def create_violations(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ patches
 
 
+PATCH_USERS_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, path_id AS id, {_USER_FIELDS} FROM decoded
+      WHERE route = 'patch_user' AND verdict = 'ok'),
+v AS (SELECT c.*, CASE WHEN id < 1 THEN 'invalid_id'
+        WHEN {_present_bad_len('username', 50)} THEN 'invalid_username'
+        WHEN password IS NOT NULL AND (strlen(password) < 6 OR strlen(password) > 50) THEN 'invalid_password'
+        WHEN role IS NOT NULL AND role NOT IN ('student', 'admin') THEN 'invalid_role'
+        WHEN {_present_bad_len('department', 50)} THEN 'invalid_department'
+        WHEN email IS NOT NULL AND NOT regexp_full_match(email, '{_EMAIL}') THEN 'invalid_email'
+        WHEN id NOT IN (SELECT id FROM users) THEN 'not_found' ELSE 'updated' END AS v FROM c),
+claims AS (SELECT username, arg_min(id, (ts, seq)) AS claimant FROM v
+           WHERE v = 'updated' AND username IS NOT NULL GROUP BY username),
+f AS (SELECT v.*, CASE WHEN v.v = 'updated' AND v.username IS NOT NULL
+        AND coalesce(o.id, claims.claimant) <> v.id THEN 'duplicate' ELSE v.v END AS verdict
+      FROM v LEFT JOIN claims ON claims.username = v.username
+      LEFT JOIN users o ON o.username = v.username),
+p AS (SELECT id, arg_max(username, (ts, seq)) FILTER (WHERE username IS NOT NULL) AS username,
+             arg_max(role, (ts, seq)) FILTER (WHERE role IS NOT NULL) AS role,
+             arg_max(department, (ts, seq)) FILTER (WHERE department IS NOT NULL) AS department,
+             arg_max(email, (ts, seq)) FILTER (WHERE email IS NOT NULL) AS email
+      FROM f WHERE verdict = 'updated' GROUP BY id)
+SELECT u.id, coalesce(p.username, u.username) AS username, coalesce(p.role, u.role) AS role,
+       coalesce(p.department, u.department) AS department, coalesce(p.email, u.email) AS email
+FROM users u JOIN p ON p.id = u.id
+"""
+
+
 def patch_users(spark: SparkSession, root: str) -> DataFrame:
     """Users changed by accepted patches, with their final public fields."""
     t = Tables(spark, root)
@@ -200,24 +318,105 @@ def patch_users(spark: SparkSession, root: str) -> DataFrame:
         "id", "username", "role", "department", "email")
 
 
+PATCH_PROFILES_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, actor_id AS id, {_text('password')}, {_text('email')} FROM decoded
+      WHERE route = 'patch_profile' AND verdict = 'ok'),
+v AS (SELECT c.*, CASE
+        WHEN password IS NOT NULL AND (strlen(password) < 6 OR strlen(password) > 50) THEN 'invalid_password'
+        WHEN email IS NOT NULL AND NOT regexp_full_match(email, '{_EMAIL}') THEN 'invalid_email'
+        WHEN id NOT IN (SELECT id FROM users) THEN 'not_found' ELSE 'updated' END AS verdict FROM c),
+p AS (SELECT id, arg_max(email, (ts, seq)) FILTER (WHERE email IS NOT NULL) AS email
+      FROM v WHERE verdict = 'updated' GROUP BY id)
+SELECT u.id, coalesce(p.email, u.email) AS email FROM users u JOIN p ON p.id = u.id
+"""
+
+
 def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Users whose own profile changes were accepted, with their final email."""
     t = Tables(spark, root)
     return C.patch_profiles(t.users, _commands(t, "patch_profile")).change.applied
 
 
+PATCH_ROOMS_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, path_id AS id, {_text('name')}, {_text('department')}, {_text('open_time')},
+             {_text('close_time')}, {_text('code')}, {_text('qr_code')},
+             TRY_CAST(json_extract(obj, '$.is_active') AS BOOLEAN) AS is_active
+      FROM decoded WHERE route = 'patch_room' AND verdict = 'ok'),
+v AS (SELECT c.*, {_seconds_sql('open_time')} AS open_s, {_seconds_sql('close_time')} AS close_s,
+        CASE WHEN id < 1 THEN 'invalid_id'
+        WHEN {_present_bad_len('name', 50)} THEN 'invalid_name'
+        WHEN {_present_bad_len('department', 50)} THEN 'invalid_department'
+        WHEN open_time IS NOT NULL AND {utc_sql('open_time')} IS NULL THEN 'invalid_open_time'
+        WHEN close_time IS NOT NULL AND {utc_sql('close_time')} IS NULL THEN 'invalid_close_time'
+        WHEN id NOT IN (SELECT id FROM rooms) THEN 'not_found' ELSE 'updated' END AS verdict FROM c),
+p AS (SELECT id, arg_max(name, (ts, seq)) FILTER (WHERE name IS NOT NULL) AS name,
+             arg_max(department, (ts, seq)) FILTER (WHERE department IS NOT NULL) AS department,
+             arg_max(open_s, (ts, seq)) FILTER (WHERE open_s IS NOT NULL) AS open_time,
+             arg_max(close_s, (ts, seq)) FILTER (WHERE close_s IS NOT NULL) AS close_time,
+             arg_max(code, (ts, seq)) FILTER (WHERE code IS NOT NULL) AS code,
+             arg_max(qr_code, (ts, seq)) FILTER (WHERE qr_code IS NOT NULL) AS qr_code,
+             arg_max(is_active, (ts, seq)) FILTER (WHERE is_active IS NOT NULL) AS is_active
+      FROM v WHERE verdict = 'updated' GROUP BY id)
+SELECT r.id, coalesce(p.name, r.name) AS name, coalesce(p.department, r.department) AS department,
+       coalesce(p.open_time, r.open_time) AS open_time, coalesce(p.close_time, r.close_time) AS close_time,
+       coalesce(p.code, r.code) AS code, coalesce(p.qr_code, r.qr_code) AS qr_code,
+       coalesce(p.is_active, r.is_active) AS is_active
+FROM rooms r JOIN p ON p.id = r.id
+"""
+
+
 def patch_rooms(spark: SparkSession, root: str) -> DataFrame:
     """Rooms changed by accepted patches, with their final values."""
     t = Tables(spark, root)
     return C.patch_rooms(t.rooms, _commands(t, "patch_room")).change.applied
 
 
+PATCH_SEATS_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, path_id AS id, {_text('seat_num')},
+             TRY_CAST(json_extract(obj, '$.has_socket') AS BOOLEAN) AS has_socket,
+             TRY_CAST(json_extract(obj, '$.is_available') AS BOOLEAN) AS is_available
+      FROM decoded WHERE route = 'patch_seat' AND verdict = 'ok'),
+v AS (SELECT c.*, CASE WHEN id < 1 THEN 'invalid_id'
+        WHEN {_present_bad_len('seat_num', 10)} THEN 'invalid_number'
+        WHEN id NOT IN (SELECT id FROM seats) THEN 'not_found' ELSE 'updated' END AS verdict FROM c),
+p AS (SELECT id, arg_max(seat_num, (ts, seq)) FILTER (WHERE seat_num IS NOT NULL) AS number,
+             arg_max(has_socket, (ts, seq)) FILTER (WHERE has_socket IS NOT NULL) AS has_socket,
+             arg_max(is_available, (ts, seq)) FILTER (WHERE is_available IS NOT NULL) AS is_available
+      FROM v WHERE verdict = 'updated' GROUP BY id)
+SELECT s.id, s.room_id, coalesce(p.number, s.number) AS number,
+       coalesce(p.has_socket, s.has_socket) AS has_socket,
+       coalesce(p.is_available, s.is_available) AS is_available
+FROM seats s JOIN p ON p.id = s.id
+"""
+
+
 def patch_seats(spark: SparkSession, root: str) -> DataFrame:
     """Seats changed by accepted patches, with their final values."""
     t = Tables(spark, root)
     return C.patch_seats(t.seats, _commands(t, "patch_seat")).change.applied
 
 
+OVERWRITE_SEATS_SQL = f"""
+WITH {_DECODED_CTE},
+c AS (SELECT seq, ts, coalesce(json_extract(obj, '$.seats[*]'), []) AS elems FROM decoded
+      WHERE route = 'overwrite_seats' AND verdict = 'ok'),
+ok AS (SELECT * FROM c WHERE NOT coalesce(list_bool_or(list_transform(elems, lambda e:
+         length(json_extract_string(e, '$.seat_num')) > 10)), false)),
+e AS (SELECT seq, ts, unnest(elems) AS e, unnest(range(len(elems))) AS pos FROM ok),
+k AS (SELECT CAST(json_extract(e, '$.id') AS BIGINT) AS id, seq, ts, pos,
+             coalesce(json_extract_string(e, '$.seat_num'), '') AS number,
+             coalesce(TRY_CAST(json_extract(e, '$.has_socket') AS BOOLEAN), false) AS has_socket,
+             coalesce(TRY_CAST(json_extract(e, '$.is_available') AS BOOLEAN), false) AS is_available
+      FROM e WHERE json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')),
+w AS (SELECT id, arg_max(number, (ts, seq, pos)) AS number, arg_max(has_socket, (ts, seq, pos)) AS has_socket,
+             arg_max(is_available, (ts, seq, pos)) AS is_available FROM k GROUP BY id)
+SELECT s.id, s.room_id, w.number, w.has_socket, w.is_available FROM seats s JOIN w ON w.id = s.id
+"""
+
+
 def overwrite_seats(spark: SparkSession, root: str) -> DataFrame:
     """Seats overwritten from submitted lists, with their final values."""
     t = Tables(spark, root)

@@ -29,7 +29,7 @@ _RFC3339 = tf.RFC3339_PATTERN
 _UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
 
-def _utc_sql(c: str) -> str:
+def utc_sql(c: str) -> str:
     """SQL for the UTC wall time of an RFC 3339 text column (null when invalid)."""
     def g(i):
         return f"regexp_extract({c}, '{_RFC3339}', {i})"
@@ -43,7 +43,7 @@ def _utc_sql(c: str) -> str:
 _DECODED_CTE = f"""
 dedup AS (SELECT DISTINCT ON (seq) seq, ts, kind, user_id, reservation_id, seat_id,
                  start_time AS s_txt, end_time AS e_txt, code FROM booking_log),
-parsed AS (SELECT *, {_utc_sql('s_txt')} AS start_time, {_utc_sql('e_txt')} AS end_time FROM dedup),
+parsed AS (SELECT *, {utc_sql('s_txt')} AS start_time, {utc_sql('e_txt')} AS end_time FROM dedup),
 decoded AS (
   SELECT seq, ts, kind, user_id, reservation_id, seat_id, start_time, end_time, code,
     CASE WHEN kind = 'book' AND (seat_id IS NULL OR seat_id = 0 OR s_txt IS NULL OR s_txt = ''
