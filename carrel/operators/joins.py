@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from carrel import schema as S
 from carrel.operators.intervals import overlap_pairs, without_overlap
+from carrel.operators.scan import PART, Running, running
 
 
 def blocking(reservations: DataFrame) -> DataFrame:
@@ -86,22 +87,21 @@ def chain_ids(requests: DataFrame, key: str, request_id: str) -> DataFrame:
     (touching intervals do not overlap). Chains are connected groups of
     overlapping requests and never overlap each other. Zero and negative
     lengths must be filtered out by the caller.
+
+    Both running values (latest end so far, chain number) are distributed
+    scans, so a key holding most of the rows is still split across tasks;
+    chain sizes and bounds are aggregated per ``(key, chain)``.
     """
-    by_start = Window.partitionBy(key).orderBy("start_time", "end_time", request_id)
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opened = (requests
-              .withColumn("_reach", F.max("end_time").over(before))
-              .withColumn("_new", F.when(F.col("_reach").isNull()
-                                         | (F.col("start_time") >= F.col("_reach")), 1).otherwise(0))
-              .withColumn("_chain", F.sum("_new").over(upto)))
-    # Peers of the same chain number within the key: reuses the key's partitioning.
-    chain = Window.partitionBy(key).orderBy("_chain").rangeBetween(0, 0)
-    return (opened
-            .withColumn("_chain_start", F.min("start_time").over(chain))
-            .withColumn("_chain_end", F.max("end_time").over(chain))
-            .withColumn("_chain_size", F.count(F.lit(1)).over(chain))
-            .drop("_reach", "_new"))
+    order = ["start_time", "end_time", request_id]
+    reach = running(requests, key, order, [Running("_reach", "max", F.col("end_time"))])
+    flagged = reach.withColumn("_new", F.when(F.col("_reach").isNull()
+                                              | (F.col("start_time") >= F.col("_reach")), 1)
+                               .otherwise(0))
+    chained = running(flagged, key, order, [Running("_chain", "sum", F.col("_new"), inclusive=True)])
+    stats = chained.groupBy(key, "_chain").agg(F.min("start_time").alias("_chain_start"),
+                                               F.max("end_time").alias("_chain_end"),
+                                               F.count(F.lit(1)).alias("_chain_size"))
+    return chained.join(stats, [key, "_chain"]).drop(PART, "_reach", "_new")
 
 
 def conflict_chains(requests: DataFrame, request_id: str = "seq") -> DataFrame:

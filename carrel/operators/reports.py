@@ -17,6 +17,7 @@ from carrel import schema as S
 from carrel.functions import timefmt as tf
 from carrel.operators.joins import blocking
 from carrel.operators.quantiles import kth_smallest
+from carrel.operators.scan import Running, running
 
 
 def room_usage(rooms: DataFrame, seats: DataFrame) -> DataFrame:
@@ -133,17 +134,21 @@ def idle_seats(seats: DataFrame, reservations: DataFrame, as_of: datetime,
 
 
 def user_study_sessions(reservations: DataFrame, gap: timedelta = timedelta(minutes=15)) -> DataFrame:
-    """Each user's attended bookings merged into sessions split by gaps over ``gap``."""
-    done = reservations.filter(F.col("status") == "completed")
-    w = Window.partitionBy("user_id").orderBy("start_time", "end_time", "id")
-    reach = F.max("end_time").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opened = (done.withColumn("_reach", reach)
-              .withColumn("_new", F.when(F.col("_reach").isNull()
-                                         | (F.col("start_time") > F.col("_reach") + tf.interval(gap)),
-                                         1).otherwise(0))
-              .withColumn("_session", F.sum("_new").over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return (opened.groupBy("user_id", "_session")
+    """Each user's attended bookings merged into sessions split by gaps over ``gap``.
+
+    The latest end so far and the session number are distributed running
+    scans per user, so a user with most of the bookings is split across tasks.
+    """
+    done = reservations.filter(F.col("status") == "completed").select(
+        "user_id", "id", "seat_id", "start_time", "end_time")
+    order = ["start_time", "end_time", "id"]
+    reach = running(done, "user_id", order, [Running("_reach", "max", F.col("end_time"))])
+    opened = reach.withColumn("_new", F.when(
+        F.col("_reach").isNull() | (F.col("start_time") > F.col("_reach") + tf.interval(gap)), 1)
+        .otherwise(0))
+    sessions = running(opened, "user_id", order,
+                       [Running("_session", "sum", F.col("_new"), inclusive=True)])
+    return (sessions.groupBy("user_id", "_session")
             .agg(F.min("start_time").alias("session_start"),
                  F.max("end_time").alias("session_end"),
                  F.count(F.lit(1)).alias("bookings"),
