@@ -199,19 +199,34 @@ def no_show_rate_by_department(reservations: DataFrame, users: DataFrame) -> Dat
 
 
 def repeat_offenders(violations: DataFrame, days: int = 30, threshold: int = 3) -> DataFrame:
-    """Users with at least ``threshold`` violations inside some ``days``-day span."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"),
-                              F.col("created_at"))
-    span = days * 86400 * 1_000_000
-    w = Window.partitionBy("user_id").orderBy("_us").rangeBetween(0, span)
-    per_row = (violations.select("user_id", "created_at", micros.alias("_us"))
-               .withColumn("_in_span", F.count(F.lit(1)).over(w)))
-    return (per_row.groupBy("user_id")
-            .agg(F.max("_in_span").alias("max_in_30_days"),
-                 F.count(F.lit(1)).alias("total"),
-                 F.min("created_at").alias("first_violation"),
-                 F.max("created_at").alias("last_violation"))
-            .filter(F.col("max_in_30_days") >= threshold))
+    """Users with at least ``threshold`` violations inside some ``days``-day span.
+
+    For each violation at ``t`` the count in ``[t, t + days]`` is the number
+    of the user's violations up to ``t + days`` minus those before ``t``: two
+    running counts read at marker rows placed at ``t`` (before the events at
+    ``t``) and at ``t + days`` (after the events there). The running count is
+    a distributed scan, so a user with most violations is split across tasks.
+    """
+    v = violations.select("user_id", F.col("id").alias("_vid"), "created_at")
+    events = v.select("user_id", F.col("created_at").alias("_t"), F.lit(1).alias("_o"),
+                      "_vid", F.lit(1).alias("_w"))
+    opens = v.select("user_id", F.col("created_at").alias("_t"), F.lit(0).alias("_o"),
+                     "_vid", F.lit(0).alias("_w"))
+    closes = v.select("user_id", (F.col("created_at") + tf.interval(timedelta(days=days))).alias("_t"),
+                      F.lit(2).alias("_o"), "_vid", F.lit(0).alias("_w"))
+    counted = running(events.unionByName(opens).unionByName(closes), "user_id",
+                      ["_t", "_o", "_vid"], [Running("_before", "sum", F.col("_w"))])
+    spans = (counted.filter(F.col("_o") != 1)
+             .groupBy("user_id", "_vid")
+             .agg((F.sum(F.when(F.col("_o") == 2, F.col("_before")))
+                   - F.sum(F.when(F.col("_o") == 0, F.col("_before")))).alias("_in_span"))
+             .groupBy("user_id").agg(F.max("_in_span").alias("max_in_30_days")))
+    totals = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"),
+                                      F.min("created_at").alias("first_violation"),
+                                      F.max("created_at").alias("last_violation"))
+    return (spans.filter(F.col("max_in_30_days") >= threshold).join(totals, "user_id")
+            .select("user_id", F.col("max_in_30_days").cast("bigint").alias("max_in_30_days"),
+                    "total", "first_violation", "last_violation"))
 
 
 def top_seats_per_room(reservations: DataFrame, seats: DataFrame, top: int = 5) -> DataFrame:

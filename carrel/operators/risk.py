@@ -23,9 +23,8 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
 from carrel.functions import timefmt as tf
+from carrel.operators.scan import Running, running
 
 DECIDED_AFTER = timedelta(minutes=15)
 NUMERIC = ["lead_hours", "duration_hours", "prior_decided", "prior_no_shows", "prior_rate",
@@ -49,16 +48,14 @@ def booking_features(reservations: DataFrame, seats: DataFrame, violations: Data
     made = res.select("user_id", F.col("created_at").alias("_t"), F.lit(1).alias("_o"), "id",
                       F.lit(0).alias("_decided"), F.lit(0).alias("_noshow"), F.lit(0).alias("_viol"),
                       F.lit(1).alias("_made"))
-    w = (Window.partitionBy("user_id").orderBy("_t", "_o", "id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    history = (outcomes.unionByName(recorded).unionByName(made)
-               .withColumn("prior_decided", F.coalesce(F.sum("_decided").over(w), F.lit(0)))
-               .withColumn("prior_no_shows", F.coalesce(F.sum("_noshow").over(w), F.lit(0)))
-               .withColumn("prior_violations", F.coalesce(F.sum("_viol").over(w), F.lit(0)))
-               .withColumn("prior_bookings", F.coalesce(F.sum("_made").over(w), F.lit(0)))
+    # Sums over the user's earlier events, as a distributed scan: a user with
+    # most of the bookings is split across tasks instead of sorted in one.
+    counters = [("prior_decided", "_decided"), ("prior_no_shows", "_noshow"),
+                ("prior_violations", "_viol"), ("prior_bookings", "_made")]
+    history = (running(outcomes.unionByName(recorded).unionByName(made), "user_id",
+                       ["_t", "_o", "id"], [Running(name, "sum", F.col(src)) for name, src in counters])
                .filter(F.col("_o") == 1)
-               .select("id", "prior_decided", "prior_no_shows", "prior_violations",
-                       "prior_bookings"))
+               .select("id", *[name for name, _ in counters]))
     local = tf.to_local(F.col("start_time"))
     seat_flags = seats.select(F.col("id").alias("seat_id"), "has_socket")
     return (res.join(history, "id").join(seat_flags, "seat_id", "left")
