@@ -238,3 +238,57 @@ def top_seats_per_room(reservations: DataFrame, seats: DataFrame, top: int = 5)
     return (used.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= top)
             .select("room_id", "rank", "seat_id", "completed"))
+
+
+def cancellation_lead_times(cancels: DataFrame, reservations: DataFrame, seats: DataFrame,
+                            late_within: timedelta = timedelta(hours=2)) -> DataFrame:
+    """Per room and local day of the booking's start: how long before the start users cancel.
+
+    ``cancels`` are accepted cancellations ``(ts, reservation_id)``. Returns the
+    number of cancellations, the lower median of the lead time in minutes
+    (exact, by histogram passes) and the share cancelled within ``late_within``.
+    """
+    booked = reservations.select(F.lower(F.col("id")).alias("reservation_id"), "start_time",
+                                 "seat_id")
+    leads = (cancels.select("reservation_id", "ts").join(booked, "reservation_id")
+             .join(seats.select(F.col("id").alias("seat_id"), "room_id"), "seat_id")
+             .select("room_id", tf.local_date(F.col("start_time")).alias("day"),
+                     F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("start_time")).alias("_us")))
+    summary = leads.groupBy("room_id", "day").agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        (F.count_if(F.col("_us") < int(late_within.total_seconds() * 1e6)) / F.count(F.lit(1)))
+        .alias("late_share"))
+    median = kth_smallest(leads, ["room_id", "day"], "_us", F.ceil(F.col("_n") / 2), 60_000_000)
+    return (summary.join(median.select("room_id", "day",
+                                       (F.col("_us") / 60e6).alias("median_lead_minutes")),
+                         ["room_id", "day"])
+            .select("room_id", "day", "cancellations", "median_lead_minutes", "late_share"))
+
+
+def no_show_streaks(reservations: DataFrame, minimum: int = 3) -> DataFrame:
+    """Runs of at least ``minimum`` consecutive no-shows among a user's decided bookings.
+
+    Decided bookings (checked in or no-show) are ordered by start per user;
+    each attended booking ends a run. The run number is the count of attended
+    bookings before a row, a distributed running count.
+    """
+    decided = reservations.filter(F.col("status").isin("completed", "violated")).select(
+        "user_id", "id", "start_time", (F.col("status") == "completed").cast("int").alias("_attended"))
+    numbered = running(decided, "user_id", ["start_time", "id"],
+                       [Running("_run", "sum", F.col("_attended"))])
+    return (numbered.filter(F.col("_attended") == 0)
+            .groupBy("user_id", "_run")
+            .agg(F.min("start_time").alias("streak_start"), F.max("start_time").alias("streak_end"),
+                 F.count(F.lit(1)).alias("no_shows"))
+            .filter(F.col("no_shows") >= minimum)
+            .select("user_id", "streak_start", "streak_end", "no_shows"))
+
+
+def account_share_by_room_day(reservations: DataFrame, seats: DataFrame, user_id: int) -> DataFrame:
+    """Per room and local day: bookings, those made by one account, and its share."""
+    return (reservations.filter(F.col("status") != "canceled")
+            .join(seats.select(F.col("id").alias("seat_id"), "room_id"), "seat_id")
+            .groupBy("room_id", tf.local_date(F.col("start_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 F.count_if(F.col("user_id") == user_id).alias("account_bookings"))
+            .withColumn("account_share", F.col("account_bookings") / F.col("bookings")))

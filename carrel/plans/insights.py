@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.operators import approx, forecast, risk
+from carrel.operators import approx, booking, forecast, reports, risk
+from carrel.plans.booking import CANCEL_BOOKINGS_SQL
 from carrel.sources.booking_log import book_requests, decode_booking_log
 from carrel.sources.tables import Tables, write_table
 
@@ -60,3 +61,56 @@ def seat_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     requests = book_requests(decode_booking_log(t.booking_log))
     return forecast.seat_demand_forecast(t.reservations, t.seats, requests, SNAPSHOT_AT)
+
+
+CANCELLATION_LEAD_TIMES_SQL = """
+WITH verdicts AS (""" + CANCEL_BOOKINGS_SQL + """),
+requests AS (SELECT DISTINCT seq, ts FROM booking_log),
+c AS (SELECT v.reservation_id, q.ts FROM verdicts v JOIN requests q USING (seq) WHERE v.verdict = 'canceled'),
+l AS (SELECT s.room_id, CAST(r.start_time + INTERVAL 8 HOUR AS DATE) AS day,
+             (epoch_us(r.start_time) - epoch_us(c.ts)) / 60e6 AS lead
+      FROM c JOIN reservations r ON lower(r.id) = c.reservation_id JOIN seats s ON s.id = r.seat_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY room_id, day ORDER BY lead) AS rn,
+             count(*) OVER (PARTITION BY room_id, day) AS n FROM l)
+SELECT room_id, day, count(*) AS cancellations,
+       max(CASE WHEN rn = CAST(ceil(n / 2.0) AS BIGINT) THEN lead END) AS median_lead_minutes,
+       sum(CASE WHEN lead < 120 THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM k GROUP BY room_id, day
+"""
+
+
+def cancellation_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long before the start users cancel, per room and local day of the booking."""
+    t = Tables(spark, root)
+    cancels = booking.cancel_bookings(decode_booking_log(t.booking_log), t.reservations).verdicts
+    accepted = cancels.filter(cancels.verdict == "canceled")
+    return reports.cancellation_lead_times(accepted, t.reservations, t.seats)
+
+
+NO_SHOW_STREAKS_SQL = """
+WITH d AS (SELECT user_id, id, start_time, CASE WHEN status = 'completed' THEN 1 ELSE 0 END AS attended
+           FROM reservations WHERE status IN ('completed', 'violated')),
+r AS (SELECT *, coalesce(sum(attended) OVER (PARTITION BY user_id ORDER BY start_time, id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM d)
+SELECT user_id, min(start_time) AS streak_start, max(start_time) AS streak_end, count(*) AS no_shows
+FROM r WHERE attended = 0 GROUP BY user_id, run HAVING count(*) >= 3
+"""
+
+
+def no_show_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of three or more consecutive no-shows per user, as an input to suspensions."""
+    return reports.no_show_streaks(Tables(spark, root).reservations)
+
+
+KIOSK_SHARE_BY_ROOM_DAY_SQL = """
+SELECT s.room_id, CAST(r.start_time + INTERVAL 8 HOUR AS DATE) AS day, count(*) AS bookings,
+       count(*) FILTER (WHERE r.user_id = 2) AS account_bookings,
+       count(*) FILTER (WHERE r.user_id = 2) / count(*) AS account_share
+FROM reservations r JOIN seats s ON s.id = r.seat_id WHERE r.status <> 'canceled' GROUP BY 1, 2
+"""
+
+
+def kiosk_share_by_room_day(spark: SparkSession, root: str, kiosk_user_id: int = 2) -> DataFrame:
+    """Share of each room's daily bookings made by the front-desk kiosk account."""
+    t = Tables(spark, root)
+    return reports.account_share_by_room_day(t.reservations, t.seats, kiosk_user_id)
