@@ -70,10 +70,13 @@ class Replay:
 
     ``bookings`` has ``STATE_COLUMNS``: accepted requests become rows whose
     ``id`` is the given id lower-cased, or an id derived from the request.
+    ``changed`` holds only the rows the replay walked (a superset of those
+    whose status changed) and the accepted ones: the delta to the input state.
     """
 
     verdicts: DataFrame
     bookings: DataFrame
+    changed: DataFrame
 
 
 def as_state(reservations: DataFrame) -> DataFrame:
@@ -368,7 +371,11 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
                    "user_id", "seat_id", "start_time", "end_time", F.col("_status").alias("status"),
                    F.col("_checkin").alias("checkin_time"), F.col("ts").alias("created_at"),
                    "book_seq", F.col("rid").alias("match_id")))
-    return Replay(verdicts.select("seq", "kind", "verdict"), carried.unionByName(new))
+    touched = (keyed.join(finals.drop("book_seq"), "bkey")
+               .withColumn("status", F.col("_status")).withColumn("checkin_time", F.col("_checkin"))
+               .select(*STATE_COLUMNS))
+    return Replay(verdicts.select("seq", "kind", "verdict"), carried.unionByName(new),
+                  touched.unionByName(new))
 
 
 def _micros_of(value: datetime) -> int:

@@ -8,8 +8,10 @@ log was split into micro-batches: every request and every deadline in
 batch replay (:func:`carrel.operators.lifecycle.replay`), starting from the
 booking state the previous batch committed.
 
-Durability: the buffer, the state after each batch and the verdicts are
-written to folders named after the batch id, and a small commit record
+State is the initial snapshot plus one delta per batch (only the bookings
+the batch touched or accepted); a step reads just the bookings not yet over
+and those its requests name, latest version first. Durability: the buffer,
+the deltas and the verdicts are written to folders named after the batch id, and a small commit record
 (watermark, latest event time) is written last. A batch run again after a
 failure reads the last commit before it and rewrites its own folders, so a
 restart from the streaming checkpoint neither loses nor repeats a result.
@@ -29,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrel import schema as S
 from carrel.operators.lifecycle import STATE_COLUMNS, replay
+from carrel.session import cut_lineage
 from carrel.sources.booking_log import decode_columns
 from carrel.streaming.sources import BATCH_COLUMN, read_batches, write_batch
 
@@ -79,11 +82,38 @@ class LifecycleSink:
 
     # -- one step ----------------------------------------------------------
 
-    def _state(self, version: int | None) -> DataFrame:
+    def _versions(self, version: int | None) -> DataFrame:
+        """Initial state (version -1) and every delta up to ``version``, with ``batch_id``."""
+        base = self.initial_state.select(*STATE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
         if version is None:
-            return self.initial_state.select(*STATE_COLUMNS)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(
-            f"{self.target}/state/{BATCH_COLUMN}={version}")
+            return base
+        deltas = (read_batches(self.spark, f"{self.target}/state", STATE_SCHEMA)
+                  .filter(F.col(BATCH_COLUMN) <= version))
+        return base.unionByName(deltas)
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        latest = versions.groupBy("id").agg(
+            F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), F.col(BATCH_COLUMN)).alias("_v"))
+        return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
+
+    def _state(self, version: int | None, horizon: datetime | None = None,
+               named: DataFrame | None = None) -> DataFrame:
+        """The booking state after ``version``; with ``horizon``, only the rows a step can need.
+
+        A booking over by ``horizon`` can neither block a later request nor
+        reach a deadline, so only bookings ending after it, and those whose
+        id is ``named`` by the step's requests, are read. Start and end never
+        change between versions, so the filter is applied before picking the
+        latest version of each booking.
+        """
+        versions = self._versions(version)
+        if horizon is not None:
+            keep = versions.filter(F.col("end_time") > F.lit(horizon).cast("timestamp_ntz"))
+            if named is not None:
+                keep = keep.unionByName(versions.join(named, "match_id", "left_semi"))
+            versions = keep.distinct()
+        return self._latest(versions)
 
     def _step(self, batch_id: int, latest_in_batch: datetime | None,
               watermark_at_least: datetime | None = None) -> None:
@@ -102,10 +132,18 @@ class LifecycleSink:
         due = F.col("ts") <= F.lit(watermark).cast("timestamp_ntz")
         if version is not None:
             due = due & (F.col("ts") > F.lit(previous).cast("timestamp_ntz"))
-        ready = buffered.filter(due).drop("ingested_at").dropDuplicates(["seq"])
-        result = replay(decode_columns(ready), self._state(version), self.seats, self.rooms,
-                        self.users, previous, min(watermark, self.end))
-        write_batch(result.bookings.select(*STATE_COLUMNS), f"{self.target}/state", batch_id)
+        ready = cut_lineage(buffered.filter(due).drop("ingested_at").dropDuplicates(["seq"]))
+        if version is None:
+            state = self._state(None)
+        else:
+            # Requests of this step start after ``previous`` (lead time is
+            # positive), so earlier bookings matter only when named by id.
+            named = (ready.filter(F.col("reservation_id").isNotNull())
+                     .select(F.lower(F.col("reservation_id")).alias("match_id")).distinct())
+            state = self._state(version, previous, named)
+        result = replay(decode_columns(ready), state, self.seats, self.rooms, self.users, previous,
+                        min(watermark, self.end))
+        write_batch(result.changed.select(*STATE_COLUMNS), f"{self.target}/state", batch_id)
         write_batch(result.verdicts, f"{self.target}/verdicts", batch_id)
         self._commit(batch_id, watermark, latest)
 
@@ -131,7 +169,7 @@ class LifecycleSink:
                 .select("seq", "kind", "verdict").dropDuplicates(["seq"]))
 
     def state(self) -> DataFrame:
-        """The booking state after the last committed batch."""
+        """The whole booking state after the last committed batch."""
         version, _, _ = self._last_commit(1 << 62)
         return self._state(version)
 
