@@ -75,9 +75,12 @@ def _micros(col: str):
                             F.col(col))
 
 
-def sequential_pass(candidates: DataFrame) -> DataFrame:
-    """``(seq, verdict)`` for candidates ``(seq, ts, seat_id, start_time, end_time, user_ok, dup)``."""
-    chained = chain_ids(candidates, "seat_id", "seq")
+def sequential_pass(chained: DataFrame) -> DataFrame:
+    """``(seq, verdict)`` for chained candidates.
+
+    Columns in: ``seq, ts, seat_id, start_time, end_time, user_ok, dup`` and
+    the chain columns of :func:`carrel.operators.joins.chain_ids`.
+    """
     single = (chained.filter(F.col("_chain_size") == 1)
               .select("seq", F.when(~F.col("user_ok"), "user_not_found")
                       .when(F.col("dup"), "duplicate").otherwise("accepted").alias("verdict")))
@@ -103,12 +106,13 @@ def admit(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
     stored = stored_ids.select("rid").withColumn("_stored", F.lit(True))
     base = (candidates.join(stored, "rid", "left")
             .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False))))
+    # Chains do not depend on which requests are duplicates: cut them once.
+    chained = cut_lineage(chain_ids(base, "seat_id", "seq"))
     forced = base.sparkSession.createDataFrame([], "seq long")
     while True:
-        marked = (base.join(forced.withColumn("_forced", F.lit(True)), "seq", "left")
+        marked = (chained.join(forced.withColumn("_forced", F.lit(True)), "seq", "left")
                   .withColumn("dup", F.col("_stored") | F.coalesce(F.col("_forced"), F.lit(False))))
-        verdicts = cut_lineage(sequential_pass(marked.select(
-            "seq", "ts", "seat_id", "start_time", "end_time", "user_ok", "dup")))
+        verdicts = cut_lineage(sequential_pass(marked))
         # Requests that passed every check before the duplicate rule, per given id:
         # all but the earliest are duplicates of an earlier accepted booking.
         passed = (verdicts.filter(F.col("verdict").isin("accepted", "duplicate"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.operators import approx, booking, forecast, reports, risk
 from carrel.plans.booking import CANCEL_BOOKINGS_SQL
+from carrel.session import cut_lineage
 from carrel.sources.booking_log import book_requests, decode_booking_log
 from carrel.sources.tables import Tables, write_table
 
@@ -35,7 +36,8 @@ def approx_frequent_bookers(spark: SparkSession, root: str) -> DataFrame:
 
 def _risk(spark: SparkSession, root: str):
     t = Tables(spark, root)
-    features = risk.booking_features(t.reservations, t.seats, t.violations)
+    # Fitting, evaluation and scoring each pass over the features: build them once.
+    features = cut_lineage(risk.booking_features(t.reservations, t.seats, t.violations))
     model, auc = risk.fit_no_show_model(features, TRAIN_UNTIL, SNAPSHOT_AT)
     return features, model, auc
 
