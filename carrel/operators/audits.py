@@ -146,3 +146,90 @@ def foreign_key_breaches(users: DataFrame, rooms: DataFrame, seats: DataFrame,
         _orphans(log, "booking_log", "seq", "seat_id", seats),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ------------------------------------------------------------------ row checks
+
+# Field rules per table, as (verdict, failed-condition) pairs in the order they apply.
+def _field_rules(kind: str) -> list[tuple[str, Column]]:
+    def bad_len(c: str, limit: int) -> Column:
+        return ~R.non_empty_within(F.col(c), limit)
+    rules = {
+        "users": [("invalid_username", bad_len("username", R.MAX_USERNAME)),
+                  ("invalid_role", ~R.role_ok(F.col("role"))),
+                  ("invalid_department", bad_len("department", R.MAX_DEPARTMENT)),
+                  ("invalid_email", ~R.email_ok(F.col("email")))],
+        "rooms": [("invalid_name", bad_len("name", R.MAX_ROOM_NAME)),
+                  ("invalid_department", bad_len("department", R.MAX_DEPARTMENT))],
+        "seats": [("invalid_room_id", F.col("room_id").isNull() | (F.col("room_id") < 1)),
+                  ("invalid_number", bad_len("number", R.MAX_SEAT_NUMBER))],
+        "reservations": [("invalid_id", ~R.is_uuid(F.col("id"))),
+                         ("invalid_status", ~R.reservation_status_ok(F.col("status")))],
+        "violations": [("invalid_reason", bad_len("reason", R.MAX_STORED_REASON)),
+                       ("invalid_status", ~R.violation_status_ok(F.col("status")))],
+    }
+    return rules[kind]
+
+
+def validate_fields(df: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows of one table's shape into ``(ok, rejected)``; rejected rows carry ``verdict``.
+
+    The first failing rule names the verdict (``invalid_<column>``).
+    """
+    judged = df.withColumn("verdict", R.first_failure(_field_rules(kind), "ok"))
+    return (judged.filter(F.col("verdict") == "ok").drop("verdict"),
+            judged.filter(F.col("verdict") != "ok"))
+
+
+def check_unique(df: DataFrame, cols: list[str], existing: DataFrame | None = None,
+                 order: tuple[str, ...] = ("ts", "seq")) -> tuple[DataFrame, DataFrame]:
+    """Split rows into ``(ok, rejected)`` so that ``cols`` stay unique.
+
+    A row whose key already exists in ``existing`` is a ``duplicate``; among
+    new rows sharing a key, the earliest by ``order`` wins. The earliest is
+    found by an aggregation per key, not a window.
+    """
+    keyed = df
+    if existing is not None:
+        taken = existing.select(*cols).distinct().withColumn("_taken", F.lit(True))
+        keyed = keyed.join(taken, cols, "left")
+    else:
+        keyed = keyed.withColumn("_taken", F.lit(None).cast("boolean"))
+    first = keyed.filter(F.col("_taken").isNull()).groupBy(*cols).agg(
+        F.min(F.struct(*order)).alias("_first"))
+    judged = (keyed.join(first, cols, "left")
+              .withColumn("verdict", F.when(F.col("_taken").isNotNull()
+                                            | (F.struct(*order) != F.col("_first")),
+                                            F.lit("duplicate")).otherwise(F.lit("ok")))
+              .drop("_taken", "_first"))
+    return (judged.filter(F.col("verdict") == "ok").drop("verdict"),
+            judged.filter(F.col("verdict") == "duplicate"))
+
+
+# The five references: (table, column, parent table, parent column, compare ignoring case).
+REFERENCES = [
+    ("seats", "room_id", "rooms", "id", False),
+    ("reservations", "user_id", "users", "id", False),
+    ("reservations", "seat_id", "seats", "id", False),
+    ("violations", "user_id", "users", "id", False),
+    ("violations", "reservation_id", "reservations", "id", True),
+]
+
+
+def check_foreign_keys(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split rows of table ``name`` into ``(ok, rejected)`` by their references.
+
+    The verdict names the first missing parent: ``<parent singular>_not_found``.
+    """
+    judged = df
+    checks = []
+    for table, column, parent, key, fold in REFERENCES:
+        if table != name:
+            continue
+        flag = f"_no_{column}"
+        judged = _flag_missing(judged, column, parents[parent], key, flag, fold_case=fold)
+        checks.append((f"{parent[:-1]}_not_found", F.col(flag)))
+    judged = judged.withColumn("verdict", R.first_failure(checks, "ok")).drop(
+        *[f"_no_{c}" for t, c, *_ in REFERENCES if t == name])
+    return (judged.filter(F.col("verdict") == "ok").drop("verdict"),
+            judged.filter(F.col("verdict") != "ok"))

@@ -201,19 +201,25 @@ def check_in(commands: DataFrame, reservations: DataFrame, seats: DataFrame,
 
 
 def expire_no_shows(reservations: DataFrame, users: DataFrame, violations: DataFrame,
-                    as_of: datetime, minutes: int = 15) -> tuple[DataFrame, Change, Change]:
+                    as_of: datetime, minutes: int = 15,
+                    limit: int | None = None) -> tuple[DataFrame, Change, Change]:
     """Sweep bookings still reserved ``minutes`` past their start (strictly before ``as_of``).
 
     Returns the notices ``(reservation_id, user_id, email)``, the reservations
     change (those rows become violated; ``checkin_time`` unchanged) and the
     violations change (one new violation each, reason "no check-in in time").
-    All eligible rows are taken in one run. Both changes derive from the same
-    deterministic set, so a rerun on the written output finds nothing.
+    All eligible rows are taken in one run unless ``limit`` caps the batch
+    (then the earliest starts go first, ties by id, so batches are
+    deterministic and repeating them drains the backlog). Both changes derive
+    from the same set, so a rerun on the written output finds nothing more.
     """
     cutoff = F.lit(as_of - timedelta(minutes=minutes)).cast("timestamp_ntz")
     eligible = (reservations.filter((F.col("status") == "reserved") & (F.col("start_time") < cutoff))
                 .join(users.select(F.col("id").alias("user_id"), "email"), "user_id")
                 .select(F.col("id").alias("reservation_id"), "user_id", "email", "start_time"))
+    if limit is not None:
+        # A bounded top-k: each partition keeps at most ``limit`` rows.
+        eligible = eligible.orderBy("start_time", "reservation_id").limit(limit)
     notices = eligible.select("reservation_id", "user_id", "email")
     hit = eligible.select(F.col("reservation_id").alias("id"), F.lit(True).alias("_hit"))
     table = (reservations.join(hit, "id", "left")

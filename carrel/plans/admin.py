@@ -508,6 +508,53 @@ def delete_seats(spark: SparkSession, root: str) -> DataFrame:
         "seq", "verdict")
 
 
+# ------------------------------------------------------------------ one route, written
+
+TABLE_OF_ROUTE = {
+    "create_user": "users", "patch_user": "users", "patch_profile": "users", "delete_user": "users",
+    "create_room": "rooms", "patch_room": "rooms", "delete_room": "rooms",
+    "create_seat": "seats", "seat_layout": "seats", "patch_seat": "seats",
+    "overwrite_seats": "seats", "delete_seat": "seats",
+    "create_violation": "violations", "set_violation_reason": "violations",
+    "set_reservation_status": "reservations",
+}
+
+
+def route_outcome(spark: SparkSession, root: str, route: str) -> C.Outcome:
+    """Apply the well-formed commands of one route to the stored tables."""
+    t = Tables(spark, root)
+    cmds = _commands(t, route)
+    appliers = {
+        "create_user": lambda: C.create_users(t.users, cmds, _pepper(spark)),
+        "patch_user": lambda: C.patch_users(t.users, cmds),
+        "patch_profile": lambda: C.patch_profiles(t.users, cmds),
+        "delete_user": lambda: C.delete_users(t.users, t.reservations, t.violations, cmds),
+        "create_room": lambda: C.create_rooms(t.rooms, cmds, _code_secret(spark)),
+        "patch_room": lambda: C.patch_rooms(t.rooms, cmds),
+        "delete_room": lambda: C.delete_rooms(t.rooms, t.seats, cmds),
+        "create_seat": lambda: C.create_seats(t.seats, t.rooms, cmds),
+        "seat_layout": lambda: C.create_seat_layouts(t.seats, t.rooms, cmds),
+        "patch_seat": lambda: C.patch_seats(t.seats, cmds),
+        "overwrite_seats": lambda: C.overwrite_seats(t.seats, cmds),
+        "delete_seat": lambda: C.delete_seats(t.seats, t.reservations, cmds),
+        "create_violation": lambda: C.create_violations(t.violations, t.users, t.reservations, cmds),
+        "set_violation_reason": lambda: C.set_violation_reasons(t.violations, cmds),
+        "set_reservation_status": lambda: C.set_reservation_status(t.reservations, cmds),
+    }
+    return appliers[route]()
+
+
+def run_admin_route(spark: SparkSession, root: str, target: str, route: str) -> None:
+    """Write the next snapshot of the table one route changes, and its refused commands.
+
+    The snapshot goes to ``target/<table>`` and the refusals, with their
+    verdicts, to ``target/refused``; passwords are never part of the refusals.
+    """
+    outcome = route_outcome(spark, root, route)
+    write_table(outcome.change.table, f"{target}/{TABLE_OF_ROUTE[route]}")
+    write_table(outcome.change.rejected, f"{target}/refused")
+
+
 # ------------------------------------------------------------------ whole log
 
 

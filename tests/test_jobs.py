@@ -148,3 +148,39 @@ def test_risk_model_is_saved_with_its_evaluation(spark, scratch_dir):
     assert len(model.stages) == 5
     record = json.loads(spark.read.text(os.path.join(out, "evaluation")).first().value)
     assert abs(record["area_under_roc"] - auc) < 1e-12
+
+
+def test_each_admin_route_writes_its_table(spark, scratch_dir):
+    root = data_dir(ROOT)
+    for route, table in admin.TABLE_OF_ROUTE.items():
+        out = os.path.join(scratch_dir, route)
+        admin.run_admin_route(spark, root, out, route)
+        written = spark.read.parquet(os.path.join(out, table))
+        assert written.columns == S.TABLES[table].fieldNames(), route
+        assert written.select("id").distinct().count() == written.count(), route
+        refused = spark.read.parquet(os.path.join(out, "refused"))
+        assert "password" not in refused.columns
+
+
+def test_row_checks_split_rows(spark):
+    import datetime as dt
+    from carrel.operators import audits as A
+    # Made-up rows for the test: one good user, a bad role, a bad email, a repeated name.
+    users = spark.createDataFrame(
+        [(1, "ann", "x", "student", "Physics", "ann@example.com", dt.datetime(2024, 1, 1)),
+         (2, "bob", "x", "teacher", "Physics", "bob@example.com", dt.datetime(2024, 1, 1)),
+         (3, "cy", "x", "admin", "Physics", "cy@", dt.datetime(2024, 1, 1))],
+        S.USERS)
+    ok, rejected = A.validate_fields(users, "users")
+    assert [r.id for r in ok.collect()] == [1]
+    assert {r.id: r.verdict for r in rejected.collect()} == {2: "invalid_role", 3: "invalid_email"}
+    cmds = spark.createDataFrame([(10, dt.datetime(2024, 1, 2), "ann"), (11, dt.datetime(2024, 1, 2), "dan"),
+                                  (12, dt.datetime(2024, 1, 3), "dan")], "seq long, ts timestamp_ntz, username string")
+    ok, rejected = A.check_unique(cmds, ["username"], users)
+    assert [r.seq for r in ok.collect()] == [11]
+    assert sorted(r.seq for r in rejected.collect()) == [10, 12]
+    seats = spark.createDataFrame([(1, 1, "A-1", True, True), (2, 9, "A-2", True, True)], S.SEATS)
+    rooms = spark.createDataFrame([(1, "R", "D", 0, 3600, "123456", "", True)], S.ROOMS)
+    ok, rejected = A.check_foreign_keys(seats, "seats", {"rooms": rooms})
+    assert [r.id for r in ok.collect()] == [1]
+    assert [(r.id, r.verdict) for r in rejected.collect()] == [(2, "room_not_found")]
