@@ -24,6 +24,21 @@ def catalog() -> dict:
     return jobs
 
 
+def writers() -> dict:
+    """Every writing job ``run_*(spark, root, target)`` of the plan modules by name."""
+    jobs = {}
+    for name in _MODULES:
+        module = importlib.import_module(f"{__name__}.{name}")
+        for attr in dir(module):
+            fn = getattr(module, attr)
+            code = getattr(fn, "__code__", None)
+            if (attr.startswith("run_") and code is not None
+                    and code.co_varnames[:3] == ("spark", "root", "target")
+                    and code.co_argcount - len(fn.__defaults__ or ()) == 3):
+                jobs[attr] = fn
+    return jobs
+
+
 def __getattr__(name):
     if name == "CATALOG":
         return catalog()
