@@ -6,7 +6,7 @@ whole-stage code generation with no Python in the hot path.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ RFC3339_PATTERN = (
 )
 
 
+def ntz(value: datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone takes part."""
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def interval(delta: timedelta) -> Column:
     """A day-time interval literal for a Python ``timedelta``."""
     micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds

@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.timefmt import ntz
 from carrel.operators.joins import chain_ids
 from carrel.session import cut_lineage
 
@@ -71,7 +72,7 @@ def walk_sorted(batches):
 
 
 def _micros(col: str):
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"),
                             F.col(col))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carrel import schema as S
 from carrel.functions import rules as R
 from carrel.functions.ids import uuid_from, with_new_ids
-from carrel.functions.timefmt import interval
+from carrel.functions.timefmt import interval, ntz
 from carrel.operators.admission import admit
 from carrel.operators.change import Change
 from carrel.operators.joins import blocking, seat_rooms
@@ -28,7 +28,7 @@ from carrel.session import cut_lineage
 
 def never():
     """The "never checked in" timestamp as a column."""
-    return F.lit(S.NEVER).cast("timestamp_ntz")
+    return ntz(S.NEVER)
 
 
 @dataclass
@@ -213,7 +213,7 @@ def expire_no_shows(reservations: DataFrame, users: DataFrame, violations: DataF
     deterministic and repeating them drains the backlog). Both changes derive
     from the same set, so a rerun on the written output finds nothing more.
     """
-    cutoff = F.lit(as_of - timedelta(minutes=minutes)).cast("timestamp_ntz")
+    cutoff = ntz(as_of - timedelta(minutes=minutes))
     eligible = (reservations.filter((F.col("status") == "reserved") & (F.col("start_time") < cutoff))
                 .join(users.select(F.col("id").alias("user_id"), "email"), "user_id")
                 .select(F.col("id").alias("reservation_id"), "user_id", "email", "start_time"))
@@ -227,7 +227,7 @@ def expire_no_shows(reservations: DataFrame, users: DataFrame, violations: DataF
              .select(*S.RESERVATIONS.fieldNames()))
     new = with_new_ids(eligible, violations, ["start_time", "reservation_id"], "id").select(
         "id", "user_id", "reservation_id", F.lit(S.REASON_NO_CHECK_IN).alias("reason"),
-        F.lit("unresolved").alias("status"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+        F.lit("unresolved").alias("status"), ntz(as_of).alias("created_at"))
     return (notices,
             Change(table, eligible.select(F.col("reservation_id").alias("id")),
                    reservations.limit(0).select(F.col("id"))),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carrel import schema as S
 from carrel.functions.ids import with_new_ids
-from carrel.functions.timefmt import interval, local_clock
+from carrel.functions.timefmt import interval, local_clock, ntz
 from carrel.operators.change import Change
 from carrel.policy import DEFAULT_POLICY, Policy
 
@@ -33,7 +33,7 @@ NO_SHOW_BODY = ("You did not check in for your seat booking starting at %s (camp
 
 
 def _ts(value: datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def booking_deadlines(reservations: DataFrame, users: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions import timefmt as tf
+from carrel.functions.timefmt import ntz
 
 
 def seat_demand_forecast(reservations: DataFrame, seats: DataFrame, requests: DataFrame,
@@ -26,8 +27,8 @@ def seat_demand_forecast(reservations: DataFrame, seats: DataFrame, requests: Da
     booking requests (``seat_id, start_time``) used as a floor: demand already
     asked for in an hour is at least what was requested.
     """
-    start = F.lit(as_of).cast("timestamp_ntz")
-    since = F.lit(as_of - timedelta(weeks=weeks)).cast("timestamp_ntz")
+    start = ntz(as_of)
+    since = ntz(as_of - timedelta(weeks=weeks))
     seat_room = seats.select(F.col("id").alias("seat_id"), "room_id")
     local = tf.to_local(F.col("start_time"))
     history = (reservations.filter((F.col("status") != "canceled") & (F.col("start_time") >= since)
@@ -42,7 +43,7 @@ def seat_demand_forecast(reservations: DataFrame, seats: DataFrame, requests: Da
         F.make_timestamp_ntz(F.year(F.date_add(first_day, offset)), F.month(F.date_add(first_day, offset)),
                              F.dayofmonth(F.date_add(first_day, offset)), F.col("_h"), F.lit(0),
                              F.lit(0)).alias("hour_start"))
-    end = F.lit(as_of + timedelta(days=7)).cast("timestamp_ntz")
+    end = ntz(as_of + timedelta(days=7))
     asked = (requests.filter((F.col("start_time") >= start) & (F.col("start_time") < end))
              .join(seat_room, "seat_id")
              .withColumn("_l", tf.to_local(F.col("start_time")))

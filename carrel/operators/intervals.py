@@ -17,6 +17,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.timefmt import ntz
+
 EPOCH = datetime(1970, 1, 1)
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_MAX_BUCKETS = 48
@@ -24,7 +26,7 @@ DEFAULT_MAX_BUCKETS = 48
 
 def bucket_of(ts: Column, bucket_seconds: int) -> Column:
     """Index of the fixed-width time bucket holding ``ts`` (zone-independent)."""
-    return F.floor(F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    return F.floor(F.timestamp_diff("SECOND", ntz(EPOCH), ts)
                    / F.lit(bucket_seconds)).cast("bigint")
 
 

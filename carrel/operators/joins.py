@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carrel import schema as S
+from carrel.functions.timefmt import ntz
 from carrel.operators.intervals import overlap_pairs, without_overlap
 from carrel.operators.scan import PART, Running, running
 
@@ -122,8 +123,8 @@ def free_seats_for_window(seats: DataFrame, reservations: DataFrame, start: date
 
     The window's bounds are pushed to the reservations scan as range filters.
     """
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz(start)
+    hi = ntz(end)
     taken = (blocking(reservations)
              .filter((F.col("start_time") < hi) & (F.col("end_time") > lo))
              .select(F.col("seat_id").alias("id")))

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel import schema as S
+from carrel.functions.timefmt import ntz
 from carrel.functions import rules as R
 from carrel.functions.ids import uuid_from
 from carrel.operators.booking import screen_requests
@@ -57,11 +58,11 @@ STATE_COLUMNS = S.RESERVATIONS.fieldNames() + ["book_seq", "match_id"]
 
 
 def _us(col):
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col)
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), col)
 
 
 def _from_us(col):
-    return F.timestamp_add("MICROSECOND", col, F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", col, ntz(EPOCH))
 
 
 @dataclass
@@ -232,7 +233,7 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
     reservations). Deadlines due in ``(start, end]`` fire; commands should
     have ``ts`` in the same window.
     """
-    start_lit = F.lit(start).cast("timestamp_ntz")
+    start_lit = ntz(start)
     codes = seat_rooms(seats, rooms).select("seat_id", "room_code")
     # Decoded commands feed every branch below; parse the log once.
     commands = cut_lineage(commands)

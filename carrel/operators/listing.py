@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from carrel.functions.timefmt import ntz
 from carrel.operators.lookups import public_users
 
 MIN_PAGE_SIZE = 5
@@ -109,9 +110,9 @@ def reservation_filter(reservations: DataFrame, start: datetime | None = None,
     overlap; both bounds inclusive), with equality on the other filters."""
     df = reservations
     if start is not None:
-        df = df.filter(F.col("start_time") >= F.lit(start).cast("timestamp_ntz"))
+        df = df.filter(F.col("start_time") >= ntz(start))
     if end is not None:
-        df = df.filter(F.col("end_time") <= F.lit(end).cast("timestamp_ntz"))
+        df = df.filter(F.col("end_time") <= ntz(end))
     return _equal_filters(df, user_id=user_id, seat_id=seat_id, status=status)
 
 

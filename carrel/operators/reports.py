@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from carrel import schema as S
 from carrel.functions import timefmt as tf
+from carrel.functions.timefmt import ntz
 from carrel.operators.joins import blocking
 from carrel.operators.quantiles import kth_smallest
 from carrel.operators.scan import Running, running
@@ -121,8 +122,8 @@ def latest_reservation_per_user(reservations: DataFrame) -> DataFrame:
 def idle_seats(seats: DataFrame, reservations: DataFrame, as_of: datetime,
                days: int = 30) -> DataFrame:
     """Seats with no non-cancelled booking starting in the ``days`` before ``as_of``."""
-    end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz")
+    end = ntz(as_of)
+    start = ntz(as_of - timedelta(days=days))
     per_seat = (reservations.filter((F.col("status") != "canceled") & (F.col("start_time") < end))
                 .groupBy("seat_id")
                 .agg(F.max("start_time").alias("last_start"),

@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from carrel.functions import timefmt as tf
+from carrel.functions.timefmt import ntz
 from carrel.operators.scan import Running, running
 
 DECIDED_AFTER = timedelta(minutes=15)
@@ -83,7 +84,7 @@ def fit_no_show_model(features: DataFrame, split: datetime,
                       until: datetime) -> tuple[PipelineModel, float]:
     """Train on decided bookings starting before ``split``; AUC on those in ``[split, until)``."""
     labeled = features.filter(F.col("label").isNotNull())
-    lo, hi = F.lit(split).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
+    lo, hi = ntz(split), ntz(until)
     train = labeled.filter(F.col("start_time") < lo)
     test = labeled.filter((F.col("start_time") >= lo) & (F.col("start_time") < hi))
     model = _pipeline().fit(train)
@@ -95,7 +96,7 @@ def fit_no_show_model(features: DataFrame, split: datetime,
 def score_upcoming(model: PipelineModel, features: DataFrame, as_of: datetime) -> DataFrame:
     """No-show probability of each still-reserved booking starting at or after ``as_of``."""
     upcoming = features.filter((F.col("status") == "reserved")
-                               & (F.col("start_time") >= F.lit(as_of).cast("timestamp_ntz")))
+                               & (F.col("start_time") >= ntz(as_of)))
     return model.transform(upcoming).select(
         F.col("id").alias("reservation_id"),
         vector_to_array("probability")[1].alias("no_show_probability"))

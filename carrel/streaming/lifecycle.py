@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrel import schema as S
+from carrel.functions.timefmt import ntz
 from carrel.operators.lifecycle import STATE_COLUMNS, replay
 from carrel.session import cut_lineage
 from carrel.sources.booking_log import decode_columns
@@ -109,7 +110,7 @@ class LifecycleSink:
         """
         versions = self._versions(version)
         if horizon is not None:
-            keep = versions.filter(F.col("end_time") > F.lit(horizon).cast("timestamp_ntz"))
+            keep = versions.filter(F.col("end_time") > ntz(horizon))
             if named is not None:
                 keep = keep.unionByName(versions.join(named, "match_id", "left_semi"))
             versions = keep.distinct()
@@ -129,9 +130,9 @@ class LifecycleSink:
             F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
         # Requests up to the new watermark not applied by an earlier batch;
         # the first batch also takes any request stamped before the period.
-        due = F.col("ts") <= F.lit(watermark).cast("timestamp_ntz")
+        due = F.col("ts") <= ntz(watermark)
         if version is not None:
-            due = due & (F.col("ts") > F.lit(previous).cast("timestamp_ntz"))
+            due = due & (F.col("ts") > ntz(previous))
         ready = cut_lineage(buffered.filter(due).drop("ingested_at").dropDuplicates(["seq"]))
         if version is None:
             state = self._state(None)

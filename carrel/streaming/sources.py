@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel import schema as S
+from carrel.functions.timefmt import ntz
 from carrel.sources.tables import table_path
 
 EPOCH = datetime(1970, 1, 1)
@@ -43,12 +44,12 @@ def read_stream(spark: SparkSession, root: str, name: str,
 
 def event_time(ts: Column) -> Column:
     """A zoned timestamp for watermarks, equal in epoch value to the UTC wall time ``ts``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(EPOCH), ts))
 
 
 def wall_time(ts: Column) -> Column:
     """Back from an event-time timestamp to UTC wall time (TIMESTAMP_NTZ)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), ntz(EPOCH))
 
 
 def deduplicated(stream: DataFrame, lateness: str) -> DataFrame:
