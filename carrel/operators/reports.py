@@ -293,3 +293,24 @@ def account_share_by_room_day(reservations: DataFrame, seats: DataFrame, user_id
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.count_if(F.col("user_id") == user_id).alias("account_bookings"))
             .withColumn("account_share", F.col("account_bookings") / F.col("bookings")))
+
+
+def seat_turnover_gaps(reservations: DataFrame, min_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per seat and local day: idle gaps longer than ``min_gap`` between attended bookings.
+
+    A seat's attended bookings are ordered by start; the gap before a booking
+    is its start minus the latest end of the seat's earlier attended
+    bookings, counted on the local day the booking starts when that end falls
+    on the same day. The latest earlier end is a distributed running scan.
+    """
+    done = reservations.filter(F.col("status") == "completed").select(
+        "seat_id", "id", "start_time", "end_time")
+    reach = running(done, "seat_id", ["start_time", "end_time", "id"],
+                    [Running("_reach", "max", F.col("end_time"))])
+    day = tf.local_date(F.col("start_time"))
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("_reach"), F.col("start_time"))
+    gaps = reach.filter(F.col("_reach").isNotNull()
+                        & (tf.local_date(F.col("_reach")) == day)
+                        & (gap_us > int(min_gap.total_seconds() * 1e6)))
+    return (gaps.groupBy("seat_id", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("gaps"), (F.sum(gap_us) / 3600e6).alias("idle_hours")))

@@ -116,3 +116,21 @@ def kiosk_share_by_room_day(spark: SparkSession, root: str, kiosk_user_id: int =
     """Share of each room's daily bookings made by the front-desk kiosk account."""
     t = Tables(spark, root)
     return reports.account_share_by_room_day(t.reservations, t.seats, kiosk_user_id)
+
+
+SEAT_TURNOVER_GAPS_SQL = """
+WITH d AS (SELECT seat_id, id, start_time, end_time FROM reservations WHERE status = 'completed'),
+r AS (SELECT *, max(end_time) OVER (PARTITION BY seat_id ORDER BY start_time, end_time, id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM d),
+g AS (SELECT seat_id, CAST(start_time + INTERVAL 8 HOUR AS DATE) AS day,
+             epoch_us(start_time) - epoch_us(reach) AS gap FROM r
+      WHERE reach IS NOT NULL
+        AND CAST(reach + INTERVAL 8 HOUR AS DATE) = CAST(start_time + INTERVAL 8 HOUR AS DATE)
+        AND epoch_us(start_time) - epoch_us(reach) > 3600000000)
+SELECT seat_id, day, count(*) AS gaps, sum(gap) / 3600e6 AS idle_hours FROM g GROUP BY 1, 2
+"""
+
+
+def seat_turnover_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Idle gaps over an hour between attended bookings, per seat and local day."""
+    return reports.seat_turnover_gaps(Tables(spark, root).reservations)
