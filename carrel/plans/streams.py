@@ -61,11 +61,13 @@ def stream_room_bookings(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(spark, f"{base}/out", ["room_id", "window_start"])
 
 
-def lifecycle_sink(spark: SparkSession, root: str, target: str) -> LifecycleSink:
+def lifecycle_sink(spark: SparkSession, root: str, target: str,
+                   compact_every: int = 20) -> LifecycleSink:
     """The lifecycle sink over the stored tables of ``root``, writing under ``target``."""
     t = Tables(spark, root)
     return LifecycleSink(spark, target, as_state(t.reservations), t.seats, t.rooms, t.users,
-                         REPLAY_START, REPLAY_END, lateness=timedelta(hours=7))
+                         REPLAY_START, REPLAY_END, lateness=timedelta(hours=7),
+                         compact_every=compact_every)
 
 
 def stream_lifecycle(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,10 @@ batch replay (:func:`carrel.operators.lifecycle.replay`), starting from the
 booking state the previous batch committed.
 
 State is the initial snapshot plus one delta per batch (only the bookings
-the batch touched or accepted); a step reads just the bookings not yet over
-and those its requests name, latest version first. Durability: the buffer,
+the batch touched or accepted), folded into a compacted state every
+``compact_every`` batches; a step reads the newest compacted state and the
+deltas after it, keeping just the bookings not yet over and those its
+requests name, latest version first. Durability: the buffer,
 the deltas and the verdicts are written to folders named after the batch id, and a small commit record
 (watermark, latest event time) is written last. A batch run again after a
 failure reads the last commit before it and rewrites its own folders, so a
@@ -46,8 +48,9 @@ class LifecycleSink:
 
     def __init__(self, spark: SparkSession, target: str, initial_state: DataFrame,
                  seats: DataFrame, rooms: DataFrame, users: DataFrame, start: datetime,
-                 end: datetime, lateness: timedelta = timedelta(hours=7)):
+                 end: datetime, lateness: timedelta = timedelta(hours=7), compact_every: int = 20):
         self.spark = spark
+        self.compact_every = compact_every
         self.target = target
         self.initial_state = initial_state
         self.seats, self.rooms, self.users = seats, rooms, users
@@ -83,15 +86,43 @@ class LifecycleSink:
 
     # -- one step ----------------------------------------------------------
 
+    def _compacted_before(self, version: int) -> int | None:
+        """The latest compacted state at or before ``version`` (a committed batch id)."""
+        try:
+            rows = self.spark.read.text(f"{self.target}/compacted-commits").collect()
+        except Exception:
+            return None
+        done = [json.loads(r.value)["batch_id"] for r in rows]
+        done = [b for b in done if b <= version]
+        return max(done) if done else None
+
     def _versions(self, version: int | None) -> DataFrame:
-        """Initial state (version -1) and every delta up to ``version``, with ``batch_id``."""
+        """The newest compacted state (or the initial one) and the deltas after it, up to ``version``.
+
+        Rows carry ``batch_id``; the compacted or initial rows sort before every delta.
+        """
         base = self.initial_state.select(*STATE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
         if version is None:
             return base
+        compacted = self._compacted_before(version)
+        if compacted is not None:
+            base = (self.spark.read.schema(STATE_SCHEMA)
+                    .parquet(f"{self.target}/compacted/{BATCH_COLUMN}={compacted}")
+                    .withColumn(BATCH_COLUMN, F.lit(-1).cast("long")))
         deltas = (read_batches(self.spark, f"{self.target}/state", STATE_SCHEMA)
                   .filter(F.col(BATCH_COLUMN) <= version))
+        if compacted is not None:
+            deltas = deltas.filter(F.col(BATCH_COLUMN) > compacted)
         return base.unionByName(deltas)
 
+    def _compact(self, version: int) -> None:
+        """Fold the deltas up to ``version`` into one state, so later steps read fewer files."""
+        write_batch(self._latest(self._versions(version)).select(*STATE_COLUMNS),
+                    f"{self.target}/compacted", version)
+        self.spark.createDataFrame([(json.dumps({"batch_id": version}),)], "value string") \
+            .coalesce(1).write.mode("overwrite").text(
+                f"{self.target}/compacted-commits/{BATCH_COLUMN}={version}")
+
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
         latest = versions.groupBy("id").agg(
@@ -147,6 +178,8 @@ class LifecycleSink:
         write_batch(result.changed.select(*STATE_COLUMNS), f"{self.target}/state", batch_id)
         write_batch(result.verdicts, f"{self.target}/verdicts", batch_id)
         self._commit(batch_id, watermark, latest)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

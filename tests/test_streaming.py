@@ -86,7 +86,8 @@ def test_command_counts_survive_restart(spark, scratch_dir):
 def test_stream_lifecycle_equals_replay_across_restart(spark, scratch_dir, scale):
     root = data_dir(scale)
     log_dir, paths = _staged(scratch_dir, root)
-    sink = streams.lifecycle_sink(spark, root, os.path.join(scratch_dir, "out"))
+    # Compact after every second batch, so reads cross a compacted state.
+    sink = streams.lifecycle_sink(spark, root, os.path.join(scratch_dir, "out"), compact_every=2)
     cp = os.path.join(scratch_dir, "cp")
     _release(paths[:2])
     start_lifecycle(_stream(spark, log_dir), sink, cp).awaitTermination()
