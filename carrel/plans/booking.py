@@ -19,6 +19,7 @@ from carrel.operators import booking, deadlines
 from carrel.operators.joins import conflict_chains as chains_of
 from carrel.operators.joins import on_available_seats as on_open_seats
 from carrel.operators.joins import without_conflicts as free_of_stored
+from carrel.session import cut_lineage
 from carrel.sources.booking_log import book_requests, decode_booking_log as decode, quarantine
 from carrel.sources.tables import Tables, write_json_lines, write_table
 
@@ -113,8 +114,9 @@ WHERE kind = 'book' AND verdict = 'ok' AND NOT EXISTS (
 def without_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Booking requests that clash with no stored active booking on their seat."""
     t = Tables(spark, root)
-    requests = book_requests(decode(t.booking_log)).select("seq", "seat_id", "start_time",
-                                                           "end_time")
+    # The interval anti-join reads the requests in several branches: parse the log once.
+    requests = cut_lineage(book_requests(decode(t.booking_log)).select(
+        "seq", "seat_id", "start_time", "end_time"))
     return free_of_stored(requests, t.reservations)
 
 
