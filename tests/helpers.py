@@ -8,14 +8,22 @@ import math
 import os
 
 import duckdb
+import pytest
 
 TABLE_NAMES = ("users", "rooms", "seats", "reservations", "violations", "booking_log",
                "admin_requests")
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the ``odd`` tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the ``odd`` tables.
+
+    The scale folders must exist; the ``odd`` tables (nulls, repeated rows and
+    keys) are used when they sit beside them.
+    """
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
