@@ -165,6 +165,8 @@ class LifecycleSink:
         if version is not None:
             due = due & (F.col("ts") > ntz(previous))
         ready = cut_lineage(buffered.filter(due).drop("ingested_at").dropDuplicates(["seq"]))
+        if version is not None:
+            self._record_late(batch_id, previous)
         if version is None:
             state = self._state(None)
         else:
@@ -181,6 +183,23 @@ class LifecycleSink:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self._compact(batch_id)
 
+    def _record_late(self, batch_id: int, previous: datetime) -> None:
+        """Keep requests of this batch that arrived behind the applied watermark.
+
+        They can no longer be applied in order; unless an earlier copy was
+        applied, they go to ``late/`` instead of being lost silently.
+        """
+        arrived = (read_batches(self.spark, f"{self.target}/buffer", BUFFER_SCHEMA)
+                   .filter((F.col(BATCH_COLUMN) == batch_id)
+                           & (F.col("ts") <= ntz(previous)))
+                   .drop(BATCH_COLUMN))
+        applied = read_batches(self.spark, f"{self.target}/verdicts").select("seq")
+        write_batch(arrived.join(applied, "seq", "left_anti"), f"{self.target}/late", batch_id)
+
+    def late(self) -> DataFrame:
+        """Requests that arrived too late to be applied in order (none within the lateness)."""
+        return read_batches(self.spark, f"{self.target}/late", BUFFER_SCHEMA).drop(BATCH_COLUMN)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch.select(*S.BOOKING_LOG.fieldNames()), f"{self.target}/buffer", batch_id)

@@ -97,8 +97,28 @@ def test_stream_lifecycle_equals_replay_across_restart(spark, scratch_dir, scale
     got = {r.seq: r.verdict for r in sink.verdicts().collect()}
     want = {r.seq: r.verdict for r in lifecycle.replay_verdicts(spark, root).collect()}
     assert got == want
+    assert sink.late().count() == 0
     final = {(r.reservation_id, r.book_seq): (r.status, r.checkin_time)
              for r in lifecycle.booking_outcomes(sink.state()).collect()}
     batch = {(r.reservation_id, r.book_seq): (r.status, r.checkin_time)
              for r in lifecycle.replay_lifecycle(spark, root).collect()}
     assert final == batch
+
+
+def test_request_behind_the_watermark_is_kept_as_late(spark, scratch_dir):
+    import datetime as dt
+    root = data_dir("sf0.001")
+    log_dir, paths = _staged(scratch_dir, root)
+    sink = streams.lifecycle_sink(spark, root, os.path.join(scratch_dir, "out"))
+    cp = os.path.join(scratch_dir, "cp")
+    _release(paths)
+    start_lifecycle(_stream(spark, log_dir), sink, cp).awaitTermination()
+    # A made-up cancel request stamped at the start of the log but arriving after all of it.
+    late = spark.createDataFrame(
+        [(10**9, dt.datetime(2024, 12, 9, 0, 0, 1), dt.datetime(2024, 12, 23), "cancel", 1,
+          "00000000-0000-4000-8000-000000000000", None, None, None, None)], S.BOOKING_LOG)
+    late.coalesce(1).write.parquet(os.path.join(scratch_dir, "late-part"))
+    part = [f for f in os.listdir(os.path.join(scratch_dir, "late-part")) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(scratch_dir, "late-part", part), os.path.join(log_dir, "part-late.parquet"))
+    start_lifecycle(_stream(spark, log_dir), sink, cp).awaitTermination()
+    assert [r.seq for r in sink.late().collect()] == [10**9]
