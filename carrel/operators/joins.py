@@ -12,7 +12,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carrel import schema as S
 from carrel.functions.timefmt import ntz
