@@ -56,3 +56,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession, folder: str) -> str:
+    """Make this package importable by Python workers: zip it into ``folder`` and add it.
+
+    Jobs that run Python inside tasks (the admission and lifecycle walks)
+    need ``carrel`` on the executors. Installing it there is the usual way;
+    this ships the running copy instead, through ``SparkContext.addPyFile``.
+    ``folder`` must be a local folder of the process that owns the session;
+    the zip is named after its content, so repeated calls add it once.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for base, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    data = buffer.getvalue()
+    target = os.path.join(folder, f"carrel-{hashlib.sha256(data).hexdigest()[:16]}.zip")
+    if not os.path.exists(target):
+        os.makedirs(folder, exist_ok=True)
+        with open(target, "wb") as out:
+            out.write(data)
+    context = spark.sparkContext
+    if _SHIPPED.get(id(context)) != target:
+        context.addPyFile(target)
+        _SHIPPED[id(context)] = target
+    return target
+
+
+# The package zip added to each running SparkContext.
+_SHIPPED: dict[int, str] = {}
