@@ -22,6 +22,9 @@ def spark():
     # Tests run where no shared checkpoint folder is configured: use a scratch one.
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    # Python workers may start outside the repository: give them the package.
+    from carrel.session import ship_package
+    ship_package(session, os.path.join(scratch, "package"))
     yield session
     session.stop()
 
