@@ -11,8 +11,9 @@ threshold. Comparing all texts with all others is out of the question, so:
    under 1e-10 as set by default: less than hash collisions at that scale.
 2. In a tile, each text is first compared with one pivot. That already joins
    most copies, however many there are, with one comparison each.
-3. Only texts that are still in another group than the tile's main one are
-   compared with the rest of the tile. A pair inside one group adds nothing.
+3. Texts that are still in another group than the tile's main one are compared
+   with a second member of that group, and only what is left then with the
+   rest of the tile. A pair inside one group adds nothing.
 
 A pair is dropped early when the bitmaps prove that it shares too little: each
 bit that only one text has stands for at least one n-gram that the other
@@ -91,9 +92,12 @@ def _grouped(docs: DataFrame, threshold_percent: int, words: int, bands: int) ->
 
 def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int) -> DataFrame:
     """Enough exact links (a, b) between nodes to connect all that are linked at all."""
-    placed = signatures.select("node", F.explode("tiles").alias("tile"))
-    shared = (placed.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .where("pivot < last").drop("last"))
+    # Tiles alternate: one of the text's own size band, then one of the next band, where it visits.
+    placed = (signatures.select("node", F.posexplode("tiles").alias("position", "tile"))
+              .select("node", "tile", (F.col("position") % 2 == 1).alias("visits")))
+    shared = (placed.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last"),
+                                         F.min("visits").alias("visited_only"))
+              .where("pivot < last AND NOT visited_only").select("tile", "pivot"))
     members = stored(placed.join(shared, "tile").distinct(), "tiles")
     nodes = stored(signatures.select("node", "n_shingles", "bits", "row_key")
                    .join(members.select("node").distinct(), "node")
@@ -104,30 +108,47 @@ def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int) ->
         _sets(words), "node bigint, shingles array<bigint>"), "sets")
     sides = nodes.select("node", "n", "bits")
 
-    to_pivot = (members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-                .distinct()
-                .join(sides.toDF("a", "a_n", "a_bits"), "a").join(sides.toDF("b", "b_n", "b_bits"), "b")
-                .where(_may_link(percent)).select("a", "b"))
-    first = cut_lineage(_verified(to_pivot, sets, percent))
-
-    grouped = (members.select("tile", "node").join(connected_components(first), "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    main = (grouped.groupBy("tile", "component").agg(F.count("*").alias("size"))
-            .groupBy("tile").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                 F.count("*").alias("groups")).where("groups > 1"))
-    mixed = stored(grouped.join(main, "tile").join(sides, "node"), "mixed")
+    to_pivot = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    links = cut_lineage(_verified(_possible(to_pivot, sides, percent), sets, percent))
+    # Many tiles had the same pivot. What it did not join is compared with another member of
+    # each tile's main group, a different one in each tile.
+    mixed = _mixed(members, links)
+    other = mixed.where("component = main").groupBy("tile").agg(
+        F.min_by("node", F.xxhash64("node", "tile")).alias("b"))
+    to_other = mixed.where("component <> main").select("tile", F.col("node").alias("a")).join(other, "tile")
+    links = cut_lineage(links.unionByName(
+        _verified(_possible(to_other.select("a", "b"), sides, percent), sets, percent)))
+
+    mixed = _mixed(members, links).join(sides, "node")
     others = mixed.where("component <> main").select(
-        "tile", F.col("node").alias("a"), F.col("component").alias("a_component"),
+        "tile", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("visits").alias("a_visits"),
         F.col("n").alias("a_n"), F.col("bits").alias("a_bits"))
     everyone = mixed.select(
-        "tile", F.col("node").alias("b"), F.col("component").alias("b_component"), "main",
+        "tile", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("visits").alias("b_visits"), "main",
         F.col("n").alias("b_n"), F.col("bits").alias("b_bits"))
-    # Two outsiders meet twice, once from each side: keep one of them.
+    # Two visitors meet at home. Two outsiders meet twice, once from each side: keep one of them.
     across = others.join(everyone, (others.tile == everyone.tile)
                          & (F.col("a_component") != F.col("b_component"))
+                         & ~(F.col("a_visits") & F.col("b_visits"))
                          & ((F.col("b_component") == F.col("main")) | (F.col("a") < F.col("b")))
                          & _may_link(percent)).select("a", "b").distinct()
-    return first.unionByName(_verified(across, sets, percent))
+    return links.unionByName(_verified(across, sets, percent))
+
+
+def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of tiles that still hold several groups, with each tile's largest one as ``main``."""
+    grouped = (members.select("tile", "node", "visits").join(connected_components(links), "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    main = (grouped.groupBy("tile", "component").agg(F.count("*").alias("size"))
+            .groupBy("tile").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                 F.count("*").alias("groups")).where("groups > 1").drop("groups"))
+    return stored(grouped.join(main, "tile"), "mixed")
+
+
+def _possible(pairs: DataFrame, sides: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) that sizes and bitmaps do not rule out."""
+    return (pairs.distinct().join(sides.toDF("a", "a_n", "a_bits"), "a").join(sides.toDF("b", "b_n", "b_bits"), "b")
+            .where(_may_link(percent)).select("a", "b"))
 
 
 def _may_link(percent: int) -> Column:
