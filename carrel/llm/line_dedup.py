@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.storage import stored
+from carrel.llm.storage import Scratch, stored
 from carrel.operators.scan import Running, running
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -37,13 +37,14 @@ def repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5
     lines = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                         F.posexplode(F.split("text", "\n")).alias("position", "line"))
     bare = lines.select("doc_id", "row_key", "position", line_key(F.col("line")).alias("bare"))
-    found = stored(bare.where(F.length("bare") >= min_length).select(
-        "doc_id", "row_key", "position",
-        F.struct(F.xxhash64("bare").alias("a"), F.xxhash64(F.lit(1), "bare").alias("b")).alias("key")), "lines")
-    common = (found.groupBy("key").agg(F.count_distinct("doc_id").alias("n"))
-              .where(F.col("n") >= min_documents).select("key"))
-    first = running(found.join(common, "key"), "key", [F.desc("doc_id"), "position"],
-                    [Running("largest", "max", F.col("doc_id"), inclusive=True)])
+    with Scratch() as scratch:
+        found = stored(bare.where(F.length("bare") >= min_length).select(
+            "doc_id", "row_key", "position",
+            F.struct(F.xxhash64("bare").alias("a"), F.xxhash64(F.lit(1), "bare").alias("b")).alias("key")), "lines", scratch)
+        common = (found.groupBy("key").agg(F.count_distinct("doc_id").alias("n"))
+                  .where(F.col("n") >= min_documents).select("key"))
+        first = running(found.join(common, "key"), "key", [F.desc("doc_id"), "position"],
+                        [Running("largest", "max", F.col("doc_id"), inclusive=True)])
     bit = F.expr("shiftleft(1L, position % 64)")
     return (first.where(~F.col("doc_id").eqNullSafe(F.col("largest")))
             .groupBy("row_key", F.expr("position DIV 64").cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))

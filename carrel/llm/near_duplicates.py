@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.llm.components import connected_components
-from carrel.llm.storage import stored
+from carrel.llm.storage import Scratch, stored
 from carrel.llm.textscan import Block, blocks, bound_batches, mix, windows
 from carrel.session import cut_lineage
 
@@ -79,7 +79,8 @@ def _grouped(docs: DataFrame, threshold_percent: int, words: int, bands: int) ->
         _signatures(threshold_percent, words, bands),
         f"doc_id {id_type}, row_key bigint, node bigint, n_shingles bigint, tiles array<bigint>, "
         "bits array<bigint>"), "signatures")
-    links = _links(rows, signatures, threshold_percent, words)
+    with Scratch() as scratch:
+        links = cut_lineage(_links(rows, signatures, threshold_percent, words, scratch))
     groups = connected_components(links)
     labelled = (signatures.select("doc_id", "row_key", "n_shingles", "node").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
@@ -90,7 +91,7 @@ def _grouped(docs: DataFrame, threshold_percent: int, words: int, bands: int) ->
         F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int) -> DataFrame:
+def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int, scratch: Scratch) -> DataFrame:
     """Enough exact links (a, b) between nodes to connect all that are linked at all."""
     # Tiles alternate: one of the text's own size band, then one of the next band, where it visits.
     placed = (signatures.select("node", F.posexplode("tiles").alias("position", "tile"))
@@ -98,28 +99,28 @@ def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int) ->
     shared = (placed.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last"),
                                          F.min("visits").alias("visited_only"))
               .where("pivot < last AND NOT visited_only").select("tile", "pivot"))
-    members = stored(placed.join(shared, "tile").distinct(), "tiles")
+    members = stored(placed.join(shared, "tile").distinct(), "tiles", scratch)
     nodes = stored(signatures.select("node", "n_shingles", "bits", "row_key")
                    .join(members.select("node").distinct(), "node")
                    .groupBy("node").agg(F.min("row_key").alias("row_key"),
                                         F.first("n_shingles").alias("n"), F.first("bits").alias("bits")),
-                   "nodes")
+                   "nodes", scratch)
     sets = stored(_only(rows, nodes.select("row_key")).mapInArrow(
-        _sets(words), "node bigint, shingles array<bigint>"), "sets")
+        _sets(words), "node bigint, shingles array<bigint>"), "sets", scratch)
     sides = nodes.select("node", "n", "bits")
 
     to_pivot = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     links = cut_lineage(_verified(_possible(to_pivot, sides, percent), sets, percent))
     # Many tiles had the same pivot. What it did not join is compared with another member of
     # each tile's main group, a different one in each tile.
-    mixed = _mixed(members, links)
+    mixed = _mixed(members, links, scratch)
     other = mixed.where("component = main").groupBy("tile").agg(
         F.min_by("node", F.xxhash64("node", "tile")).alias("b"))
     to_other = mixed.where("component <> main").select("tile", F.col("node").alias("a")).join(other, "tile")
     links = cut_lineage(links.unionByName(
         _verified(_possible(to_other.select("a", "b"), sides, percent), sets, percent)))
 
-    mixed = _mixed(members, links).join(sides, "node")
+    mixed = _mixed(members, links, scratch).join(sides, "node")
     others = mixed.where("component <> main").select(
         "tile", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("visits").alias("a_visits"),
         F.col("n").alias("a_n"), F.col("bits").alias("a_bits"))
@@ -135,14 +136,14 @@ def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int) ->
     return links.unionByName(_verified(across, sets, percent))
 
 
-def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+def _mixed(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of tiles that still hold several groups, with each tile's largest one as ``main``."""
     grouped = (members.select("tile", "node", "visits").join(connected_components(links), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     main = (grouped.groupBy("tile", "component").agg(F.count("*").alias("size"))
             .groupBy("tile").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                  F.count("*").alias("groups")).where("groups > 1").drop("groups"))
-    return stored(grouped.join(main, "tile"), "mixed")
+    return stored(grouped.join(main, "tile"), "mixed", scratch)
 
 
 def _possible(pairs: DataFrame, sides: DataFrame, percent: int) -> DataFrame:

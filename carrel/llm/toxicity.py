@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from carrel.llm.boosting import fit_isotonic, fit_trees
 from carrel.llm.statistics import sample_rows
-from carrel.llm.storage import stored
+from carrel.llm.storage import Scratch, stored
 from carrel.llm.textscan import SPACE, VALUES_LOWER, Block, blocks, bound_batches, windows
 
 #: Common insults.
@@ -168,24 +168,25 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Scor
     of both kinds, texts with a given insult score 1 and others 0.
     """
     bound_batches(docs.sparkSession)
-    # At most about ``sample`` ids are broadcast.
-    examples = F.broadcast(sample_rows(
-        labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic"), sample))
-    texts = stored(docs.select("doc_id", "text").where("text IS NOT NULL").join(examples, "doc_id").select(
-        "text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")), "examples")
-    lexicons = [Terms(terms) for terms in learn_terms(texts)]
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in blocks(batch["text"]):
-                half = batch["half"].slice(row, block.n).to_numpy()
-                x = np.where(half[:, None] == 0, toxic_features(block, lexicons[1]), toxic_features(block, lexicons[0]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["toxic"].slice(row, block.n).cast(pa.int64()), pa.array(half), *map(pa.array, x.T)],
-                    ["toxic", "half", *FEATURES])
-
-    known = texts.mapInArrow(features, "toxic bigint, half bigint, "
-                             + ", ".join(f"{f} double" for f in FEATURES)).toPandas()
+    with Scratch() as scratch:
+        # At most about ``sample`` ids are broadcast.
+        examples = F.broadcast(sample_rows(
+            labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic"), sample))
+        texts = stored(docs.select("doc_id", "text").where("text IS NOT NULL").join(examples, "doc_id").select(
+            "text", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")), "examples", scratch)
+        lexicons = [Terms(terms) for terms in learn_terms(texts)]
+
+        def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, block in blocks(batch["text"]):
+                    half = batch["half"].slice(row, block.n).to_numpy()
+                    x = np.where(half[:, None] == 0, toxic_features(block, lexicons[1]), toxic_features(block, lexicons[0]))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["toxic"].slice(row, block.n).cast(pa.int64()), pa.array(half), *map(pa.array, x.T)],
+                        ["toxic", "half", *FEATURES])
+
+        known = texts.mapInArrow(features, "toxic bigint, half bigint, "
+                                 + ", ".join(f"{f} double" for f in FEATURES)).toPandas()
     known = known.sort_values(list(known.columns))
     x, y, half = known[FEATURES].to_numpy(), known["toxic"].to_numpy(np.float64), known["half"].to_numpy()
     if not 0 < y.sum() < len(y):
