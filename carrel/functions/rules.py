@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from carrel import schema as S
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 # One '@'; a non-empty local part and domain without white space; a '.'
-# inside the domain that is neither its first nor its last character.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# inside the domain that is neither its first nor its last character. (?U)
+# makes white space mean all of Unicode's.
+EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # Length limits of the text columns (characters), and of plain-text passwords (bytes).
 MAX_USERNAME = 50

@@ -98,6 +98,13 @@ def late_reminders(reservations: DataFrame, users: DataFrame, since: datetime, a
         F.format_string(body, local_clock(F.col("start_time")), F.lit(grace)).alias("body"))
 
 
+def no_show_notices(no_shows: DataFrame, subject: str = NO_SHOW_SUBJECT, body: str = NO_SHOW_BODY) -> DataFrame:
+    """Notices for ``no_shows (reservation_id, user_id, email, due_at, violation_id, start_time)``."""
+    return no_shows.select("reservation_id", "user_id", "email", "due_at", "violation_id",
+                           F.lit(subject).alias("subject"),
+                           F.format_string(body, local_clock(F.col("start_time"))).alias("body"))
+
+
 def mark_no_shows(reservations: DataFrame, users: DataFrame, violations: DataFrame,
                   since: datetime, as_of: datetime, policy: Policy = DEFAULT_POLICY,
                   subject: str = NO_SHOW_SUBJECT,
@@ -115,9 +122,7 @@ def mark_no_shows(reservations: DataFrame, users: DataFrame, violations: DataFra
     numbered = with_new_ids(due.select(F.col("id").alias("reservation_id"), "user_id", "email",
                                        "due_at", "start_time"),
                             violations, ["due_at", "reservation_id"], "violation_id")
-    notices = numbered.select("reservation_id", "user_id", "email", "due_at", "violation_id",
-                              F.lit(subject).alias("subject"),
-                              F.format_string(body, local_clock(F.col("start_time"))).alias("body"))
+    notices = no_show_notices(numbered, subject, body)
     hit = numbered.select(F.col("reservation_id").alias("id"), F.col("due_at").alias("_due"))
     table = (reservations.join(hit, "id", "left")
              .withColumn("status", F.when(F.col("_due").isNotNull(), F.lit("violated"))

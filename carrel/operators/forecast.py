@@ -1,58 +1,47 @@
-"""Seat demand forecast per room and hour for the week after a snapshot.
+"""Seat demand forecast per room and hour for the week after a moment.
 
 The forecast for an hour of the coming week is a seasonal average: the mean
 number of bookings in the same room, local weekday and local hour over the
-past ``weeks`` weeks, blended with the booking requests already received for
-that hour. Every step is an aggregation keyed by room and hour; the target
-hours are derived arithmetically from the history keys, so no calendar is
-joined against rooms.
+past ``weeks`` weeks. Bookings that were already made for that hour are a
+floor. Only what was known at the moment of the forecast counts.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions import timefmt as tf
 from carrel.functions.timefmt import ntz
 
+WEEK = timedelta(days=7)
 
-def seat_demand_forecast(reservations: DataFrame, seats: DataFrame, requests: DataFrame,
-                         as_of: datetime, weeks: int = 8) -> DataFrame:
-    """``(room_id, hour_start, history_mean, requested, forecast)`` for the week after ``as_of``.
 
-    ``hour_start`` is a campus-local hour. ``requests`` are decoded, well-formed
-    booking requests (``seat_id, start_time``) used as a floor: demand already
-    asked for in an hour is at least what was requested.
+def _local_hour(start: Column) -> Column:
+    local = tf.to_local(start)
+    return F.make_timestamp_ntz(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.lit(0), F.lit(0))
+
+
+def seat_demand_forecast(reservations: DataFrame, seats: DataFrame, as_of: datetime,
+                         weeks: int = 8) -> DataFrame:
+    """``(room_id, hour_start, history_mean, booked, forecast)`` for the 168 hours from ``as_of``.
+
+    ``hour_start`` is a campus-local hour. Hours without any past or present
+    booking in a room have no row: their forecast is zero.
     """
-    start = ntz(as_of)
-    since = ntz(as_of - timedelta(weeks=weeks))
-    seat_room = seats.select(F.col("id").alias("seat_id"), "room_id")
-    local = tf.to_local(F.col("start_time"))
-    history = (reservations.filter((F.col("status") != "canceled") & (F.col("start_time") >= since)
-                                   & (F.col("start_time") < start))
-               .join(seat_room, "seat_id")
-               .groupBy("room_id", F.weekday(local).alias("_wd"), F.hour(local).alias("_h"))
-               .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("history_mean")))
-    first_day = F.to_date(tf.to_local(start))
-    offset = F.pmod(F.col("_wd") - F.weekday(first_day), F.lit(7))
-    history = history.select(
-        "room_id", "history_mean",
-        F.make_timestamp_ntz(F.year(F.date_add(first_day, offset)), F.month(F.date_add(first_day, offset)),
-                             F.dayofmonth(F.date_add(first_day, offset)), F.col("_h"), F.lit(0),
-                             F.lit(0)).alias("hour_start"))
-    end = ntz(as_of + timedelta(days=7))
-    asked = (requests.filter((F.col("start_time") >= start) & (F.col("start_time") < end))
-             .join(seat_room, "seat_id")
-             .withColumn("_l", tf.to_local(F.col("start_time")))
-             .groupBy("room_id", F.make_timestamp_ntz(F.year("_l"), F.month("_l"), F.dayofmonth("_l"),
-                                                      F.hour("_l"), F.lit(0), F.lit(0))
-                      .alias("hour_start"))
-             .agg(F.count(F.lit(1)).cast("double").alias("requested")))
-    joined = history.join(asked, ["room_id", "hour_start"], "full")
-    mean = F.coalesce(F.col("history_mean"), F.lit(0.0))
-    req = F.coalesce(F.col("requested"), F.lit(0.0))
-    return joined.select("room_id", "hour_start", mean.alias("history_mean"), req.alias("requested"),
-                         F.greatest(mean, req).alias("forecast"))
+    now = ntz(as_of)
+    known = (reservations.filter((F.col("status") != "canceled") & (F.col("created_at") < now)
+                                 & (F.col("start_time") >= ntz(as_of - weeks * WEEK))
+                                 & (F.col("start_time") < ntz(as_of + WEEK)))
+             .join(seats.select(F.col("id").alias("seat_id"), "room_id"), "seat_id"))
+    # Each past hour counts for the hour of the coming week that lies whole weeks later.
+    ago = F.ceil(F.timestamp_diff("SECOND", F.col("start_time"), now) / F.lit(WEEK.total_seconds()))
+    ahead = F.when(F.col("start_time") < now, F.greatest(ago, F.lit(1))).otherwise(F.lit(0)).cast("int")
+    past = F.col("start_time") < now
+    target = _local_hour(F.col("start_time")) + F.make_dt_interval(ahead * 7)
+    return (known.groupBy("room_id", target.alias("hour_start"))
+            .agg((F.count_if(past) / F.lit(float(weeks))).alias("history_mean"),
+                 F.count_if(~past).cast("double").alias("booked"))
+            .withColumn("forecast", F.greatest("history_mean", "booked")))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.timefmt import ntz
+from carrel.operators.scan import Running, running
 
 EPOCH = datetime(1970, 1, 1)
 DEFAULT_BUCKET_SECONDS = 3600
@@ -79,12 +80,23 @@ def overlap_pairs(left: DataFrame, right: DataFrame, key: str,
     return _drop(bucketed).unionByName(long_left).unionByName(long_right)
 
 
-def without_overlap(left: DataFrame, right: DataFrame, key: str, left_id: str,
-                    left_span: tuple[str, str], right_span: tuple[str, str],
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                    max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
-    """Left rows that overlap no right row on the same key (an interval anti-join)."""
-    hits = overlap_pairs(left.select(key, left_id, *left_span),
-                         right.select(key, *right_span), key, left_span, right_span,
-                         bucket_seconds, max_buckets).select(left_id)
-    return left.join(hits, left_id, "left_anti")
+def without_overlap(left: DataFrame, right: DataFrame, key: str,
+                    left_span: tuple[str, str], right_span: tuple[str, str]) -> DataFrame:
+    """Left rows that overlap no right row on the same key (an interval anti-join).
+
+    No pair is built. A left row overlaps some right row exactly when the
+    latest end among right rows that start before its end lies after its
+    start, which one running maximum per key tells.
+    """
+    (start, end), (other_start, other_end) = left_span, right_span
+    asked = left.select(F.col(key).alias("_key"), F.col(end).alias("_at"), F.lit(0).alias("_held"),
+                        F.lit(None).cast(right.schema[other_end].dataType).alias("_end"),
+                        F.col(start).alias("_start"), F.struct("*").alias("_row"))
+    held = right.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(other_start).alias("_at"), F.lit(1).alias("_held"),
+        F.col(other_end).alias("_end"))
+    # At equal times the left row comes first: touching ends do not overlap.
+    scanned = running(asked.unionByName(held, allowMissingColumns=True), "_key", ["_at", "_held"],
+                      [Running("_latest", "max", F.col("_end"))])
+    clear = F.coalesce(F.col("_latest") <= F.col("_start"), F.lit(True))
+    return scanned.filter((F.col("_held") == 0) & clear).select("_row.*")

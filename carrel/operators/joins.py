@@ -52,8 +52,7 @@ def on_available_seats(requests: DataFrame, seats: DataFrame) -> DataFrame:
     return requests.join(open_seats, "seat_id", "left_semi")
 
 
-def without_conflicts(requests: DataFrame, reservations: DataFrame,
-                      request_id: str = "seq") -> DataFrame:
+def without_conflicts(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     """Requests that overlap no reserved or checked-in booking on their seat.
 
     Cancelled and no-show bookings never block. Requests are not compared
@@ -61,7 +60,7 @@ def without_conflicts(requests: DataFrame, reservations: DataFrame,
     """
     held = blocking(reservations).select("seat_id", F.col("start_time").alias("_held_start"),
                                          F.col("end_time").alias("_held_end"))
-    return without_overlap(requests, held, "seat_id", request_id,
+    return without_overlap(requests, held, "seat_id",
                            ("start_time", "end_time"), ("_held_start", "_held_end"))
 
 

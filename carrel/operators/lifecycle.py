@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel import schema as S
-from carrel.functions.timefmt import ntz
+from carrel.functions.timefmt import interval, ntz
 from carrel.functions import rules as R
 from carrel.functions.ids import uuid_from
 from carrel.operators.booking import screen_requests
@@ -266,13 +266,14 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
 
     # 2. Stored bookings that can matter, and the chains.
     named = pending.select("rid").distinct()
-    # A stored booking over before the replay starts, and before the earliest
-    # requested start, can neither block a request nor reach a deadline.
+    # A stored booking can neither block a request nor reach a deadline if it is over before
+    # the replay starts and before the earliest requested start, and its deadline has passed.
     horizon = F.least(start_lit, candidates.select(F.min("start_time")).scalar())
     stored = (state.withColumn("rid", F.col("match_id"))
               .withColumn("_skey", F.concat(F.lit("s:"), F.lower(F.col("id"))))
               .join(named.withColumn("_named", F.lit(True)), "rid", "left")
-              .filter((F.col("end_time") > horizon) | F.col("_named").isNotNull())
+              .filter((F.col("end_time") > horizon) | F.col("_named").isNotNull()
+                      | (F.col("start_time") + interval(policy.violation_after) > start_lit))
               .drop("_named"))
     intervals = (stored.select("seat_id", F.col("_skey").alias("_key"), "start_time", "end_time")
                  .unionByName(candidates.select("seat_id", F.concat(F.lit("r:"), F.col("seq"))

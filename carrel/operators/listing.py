@@ -146,19 +146,22 @@ def page_per_key(df: DataFrame, key: str, order: list[Column], page: Page,
             .withColumn(position, (F.col(position) - page.offset).cast("int")))
 
 
+def _of_users(pages: DataFrame, user_keys: DataFrame, key: str) -> DataFrame:
+    """The pages of the named users; joined last, so that the rank limit comes before any shuffle."""
+    return pages.join(user_keys.select(F.col(key).alias("user_id")).distinct(), "user_id", "left_semi")
+
+
 def reservation_history(reservations: DataFrame, user_keys: DataFrame, page: Page = Page(1, 10),
                         start: datetime | None = None, end: datetime | None = None,
                         seat_id: int | None = None, status: str | None = None,
                         key: str = "user_id") -> DataFrame:
     """Each requested user's own reservations, one page each, newest first."""
     mine = reservation_filter(reservations, start, end, None, seat_id, status)
-    mine = mine.join(user_keys.select(F.col(key).alias("user_id")), "user_id", "left_semi")
-    return page_per_key(mine, "user_id", newest_first(), page)
+    return _of_users(page_per_key(mine, "user_id", newest_first(), page), user_keys, key)
 
 
 def violation_history(violations: DataFrame, user_keys: DataFrame, page: Page = Page(1, 5),
                       reservation_id: str | None = None, key: str = "id") -> DataFrame:
     """Each requested user's own violations, one page each, newest first."""
     mine = _equal_filters(violations, reservation_id=reservation_id)
-    mine = mine.join(user_keys.select(F.col(key).alias("user_id")), "user_id", "left_semi")
-    return page_per_key(mine, "user_id", newest_first(), page)
+    return _of_users(page_per_key(mine, "user_id", newest_first(), page), user_keys, key)

@@ -19,7 +19,7 @@ def public_users(users: DataFrame) -> DataFrame:
 
 
 def _by_key(table: DataFrame, keys: DataFrame, column: str, key: str) -> DataFrame:
-    return table.join(keys.select(F.col(key).alias(column)), column, "left_semi")
+    return table.join(keys.select(F.col(key).alias(column)).distinct(), column, "left_semi")
 
 
 def get_users(users: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
@@ -46,7 +46,7 @@ def get_violations(violations: DataFrame, keys: DataFrame, key: str = "id") -> D
 
 def get_reservations(reservations: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     """Reservations whose id equals a key ignoring letter case."""
-    wanted = keys.select(F.lower(F.col(key)).alias("_key"))
+    wanted = keys.select(F.lower(F.col(key)).alias("_key")).distinct()
     return reservations.join(wanted, F.lower(reservations["id"]) == wanted["_key"], "left_semi")
 
 

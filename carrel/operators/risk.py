@@ -6,8 +6,8 @@ attended (0). Features use only what was known when the booking was made
 history of bookings decided and violations recorded before that moment.
 
 The user history is an as-of lookup computed without any pairwise join:
-decision events (a booking's no-show deadline, when its outcome became
-known) and violation events are unioned with the bookings themselves,
+decision events (a booking's no-show deadline, or its check-in if that came
+later) and violation events are unioned with the bookings themselves,
 ordered per user by time, and running sums give, at each booking, the
 counts known just before it was made.
 """
@@ -35,11 +35,12 @@ NUMERIC = ["lead_hours", "duration_hours", "prior_decided", "prior_no_shows", "p
 def booking_features(reservations: DataFrame, seats: DataFrame, violations: DataFrame) -> DataFrame:
     """One row per reservation with features known at its ``created_at``."""
     res = reservations.select("id", "user_id", "seat_id", "start_time", "end_time", "status",
-                              "created_at")
-    decided_at = F.col("start_time") + tf.interval(DECIDED_AFTER)
+                              "created_at", "checkin_time")
+    deadline = F.col("start_time") + tf.interval(DECIDED_AFTER)
     # Event stream per user: order 0 = something became known, 1 = a booking was made.
     outcomes = res.filter(F.col("status").isin("completed", "violated")).select(
-        "user_id", decided_at.alias("_t"), F.lit(0).alias("_o"), F.lit(None).cast("string").alias("id"),
+        "user_id", F.when(F.col("status") == "completed", F.greatest(deadline, "checkin_time"))
+        .otherwise(deadline).alias("_t"), F.lit(0).alias("_o"), F.lit(None).cast("string").alias("id"),
         F.lit(1).alias("_decided"), (F.col("status") == "violated").cast("int").alias("_noshow"),
         F.lit(0).alias("_viol"), F.lit(0).alias("_made"))
     recorded = violations.select(

@@ -16,7 +16,7 @@ from carrel.operators import changes as C
 from carrel.sources.admin_requests import (BOOLEAN_FIELDS, ELEMENT_BOOLEAN, ELEMENT_INTEGER,
                                            ELEMENT_TEXT, INTEGER_FIELDS, KNOWN_FIELDS, TEXT_FIELDS,
                                            commands_for, decode_admin_requests as decode)
-from carrel.session import cut_lineage
+from carrel.session import secret, cut_lineage
 from carrel.functions.timefmt import RFC3339_PATTERN as _RFC3339
 from carrel.plans.booking import utc_sql
 from carrel.sources.tables import Tables, write_table
@@ -133,11 +133,11 @@ def _commands(t: Tables, route: str) -> DataFrame:
 
 
 def _pepper(spark: SparkSession) -> str:
-    return spark.conf.get("spark.carrel.passwordPepper", "carrel")
+    return secret(spark, "spark.carrel.passwordPepper")
 
 
 def _code_secret(spark: SparkSession) -> str:
-    return spark.conf.get("spark.carrel.codeSecret", "carrel-room-codes")
+    return secret(spark, "spark.carrel.codeSecret")
 
 
 # ------------------------------------------------------------------ inserts

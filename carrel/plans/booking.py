@@ -19,7 +19,7 @@ from carrel.operators import booking, deadlines
 from carrel.operators.joins import conflict_chains as chains_of
 from carrel.operators.joins import on_available_seats as on_open_seats
 from carrel.operators.joins import without_conflicts as free_of_stored
-from carrel.session import cut_lineage
+from carrel.session import secret, cut_lineage
 from carrel.sources.booking_log import book_requests, decode_booking_log as decode, quarantine
 from carrel.sources.tables import Tables, write_json_lines, write_table
 
@@ -361,12 +361,13 @@ def run_notifications(spark: SparkSession, root: str, target: str,
 
 
 def _code_secret(spark: SparkSession) -> str:
-    return spark.conf.get("spark.carrel.codeSecret", "carrel-room-codes")
+    return secret(spark, "spark.carrel.codeSecret")
 
 
+# Holds where spark.carrel.codeSecret is "trial-runs-only".
 ROTATE_ROOM_CODES_SQL = """
 SELECT id, is_active AS changed,
-  CASE WHEN is_active THEN lpad(CAST(CAST(('0x' || substr(sha256('carrel-room-codes:' || CAST(id AS VARCHAR)
+  CASE WHEN is_active THEN lpad(CAST(CAST(('0x' || substr(sha256('trial-runs-only:' || CAST(id AS VARCHAR)
        || ':2024-12-09'), 1, 12)) AS BIGINT) % 1000000 AS VARCHAR), 6, '0') ELSE code END AS code
 FROM rooms
 """

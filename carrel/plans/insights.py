@@ -61,8 +61,7 @@ def run_no_show_risk_model(spark: SparkSession, root: str, target: str) -> float
 def seat_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast bookings per room and local hour for the week after the snapshot."""
     t = Tables(spark, root)
-    requests = book_requests(decode_booking_log(t.booking_log))
-    return forecast.seat_demand_forecast(t.reservations, t.seats, requests, SNAPSHOT_AT)
+    return forecast.seat_demand_forecast(t.reservations, t.seats, SNAPSHOT_AT)
 
 
 CANCELLATION_LEAD_TIMES_SQL = """

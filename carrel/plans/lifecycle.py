@@ -61,7 +61,13 @@ def run_replay_lifecycle(spark: SparkSession, root: str, target: str) -> None:
     no_shows = (reservations.join(before, "id", "left")
                 .filter((F.col("status") == "violated")
                         & (F.col("_was").isNull() | (F.col("_was") != "violated"))))
-    new_violations = with_new_ids(no_shows, t.violations, ["checkin_time", "id"], "_vid").select(
+    numbered = with_new_ids(no_shows, t.violations, ["checkin_time", "id"], "_vid")
+    notices = deadlines.no_show_notices(
+        numbered.join(t.users.select(F.col("id").alias("user_id"), "email"), "user_id").select(
+            F.col("id").alias("reservation_id"), "user_id", "email", F.col("checkin_time").alias("due_at"),
+            F.col("_vid").alias("violation_id"), "start_time"))
+    write_table(notices, f"{target}/no_show_notices")
+    new_violations = numbered.select(
         F.col("_vid").alias("id"), "user_id", F.col("id").alias("reservation_id"),
         F.lit(S.REASON_DEFAULT).alias("reason"), F.lit("unresolved").alias("status"),
         F.col("checkin_time").alias("created_at"))

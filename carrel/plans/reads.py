@@ -12,8 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.rules import is_digits
 from carrel.operators import joins, listing, lookups, reports
 from carrel.operators.listing import Page
+from carrel.sources.admin_requests import parse_object
 from carrel.sources.tables import Tables
 
 SNAPSHOT_AT = datetime(2024, 12, 9)
@@ -51,7 +53,7 @@ SELECT * FROM rooms WHERE id IN (
 
 
 def _digit_keys(requests: DataFrame, routes: tuple[str, ...]) -> DataFrame:
-    digits = F.col("target_id").rlike(r"^[0-9]+$")
+    digits = is_digits(F.col("target_id"))
     return (requests.filter(F.col("route").isin(*routes) & digits)
             .select(F.col("target_id").try_cast("bigint").alias("id"))
             .filter(F.col("id").isNotNull()))
@@ -118,8 +120,7 @@ def get_users_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Existing users whose usernames are requested in account-creation bodies."""
     t = Tables(spark, root)
     keys = (t.admin_requests.filter(F.col("route") == "create_user")
-            .select(F.try_parse_json("body").alias("_v"))
-            .filter(F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
+            .select(parse_object(F.col("body")).alias("_v")).filter(F.col("_v").isNotNull())
             .select(F.expr("CASE WHEN schema_of_variant(variant_get(_v, '$.username')) = 'STRING' "
                            "THEN variant_get(_v, '$.username', 'string') END").alias("username"))
             .filter(F.col("username").isNotNull()))

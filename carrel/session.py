@@ -25,6 +25,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def secret(spark: SparkSession, key: str) -> str:
+    """A secret from the session's settings. There is no default: anyone could read it here."""
+    value = spark.conf.get(key, None)
+    if not value:
+        raise RuntimeError(f"{key} is not set; choose a secret value and keep it the same between runs")
+    return value
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -43,12 +43,31 @@ ELEMENT_BOOLEAN = ("has_socket", "is_available")
 # Text fields read by the room patch that carry no type rule of their own.
 EXTRA_TEXT = ("code", "qr_code")
 
-INTEGER_PATH_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATH_PATTERN = r"\A[+-]?[0-9]+\z"
 
 SEAT_ELEMENT_TYPE = ("array<struct<id: bigint, seat_num: string, has_socket: boolean, "
                      "is_available: boolean>>")
 
 
+def parse_object(body: Column) -> Column:
+    """The body as a VARIANT if it is one JSON object and nothing else, otherwise null.
+
+    The parser stops behind the first value. Inside a list with a closing
+    mark, whatever follows the object is either an error or one more element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"#end"]')))
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    alone = ((F.try_variant_get(listed, "$[1]", "string") == "#end")
+             & F.try_variant_get(listed, "$[2]", "variant").isNull())
+    return F.when(alone & F.schema_of_variant(first).like("OBJECT%"), first)
+
+
+def _whole_numbers(body: str = "body") -> str:
+    """SQL: no integer field is written with a fraction or an exponent."""
+    paths = [f"$.{f}" for f in INTEGER_FIELDS] + [f"$.seats[*].{f}" for f in ELEMENT_INTEGER]
+    return " AND ".join(f"NOT coalesce(get_json_object({body}, '{p}') RLIKE '[.eE]', false)" for p in paths)
+
+
 def _sql_type_ok(x: str, kind: str) -> str:
     """SQL: the variant expression ``x`` is absent, JSON null, or of JSON type ``kind``."""
     t = f"schema_of_variant({x})"
@@ -81,7 +100,8 @@ def _seats_ok(v: str) -> str:
 
 def body_ok(v: str = "_v") -> Column:
     """All known fields of the parsed body ``v`` have their JSON type."""
-    return F.expr(f"{_fields_ok(v, TEXT_FIELDS, INTEGER_FIELDS, BOOLEAN_FIELDS)} AND {_seats_ok(v)}")
+    return F.expr(f"{_fields_ok(v, TEXT_FIELDS, INTEGER_FIELDS, BOOLEAN_FIELDS)} AND {_seats_ok(v)} "
+                  f"AND {_whole_numbers()}")
 
 
 def field_count(v: str = "_v") -> Column:
@@ -103,8 +123,8 @@ def decode_admin_requests(requests: DataFrame) -> DataFrame:
     (with ``_has_id`` per element), and ``path_id`` for integer path ids.
     """
     distinct = requests.dropDuplicates(["seq"])
-    parsed = distinct.withColumn("_v", F.try_parse_json(F.col("body")))
-    is_object = F.expr("schema_of_variant(_v) LIKE 'OBJECT%'")
+    parsed = distinct.withColumn("_v", parse_object(F.col("body")))
+    is_object = F.col("_v").isNotNull()
     route = F.col("route")
     needs_body = ~route.isin(*DELETE_ROUTES)
     int_path = F.col("target_id").rlike(INTEGER_PATH_PATTERN) & \

@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrel import schema as S
-from carrel.functions.timefmt import ntz
+from carrel.functions.timefmt import interval, ntz
 from carrel.operators.lifecycle import STATE_COLUMNS, replay
+from carrel.policy import DEFAULT_POLICY
 from carrel.session import cut_lineage
 from carrel.sources.booking_log import decode_columns
 from carrel.streaming.sources import BATCH_COLUMN, read_batches, write_batch
@@ -62,12 +63,15 @@ class LifecycleSink:
     def _commit_path(self, batch_id: int) -> str:
         return f"{self.target}/commits/{BATCH_COLUMN}={batch_id}"
 
+    def _records(self, name: str) -> list:
+        """The records in a folder; none if it does not exist yet. A failed read stops the stream."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.target}/{name}")
+        there = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
+        return self.spark.read.text(f"{self.target}/{name}").collect() if there else []
+
     def _last_commit(self, before: int) -> tuple[int | None, datetime, datetime | None]:
         """``(batch_id, watermark, latest_ts)`` of the last commit before ``before``."""
-        try:
-            rows = self.spark.read.text(f"{self.target}/commits").collect()
-        except Exception:
-            rows = []
+        rows = self._records("commits")
         best = None
         for row in rows:
             record = json.loads(row.value)
@@ -88,10 +92,7 @@ class LifecycleSink:
 
     def _compacted_before(self, version: int) -> int | None:
         """The latest compacted state at or before ``version`` (a committed batch id)."""
-        try:
-            rows = self.spark.read.text(f"{self.target}/compacted-commits").collect()
-        except Exception:
-            return None
+        rows = self._records("compacted-commits")
         done = [json.loads(r.value)["batch_id"] for r in rows]
         done = [b for b in done if b <= version]
         return max(done) if done else None
@@ -133,15 +134,16 @@ class LifecycleSink:
                named: DataFrame | None = None) -> DataFrame:
         """The booking state after ``version``; with ``horizon``, only the rows a step can need.
 
-        A booking over by ``horizon`` can neither block a later request nor
-        reach a deadline, so only bookings ending after it, and those whose
-        id is ``named`` by the step's requests, are read. Start and end never
+        A booking whose end and no-show deadline lie before ``horizon`` can
+        neither block a later request nor reach a deadline, so only others, and
+        those whose id is ``named`` by the step's requests, are read. Start and end never
         change between versions, so the filter is applied before picking the
         latest version of each booking.
         """
         versions = self._versions(version)
         if horizon is not None:
-            keep = versions.filter(F.col("end_time") > ntz(horizon))
+            deadline = F.col("start_time") + interval(DEFAULT_POLICY.violation_after)
+            keep = versions.filter(F.greatest("end_time", deadline) > ntz(horizon))
             if named is not None:
                 keep = keep.unionByName(versions.join(named, "match_id", "left_semi"))
             versions = keep.distinct()

@@ -18,6 +18,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.carrel.codeSecret", "trial-runs-only")
+               .config("spark.carrel.passwordPepper", "trial-runs-only")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     # Tests run where no shared checkpoint folder is configured: use a scratch one.

@@ -92,7 +92,8 @@ def test_risk_features_use_only_the_past(spark):
     import datetime as dt
     for b in sample:
         decided = [r for r in res if r.user_id == b.user_id and r.status in ("completed", "violated")
-                   and r.start_time + dt.timedelta(minutes=15) < b.created_at]
+                   and max(r.start_time + dt.timedelta(minutes=15),
+                           r.checkin_time if r.status == "completed" else r.start_time) < b.created_at]
         no_shows = sum(r.status == "violated" for r in decided)
         prior_v = sum(1 for v in viols if v.user_id == b.user_id and v.created_at < b.created_at)
         f = feats[b.id]
