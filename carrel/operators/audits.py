@@ -233,3 +233,25 @@ def check_foreign_keys(df: DataFrame, name: str, parents: dict[str, DataFrame])
         *[f"_no_{c}" for t, c, *_ in REFERENCES if t == name])
     return (judged.filter(F.col("verdict") == "ok").drop("verdict"),
             judged.filter(F.col("verdict") != "ok"))
+
+
+def violation_mismatches(reservations: DataFrame, violations: DataFrame) -> DataFrame:
+    """Bookings whose violations disagree with their status or their user.
+
+    A no-show has exactly one violation, any other booking none, and all name
+    the booking's user. Violations are counted per booking and user before the
+    join, so no booking's rows multiply. Ids are compared without regard to
+    case; violations without a stored booking are left out.
+    """
+    per_user = violations.groupBy(F.lower("reservation_id").alias("_key"), F.col("user_id").alias("_user")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    totals = per_user.groupBy("_key").agg(F.sum("_n").alias("_total"))
+    own = per_user.withColumnRenamed("_key", "_own_key")
+    joined = (reservations.select("id", "status", "user_id", F.lower("id").alias("_key"))
+              .join(totals, "_key", "left")
+              .join(own, (F.col("_key") == F.col("_own_key")) & F.col("user_id").eqNullSafe(F.col("_user")), "left"))
+    counted = joined.select(F.col("id").alias("reservation_id"), "status",
+                            F.coalesce("_total", F.lit(0)).alias("violations"),
+                            (F.coalesce("_total", F.lit(0)) - F.coalesce("_n", F.lit(0))).alias("other_users"))
+    due = F.when(F.col("status") == "violated", 1).otherwise(0)
+    return counted.filter((F.col("violations") != due) | (F.col("other_users") > 0))

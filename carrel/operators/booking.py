@@ -21,7 +21,7 @@ from carrel.functions.timefmt import interval, ntz
 from carrel.operators.admission import admit
 from carrel.operators.change import Change
 from carrel.operators.joins import blocking, seat_rooms
-from carrel.operators.intervals import overlap_pairs
+from carrel.operators.intervals import without_overlap
 from carrel.policy import DEFAULT_POLICY, Policy
 from carrel.session import cut_lineage
 
@@ -78,10 +78,11 @@ def admit_bookings(commands: DataFrame, reservations: DataFrame, seats: DataFram
     # Conflicts with stored blocking bookings need no order.
     held = blocking(reservations).select("seat_id", F.col("start_time").alias("_held_start"),
                                          F.col("end_time").alias("_held_end"))
-    clash = overlap_pairs(ok.select("seat_id", "seq", "start_time", "end_time"), held, "seat_id",
-                          ("start_time", "end_time"), ("_held_start", "_held_end")).select("seq")
-    stored_clash = ok.join(clash.distinct(), "seq", "left_semi")
-    free = ok.join(clash, "seq", "left_anti")
+    clear = cut_lineage(without_overlap(
+        ok.select("seat_id", "seq", "start_time", "end_time"), held, "seat_id",
+        ("start_time", "end_time"), ("_held_start", "_held_end")).select("seq"))
+    stored_clash = ok.join(clear, "seq", "left_anti")
+    free = ok.join(clear, "seq", "left_semi")
     known_users = users.select(F.col("id").alias("user_id")).withColumn("user_ok", F.lit(True))
     candidates = cut_lineage(free.join(known_users, "user_id", "left")
                              .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))

@@ -2,12 +2,11 @@
 
 Two half-open intervals overlap when ``a.start < b.end and a.end > b.start``;
 touching ends do not overlap. A plain equi-join on the seat compares every
-pair of rows of a seat, which is quadratic for a busy seat. Here each interval
-is also keyed by the fixed-width time buckets it touches, so the equi-join
-runs on ``(seat, bucket)`` and compares only rows that share a bucket. A pair
-sharing several buckets is kept in the first one only, so no de-duplicating
-shuffle is needed. Intervals longer than ``max_buckets`` buckets (damaged
-input) are joined on the key alone, which keeps the result exact.
+pair of rows of a seat, which is quadratic for a busy seat. But of two
+overlapping intervals, the later one starts inside the earlier one. So each
+interval is covered by at most two time buckets of a width that suits its
+length, and each start is looked up in its bucket of every width that the seat
+has. Intervals of any length take this path, and each pair is found once.
 """
 
 from __future__ import annotations
@@ -21,63 +20,50 @@ from carrel.functions.timefmt import ntz
 from carrel.operators.scan import Running, running
 
 EPOCH = datetime(1970, 1, 1)
-DEFAULT_BUCKET_SECONDS = 3600
-DEFAULT_MAX_BUCKETS = 48
+#: Narrowest bucket; the others are 2, 4, 8, ... times as wide.
+BUCKET_SECONDS = 4 * 3600
 
 
-def bucket_of(ts: Column, bucket_seconds: int) -> Column:
-    """Index of the fixed-width time bucket holding ``ts`` (zone-independent)."""
-    return F.floor(F.timestamp_diff("SECOND", ntz(EPOCH), ts)
-                   / F.lit(bucket_seconds)).cast("bigint")
+def _bucket(ts: Column, level: Column) -> Column:
+    """Index of the time bucket holding ``ts``, among those ``2 ** level`` times the narrowest width."""
+    seconds = F.timestamp_diff("SECOND", ntz(EPOCH), ts)
+    return F.floor(seconds / (F.lit(BUCKET_SECONDS) * F.pow(F.lit(2.0), level))).cast("bigint")
 
 
 def overlaps(a_start: Column, a_end: Column, b_start: Column, b_end: Column) -> Column:
     return (a_start < b_end) & (a_end > b_start)
 
 
-def _span(df: DataFrame, start: str, end: str, bucket_seconds: int) -> DataFrame:
-    lo = bucket_of(F.least(F.col(start), F.col(end)), bucket_seconds)
-    hi = bucket_of(F.greatest(F.col(start), F.col(end)), bucket_seconds)
-    return df.withColumn("_lo", lo).withColumn("_hi", hi)
+def _starting_inside(points: DataFrame, point: str, spans: DataFrame, start: str, end: str,
+                     key: str) -> DataFrame:
+    """Pairs of a row of ``points`` and one of ``spans`` whose buckets meet."""
+    length = F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    level = F.greatest(F.ceil(F.log2(F.greatest(length, F.lit(1)) / BUCKET_SECONDS)), F.lit(0)).cast("int")
+    covered = spans.filter(F.col(end) > F.col(start)).withColumn("_level", level)
+    # A key has at most a few dozen widths.
+    widths = covered.groupBy(key).agg(F.collect_set("_level").alias("_levels"))
+    covered = covered.withColumn("_bucket", F.explode(F.sequence(_bucket(F.col(start), F.col("_level")),
+                                                                 _bucket(F.col(end), F.col("_level")))))
+    asked = (points.join(widths, key).withColumn("_level", F.explode("_levels")).drop("_levels")
+             .withColumn("_bucket", _bucket(F.col(point), F.col("_level"))))
+    return asked.join(covered, [key, "_level", "_bucket"]).drop("_level", "_bucket")
 
 
 def overlap_pairs(left: DataFrame, right: DataFrame, key: str,
-                  left_span: tuple[str, str], right_span: tuple[str, str],
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                  left_span: tuple[str, str], right_span: tuple[str, str]) -> DataFrame:
     """Every pair of a left and a right row on the same ``key`` whose intervals overlap.
 
     Column names of the two sides must be distinct apart from ``key``. Each
     overlapping pair appears exactly once.
     """
-    ls, le = left_span
-    rs, re_ = right_span
-    lt = _span(left, ls, le, bucket_seconds)
-    rt = _span(right, rs, re_, bucket_seconds)
-    l_short = (F.col("_hi") - F.col("_lo")) <= max_buckets
-    lt_s = lt.filter(l_short).withColumn("_b", F.explode(F.sequence("_lo", "_hi")))
-    rt_s = (rt.filter((F.col("_hi") - F.col("_lo")) <= max_buckets)
-            .withColumn("_b", F.explode(F.sequence("_lo", "_hi"))))
-    lt_l = lt.filter(~l_short)
-    rt_l = rt.filter((F.col("_hi") - F.col("_lo")) > max_buckets)
-
-    def _drop(df: DataFrame) -> DataFrame:
-        return df.drop("_lo", "_hi", "_b")
-
-    a = lt_s.alias("a")
-    b = rt_s.withColumnRenamed("_lo", "_rlo").withColumnRenamed("_hi", "_rhi").alias("b")
-    bucketed = (a.join(b, [key, "_b"])
-                .filter(overlaps(F.col(ls), F.col(le), F.col(rs), F.col(re_)))
-                # Keep a pair only in the first bucket both intervals touch.
-                .filter(F.col("_b") == F.greatest(F.col("_lo"), F.col("_rlo")))
-                .drop("_rlo", "_rhi"))
-    # Long left intervals against every right interval of the key.
-    long_left = (_drop(lt_l).join(_drop(rt), key)
-                 .filter(overlaps(F.col(ls), F.col(le), F.col(rs), F.col(re_))))
-    # Short left intervals against long right intervals.
-    long_right = (_drop(lt.filter(l_short)).join(_drop(rt_l), key)
-                  .filter(overlaps(F.col(ls), F.col(le), F.col(rs), F.col(re_))))
-    return _drop(bucketed).unionByName(long_left).unionByName(long_right)
+    (start, end), (other_start, other_end) = left_span, right_span
+    right_later = (_starting_inside(right, other_start, left, start, end, key)
+                   .filter(F.col(start) <= F.col(other_start)))
+    left_later = (_starting_inside(left, start, right, other_start, other_end, key)
+                  .filter(F.col(other_start) < F.col(start)))
+    columns = [key, *[c for c in left.columns + right.columns if c != key]]
+    return (right_later.select(columns).unionByName(left_later.select(columns))
+            .filter(overlaps(F.col(start), F.col(end), F.col(other_start), F.col(other_end))))
 
 
 def without_overlap(left: DataFrame, right: DataFrame, key: str,

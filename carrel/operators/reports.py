@@ -314,3 +314,30 @@ def seat_turnover_gaps(reservations: DataFrame, min_gap: timedelta = timedelta(h
                         & (gap_us > int(min_gap.total_seconds() * 1e6)))
     return (gaps.groupBy("seat_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("gaps"), (F.sum(gap_us) / 3600e6).alias("idle_hours")))
+
+
+def simultaneous_seat_holds(reservations: DataFrame) -> DataFrame:
+    """Unbroken periods in which a user holds at least two different seats at every moment.
+
+    Overlapping bookings of one seat are cut into pieces that do not overlap.
+    Each piece adds one seat at its start and removes it at its end; changes at
+    one moment are summed, and their running sum is the number of seats held.
+    All running values are distributed scans, so a busy account is split.
+    """
+    held = (blocking(reservations).filter("end_time > start_time AND user_id IS NOT NULL AND seat_id IS NOT NULL")
+            .select(F.struct("user_id", "seat_id").alias("hold"), "start_time", "end_time"))
+    reach = running(held, "hold", ["start_time", "end_time"], [Running("_reach", "max", F.col("end_time"))])
+    pieces = (reach.withColumn("start_time", F.greatest("start_time", "_reach"))
+              .filter(F.col("end_time") > F.col("start_time")))
+    changes = (pieces.select("hold.user_id", F.inline(F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change")))))
+        .groupBy("user_id", "at").agg(F.sum("change").alias("change")).filter("change <> 0"))
+    counted = running(changes, "user_id", ["at"], [Running("seats", "sum", F.col("change"), inclusive=True)])
+    before = F.col("seats") - F.col("change")
+    opens = F.when((F.col("seats") >= 2) & (before < 2), 1).otherwise(0)
+    periods = running(counted.withColumn("_opens", opens), "user_id", ["at"],
+                      [Running("_period", "sum", F.col("_opens"), inclusive=True)])
+    return (periods.filter((F.col("seats") >= 2) | (before >= 2)).groupBy("user_id", "_period")
+            .agg(F.min("at").alias("period_start"), F.max("at").alias("period_end"), F.max("seats").alias("max_seats"))
+            .drop("_period"))

@@ -132,3 +132,20 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audits.foreign_key_breaches(t.users, t.rooms, t.seats, t.reservations, t.violations,
                                        t.booking_log)
+
+
+RECONCILE_VIOLATIONS_SQL = """
+SELECT * FROM (
+  SELECT r.id AS reservation_id, r.status,
+         (SELECT count(*) FROM violations v WHERE lower(v.reservation_id) = lower(r.id)) AS violations,
+         (SELECT count(*) FROM violations v WHERE lower(v.reservation_id) = lower(r.id)
+            AND v.user_id IS DISTINCT FROM r.user_id) AS other_users
+  FROM reservations r)
+WHERE NOT (other_users = 0 AND violations = CASE WHEN status = 'violated' THEN 1 ELSE 0 END)
+"""
+
+
+def reconcile_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings whose violations disagree with their status or user, such as no-shows punished twice."""
+    t = Tables(spark, root)
+    return audits.violation_mismatches(t.reservations, t.violations)

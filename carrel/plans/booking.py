@@ -21,6 +21,7 @@ from carrel.operators.joins import on_available_seats as on_open_seats
 from carrel.operators.joins import without_conflicts as free_of_stored
 from carrel.session import secret, cut_lineage
 from carrel.sources.booking_log import book_requests, decode_booking_log as decode, quarantine
+from carrel.sources.by_date import reservation_days, write_by_date
 from carrel.sources.tables import Tables, write_json_lines, write_table
 
 SNAPSHOT_AT = datetime(2024, 12, 9)
@@ -425,3 +426,20 @@ def export_reservations_json(spark: SparkSession, root: str) -> DataFrame:
 def run_export_reservations_json(spark: SparkSession, root: str, target: str) -> None:
     """Write the reservations as a folder of JSON-lines files."""
     write_json_lines(export_reservations_json(spark, root), "line", target)
+
+
+PARTITION_RESERVATIONS_SQL = """
+SELECT CAST(start_time AS DATE) AS start_date, count(*) AS reservations,
+       min(start_time) AS first_start, max(end_time) AS last_end
+FROM reservations GROUP BY 1
+"""
+
+
+def partition_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """What each start date's partition of the reservations holds."""
+    return reservation_days(Tables(spark, root).reservations)
+
+
+def run_partition_reservations(spark: SparkSession, root: str, target: str) -> None:
+    """Write the reservations partitioned by start date; a repeated run replaces the earlier one."""
+    write_by_date(Tables(spark, root).reservations, target)

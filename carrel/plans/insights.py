@@ -133,3 +133,24 @@ SELECT seat_id, day, count(*) AS gaps, sum(gap) / 3600e6 AS idle_hours FROM g GR
 def seat_turnover_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Idle gaps over an hour between attended bookings, per seat and local day."""
     return reports.seat_turnover_gaps(Tables(spark, root).reservations)
+
+
+# Counts the seats held at each moment at which a booking starts or ends.
+SIMULTANEOUS_SEAT_HOLDS_SQL = """
+WITH h AS (SELECT user_id, seat_id, start_time, end_time FROM reservations
+           WHERE status IN ('reserved', 'completed') AND end_time > start_time),
+m AS (SELECT user_id, start_time AS moment FROM h UNION SELECT user_id, end_time FROM h),
+c AS (SELECT m.user_id, m.moment, count(DISTINCT h.seat_id) AS n FROM m
+      LEFT JOIN h ON h.user_id = m.user_id AND h.start_time <= m.moment AND m.moment < h.end_time GROUP BY 1, 2),
+g AS (SELECT *, lag(n, 1, 0) OVER w AS n_before, lead(moment) OVER w AS until FROM c
+      WINDOW w AS (PARTITION BY user_id ORDER BY moment)),
+k AS (SELECT *, sum(CASE WHEN n >= 2 AND n_before < 2 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY moment) AS period FROM g)
+SELECT user_id, min(moment) AS period_start, max(until) AS period_end, max(n) AS max_seats
+FROM k WHERE n >= 2 AND user_id IS NOT NULL GROUP BY user_id, period
+"""
+
+
+def simultaneous_seat_holds(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which one user holds several seats at once, to spot hoarding and shared accounts."""
+    return reports.simultaneous_seat_holds(Tables(spark, root).reservations)
