@@ -49,12 +49,15 @@ def duration_quantiles(reservations: DataFrame, seats: DataFrame,
 def frequent_requesters(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Users sending at least ``share`` of all distinct requests, with their request counts.
 
-    Copies of a request share ``seq``; counting distinct ``(user, seq)``
-    pairs is a partial aggregation per partition, so a user sending a tenth
-    of the log adds no skew beyond one counter per partition.
+    Copies of a request share ``seq``. Plain row counts, which need no
+    shuffle of the log, leave few candidates; copies are removed for those
+    only. The number of all requests is an estimate, so users up to a tenth
+    below the share may also appear.
     """
-    per_user = (log.select("user_id", "seq").distinct()
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")))
-    total = log.select(F.countDistinct("seq")).scalar()
-    return (per_user.filter(F.col("_n") >= total * F.lit(share))
-            .select("user_id", F.col("_n").cast("double").alias("requests_estimate")))
+    total = log.select(F.approx_count_distinct("seq", DISTINCT_RSD)).first()[0]
+    least = 0.95 * share * total
+    # No more users than 1 / share, times the average number of copies, send so many rows.
+    candidates = log.groupBy("user_id").count().filter(F.col("count") >= least).select("user_id")
+    return (log.select("user_id", "seq").join(F.broadcast(candidates), "user_id").distinct()
+            .groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("requests_estimate"))
+            .filter(F.col("requests_estimate") >= least))

@@ -20,8 +20,8 @@ from carrel.functions.ids import uuid_from, with_new_ids
 from carrel.functions.timefmt import interval, ntz
 from carrel.operators.admission import admit
 from carrel.operators.change import Change
+from carrel.operators.intervals import overlap_pairs, without_overlap
 from carrel.operators.joins import blocking, seat_rooms
-from carrel.operators.intervals import without_overlap
 from carrel.policy import DEFAULT_POLICY, Policy
 from carrel.session import cut_lineage
 
@@ -106,6 +106,36 @@ def admit_bookings(commands: DataFrame, reservations: DataFrame, seats: DataFram
     return Decision(verdicts, Change(table, accepted, verdicts.filter(F.col("verdict") != "accepted")))
 
 
+def alternative_seats(verdicts: DataFrame, reservations: DataFrame, seats: DataFrame) -> DataFrame:
+    """Free seats in the same room for requests whose seat was taken or closed.
+
+    ``verdicts`` come from :func:`admit_bookings`. A seat is free if it is
+    open and neither a stored booking nor a request accepted earlier overlaps
+    the requested time. Returns ``(seq, room_id, free_seats,
+    alternative_seat_id)``, the id being the smallest free one. Only bookings
+    that do overlap are paired with a request; a room's seats are one array.
+    """
+    verdicts = cut_lineage(verdicts)
+    refused = (verdicts.filter(F.col("verdict").isin("conflict", "seat_unavailable"))
+               .join(seats.select(F.col("id").alias("seat_id"), "room_id"), "seat_id")
+               .select("seq", "ts", "room_id", "start_time", "end_time"))
+    taken = ("seat_id", F.col("start_time").alias("_held_start"), F.col("end_time").alias("_held_end"))
+    open_seats = seats.filter("is_available").select(F.col("id").alias("seat_id"), "room_id")
+    held = (blocking(reservations).select(*taken)
+            .unionByName(verdicts.filter(F.col("verdict") == "accepted").select(
+                *taken, F.struct("ts", "seq").alias("_since")), allowMissingColumns=True)
+            .join(open_seats, "seat_id"))
+    busy = (overlap_pairs(refused, held, "room_id", ("start_time", "end_time"), ("_held_start", "_held_end"))
+            .filter(F.col("_since").isNull() | (F.col("_since") < F.struct("ts", "seq")))
+            .groupBy("seq").agg(F.collect_set("seat_id").alias("_busy")))
+    in_room = open_seats.groupBy("room_id").agg(F.collect_list("seat_id").alias("_open"))
+    none = F.array().cast("array<bigint>")
+    free = F.array_except(F.coalesce("_open", none), F.coalesce("_busy", none))
+    return (refused.join(in_room, "room_id", "left").join(busy, "seq", "left")
+            .select("seq", "room_id", F.size(free).cast("bigint").alias("free_seats"),
+                    F.array_min(free).alias("alternative_seat_id")))
+
+
 def _match_stored(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     """Requests with the stored reservation they name (ids compared ignoring case)."""
     stored = reservations.select(

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel import schema as S
-from carrel.functions.ids import with_new_ids
+from carrel.functions.ids import number_rows, with_new_ids
 from carrel.functions.timefmt import interval, local_clock, ntz
 from carrel.operators.change import Change
 from carrel.policy import DEFAULT_POLICY, Policy
@@ -105,6 +105,49 @@ def no_show_notices(no_shows: DataFrame, subject: str = NO_SHOW_SUBJECT, body: s
                            F.format_string(body, local_clock(F.col("start_time"))).alias("body"))
 
 
+def lifecycle_notices(outcomes: DataFrame, users: DataFrame, since: datetime, as_of: datetime,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """All notices falling due while a replay ran from ``since`` to ``as_of``.
+
+    ``outcomes`` (see :class:`carrel.operators.lifecycle.Replay`) tells each
+    booking's status before and after. The start reminder goes out whatever
+    the status; the others only to bookings still reserved when due. Returns
+    ``(reservation_id, book_seq, kind, user_id, email, due_at, subject, body)``;
+    the id is null for an accepted request that gave none.
+    """
+    start, status = F.col("start_time"), F.col("status")
+    open_before = F.col("was").isNull() | (F.col("was") == "reserved")
+    late_at = start + interval(policy.remind_after)
+    waited = open_before & (status.isin("reserved", "violated")
+                            | ((status == "completed") & (F.col("checkin_time") > late_at)))
+    clock, grace = local_clock(start), int(round(policy.remind_after.total_seconds() / 60))
+
+    def notice(kind, due_at, sent, subject, body):
+        return F.struct(F.lit(kind).alias("kind"), due_at.alias("due_at"), sent.alias("sent"),
+                        F.lit(subject).alias("subject"), body.alias("body"))
+
+    notices = F.array(
+        notice("start_reminder", start - interval(policy.remind_before), F.lit(True), START_SUBJECT,
+               F.format_string(START_BODY, clock)),
+        notice("late_reminder", late_at, waited, LATE_SUBJECT, F.format_string(LATE_BODY, clock, F.lit(grace))),
+        notice("no_show", start + interval(policy.violation_after), open_before & (status == "violated"),
+               NO_SHOW_SUBJECT, F.format_string(NO_SHOW_BODY, clock)))
+    named = F.when(F.col("book_seq").isNull(), F.col("id")).otherwise(F.col("match_id"))
+    return (outcomes.join(users.select(F.col("id").alias("user_id"), "email"), "user_id")
+            .select(named.alias("reservation_id"), "book_seq", "user_id", "email", F.inline(notices))
+            .filter(F.col("sent") & (F.col("due_at") > ntz(since)) & (F.col("due_at") <= ntz(as_of)))
+            .select("reservation_id", "book_seq", "kind", "user_id", "email", "due_at", "subject", "body"))
+
+
+def lifecycle_violations(outcomes: DataFrame, last_id: Column) -> DataFrame:
+    """One violation per no-show that a replay found, with ids that follow ``last_id``."""
+    no_shows = outcomes.filter((F.col("status") == "violated") & ~F.col("was").eqNullSafe("violated"))
+    return number_rows(no_shows, ["checkin_time", "id"], "_n").select(
+        (last_id + F.col("_n")).cast("bigint").alias("id"), "user_id", F.col("id").alias("reservation_id"),
+        F.lit(S.REASON_DEFAULT).alias("reason"), F.lit("unresolved").alias("status"),
+        F.col("checkin_time").alias("created_at"))
+
+
 def mark_no_shows(reservations: DataFrame, users: DataFrame, violations: DataFrame,
                   since: datetime, as_of: datetime, policy: Policy = DEFAULT_POLICY,
                   subject: str = NO_SHOW_SUBJECT,

@@ -67,17 +67,25 @@ def _from_us(col):
 
 @dataclass
 class Replay:
-    """Verdict per request (``seq, kind, verdict``) and the final state of every booking.
+    """Verdict per request (``seq, kind, verdict``) and what became of every booking.
 
-    ``bookings`` has ``STATE_COLUMNS``: accepted requests become rows whose
-    ``id`` is the given id lower-cased, or an id derived from the request.
-    ``changed`` holds only the rows the replay walked (a superset of those
-    whose status changed) and the accepted ones: the delta to the input state.
+    ``outcomes`` has ``STATE_COLUMNS`` and ``was``, the status before the
+    replay. Accepted requests become rows whose ``id`` is the given id
+    lower-cased, or an id derived from the request; their ``was`` is null.
     """
 
     verdicts: DataFrame
-    bookings: DataFrame
-    changed: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def bookings(self) -> DataFrame:
+        """The final state of every booking."""
+        return self.outcomes.select(*STATE_COLUMNS)
+
+    @property
+    def changed(self) -> DataFrame:
+        """Accepted bookings and those whose status changed: the delta to the input state."""
+        return self.outcomes.filter(~F.col("was").eqNullSafe(F.col("status"))).select(*STATE_COLUMNS)
 
 
 def as_state(reservations: DataFrame) -> DataFrame:
@@ -362,22 +370,18 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
         "bkey", "book_seq", F.col("status").alias("_status"),
         _from_us(F.col("checkin_us")).alias("_checkin"))
     keyed = state.withColumn("bkey", F.concat(F.lit("s:"), F.lower(F.col("id"))))
-    carried = (keyed.join(finals.drop("book_seq"), "bkey", "left")
+    carried = (keyed.join(finals.drop("book_seq"), "bkey", "left").withColumn("was", F.col("status"))
                .withColumn("status", F.coalesce(F.col("_status"), F.col("status")))
                .withColumn("checkin_time", F.coalesce(F.col("_checkin"), F.col("checkin_time")))
-               .select(*STATE_COLUMNS))
+               .select(*STATE_COLUMNS, "was"))
     new = (finals.filter(F.col("bkey").startswith("r:"))
            .join(candidates.select(F.col("seq").alias("book_seq"), "ts", "seat_id", "start_time",
                                    "end_time", "user_id", "rid"), "book_seq")
            .select(F.coalesce(F.col("rid"), uuid_from(F.lit("booking"), F.col("book_seq"))).alias("id"),
                    "user_id", "seat_id", "start_time", "end_time", F.col("_status").alias("status"),
                    F.col("_checkin").alias("checkin_time"), F.col("ts").alias("created_at"),
-                   "book_seq", F.col("rid").alias("match_id")))
-    touched = (keyed.join(finals.drop("book_seq"), "bkey")
-               .withColumn("status", F.col("_status")).withColumn("checkin_time", F.col("_checkin"))
-               .select(*STATE_COLUMNS))
-    return Replay(verdicts.select("seq", "kind", "verdict"), carried.unionByName(new),
-                  touched.unionByName(new))
+                   "book_seq", F.col("rid").alias("match_id"), F.lit(None).cast("string").alias("was")))
+    return Replay(verdicts.select("seq", "kind", "verdict"), carried.unionByName(new))
 
 
 def _micros_of(value: datetime) -> int:

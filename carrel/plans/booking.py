@@ -151,6 +151,12 @@ def admit_bookings(spark: SparkSession, root: str) -> DataFrame:
     return _admission(spark, root).verdicts.select("seq", "verdict", "reservation_id")
 
 
+def alternative_seats(spark: SparkSession, root: str) -> DataFrame:
+    """For each request refused because its seat was taken or closed, what was free in the room."""
+    t = Tables(spark, root)
+    return booking.alternative_seats(_admission(spark, root).verdicts, t.reservations, t.seats)
+
+
 def run_admit_bookings(spark: SparkSession, root: str, target: str) -> None:
     """Write ``target/reservations`` (next snapshot) and ``target/refused``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel import schema as S
-from carrel.functions.ids import with_new_ids
+from carrel.functions.ids import max_id
 from carrel.operators import deadlines
 from carrel.operators.lifecycle import Replay, as_state, replay
 from carrel.sources.booking_log import decode_booking_log
@@ -46,33 +46,15 @@ def replay_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_replay_lifecycle(spark: SparkSession, root: str, target: str) -> None:
-    """Write request verdicts, next reservations and violations snapshots, and notifications.
+    """Write request verdicts, next reservations and violations snapshots, and all notices.
 
     No-shows found by the replay get one violation each (default reason,
-    created at the deadline, new ids above the stored ones). Notifications
-    of the three deadlines are derived from the final states with the same
-    rules as the per-window jobs, over the whole replay period.
+    created at the deadline, new ids above the stored ones).
     """
     t, result = _replay(spark, root)
     write_table(result.verdicts, f"{target}/verdicts")
-    reservations = result.bookings.select(*S.RESERVATIONS.fieldNames())
-    write_table(reservations, f"{target}/reservations")
-    before = t.reservations.select("id", F.col("status").alias("_was"))
-    no_shows = (reservations.join(before, "id", "left")
-                .filter((F.col("status") == "violated")
-                        & (F.col("_was").isNull() | (F.col("_was") != "violated"))))
-    numbered = with_new_ids(no_shows, t.violations, ["checkin_time", "id"], "_vid")
-    notices = deadlines.no_show_notices(
-        numbered.join(t.users.select(F.col("id").alias("user_id"), "email"), "user_id").select(
-            F.col("id").alias("reservation_id"), "user_id", "email", F.col("checkin_time").alias("due_at"),
-            F.col("_vid").alias("violation_id"), "start_time"))
-    write_table(notices, f"{target}/no_show_notices")
-    new_violations = numbered.select(
-        F.col("_vid").alias("id"), "user_id", F.col("id").alias("reservation_id"),
-        F.lit(S.REASON_DEFAULT).alias("reason"), F.lit("unresolved").alias("status"),
-        F.col("checkin_time").alias("created_at"))
+    write_table(result.bookings.select(*S.RESERVATIONS.fieldNames()), f"{target}/reservations")
+    new_violations = deadlines.lifecycle_violations(result.outcomes, max_id(t.violations))
     write_table(t.violations.unionByName(new_violations), f"{target}/violations")
-    write_table(deadlines.start_reminders(reservations, t.users, REPLAY_START, REPLAY_END),
-                f"{target}/start_reminders")
-    write_table(deadlines.late_reminders(reservations, t.users, REPLAY_START, REPLAY_END),
-                f"{target}/late_reminders")
+    write_table(deadlines.lifecycle_notices(result.outcomes, t.users, REPLAY_START, REPLAY_END),
+                f"{target}/notices")

@@ -66,15 +66,24 @@ def lifecycle_sink(spark: SparkSession, root: str, target: str,
     """The lifecycle sink over the stored tables of ``root``, writing under ``target``."""
     t = Tables(spark, root)
     return LifecycleSink(spark, target, as_state(t.reservations), t.seats, t.rooms, t.users,
-                         REPLAY_START, REPLAY_END, lateness=timedelta(hours=7),
+                         t.violations, REPLAY_START, REPLAY_END, lateness=timedelta(hours=7),
                          compact_every=compact_every)
 
 
-def stream_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """The verdict of every request when the lifecycle runs as a stream over the log."""
+def _run_lifecycle(spark: SparkSession, root: str) -> LifecycleSink:
     base = scratch_path(spark, "lifecycle")
     sink = lifecycle_sink(spark, root, f"{base}/out")
     start_lifecycle(read_stream(spark, root, "booking_log"), sink,
                     f"{base}/checkpoint").awaitTermination()
     sink.flush()
-    return sink.verdicts()
+    return sink
+
+
+def stream_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict of every request when the lifecycle runs as a stream over the log."""
+    return _run_lifecycle(spark, root).verdicts()
+
+
+def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """The reminders and no-show notices that the lifecycle stream sends, each once, as they fall due."""
+    return _run_lifecycle(spark, root).notices().drop("subject", "body")

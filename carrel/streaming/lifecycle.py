@@ -1,22 +1,25 @@
 """The booking lifecycle as a stream: requests and deadlines applied as the watermark moves.
 
-Each micro-batch of the booking log is appended to a buffer. Requests are
-applied only once the watermark (the latest event time seen minus the
-allowed lateness) has passed them, so the result does not depend on how the
-log was split into micro-batches: every request and every deadline in
+Requests are applied only once the watermark (the latest event time seen minus
+the allowed lateness) has passed them, so the result does not depend on how
+the log was split into micro-batches: every request and every deadline in
 ``(previous watermark, new watermark]`` is applied in time order by the
 batch replay (:func:`carrel.operators.lifecycle.replay`), starting from the
 booking state the previous batch committed.
 
-State is the initial snapshot plus one delta per batch (only the bookings
-the batch touched or accepted), folded into a compacted state every
-``compact_every`` batches; a step reads the newest compacted state and the
-deltas after it, keeping just the bookings not yet over and those its
-requests name, latest version first. Durability: the buffer,
-the deltas and the verdicts are written to folders named after the batch id, and a small commit record
-(watermark, latest event time) is written last. A batch run again after a
-failure reads the last commit before it and rewrites its own folders, so a
-restart from the streaming checkpoint neither loses nor repeats a result.
+Each micro-batch writes, to folders named after its id:
+
+- ``state``: the bookings it accepted or whose status it changed
+- ``verdicts``, ``notices`` and ``violations``: what it decided and sent
+- ``pending``: the requests that are still ahead of the watermark
+- ``late``: requests that arrived behind it
+- ``commits``: one small record, written last
+
+A step reads the commit and the pending requests of the batch before it, and
+the state: the newest compacted one (folded every ``compact_every`` batches)
+and the changes since, keeping just the bookings not yet over and those its
+requests name. A batch run again after a failure rewrites its own folders, so
+a restart from the streaming checkpoint neither loses nor repeats a result.
 When the source is exhausted, :meth:`LifecycleSink.flush` advances the
 watermark to the end of the period so the last requests and deadlines are
 applied; a live deployment gets the same effect from later data.
@@ -25,6 +28,7 @@ applied; a live deployment gets the same effect from later data.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,97 +36,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrel import schema as S
+from carrel.functions.ids import max_id
 from carrel.functions.timefmt import interval, ntz
-from carrel.operators.lifecycle import STATE_COLUMNS, replay
+from carrel.operators.deadlines import lifecycle_notices, lifecycle_violations
+from carrel.operators.lifecycle import STATE_COLUMNS, Replay, replay
 from carrel.policy import DEFAULT_POLICY
 from carrel.session import cut_lineage
 from carrel.sources.booking_log import decode_columns
-from carrel.streaming.sources import BATCH_COLUMN, read_batches, write_batch
+from carrel.streaming.sources import BATCH_COLUMN, read_batches, read_some_batches, write_batch
 
 STATE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RESERVATIONS.fields) \
     + ", book_seq bigint, match_id string"
-BUFFER_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.BOOKING_LOG.fields)
+LOG_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.BOOKING_LOG.fields)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """Where the stream stood after a batch; times are ISO texts."""
+
+    watermark: str
+    latest_ts: str | None
+    compacted: int | None
+    last_violation: int
 
 
 class LifecycleSink:
     """``foreachBatch`` function applying the lifecycle to each micro-batch."""
 
     def __init__(self, spark: SparkSession, target: str, initial_state: DataFrame,
-                 seats: DataFrame, rooms: DataFrame, users: DataFrame, start: datetime,
+                 seats: DataFrame, rooms: DataFrame, users: DataFrame, violations: DataFrame, start: datetime,
                  end: datetime, lateness: timedelta = timedelta(hours=7), compact_every: int = 20):
         self.spark = spark
         self.compact_every = compact_every
         self.target = target
         self.initial_state = initial_state
-        self.seats, self.rooms, self.users = seats, rooms, users
+        self.seats, self.rooms, self.users, self.violations_before = seats, rooms, users, violations
         self.start, self.end = start, end
         self.lateness = lateness
 
     # -- commit records ----------------------------------------------------
 
-    def _commit_path(self, batch_id: int) -> str:
-        return f"{self.target}/commits/{BATCH_COLUMN}={batch_id}"
-
-    def _records(self, name: str) -> list:
-        """The records in a folder; none if it does not exist yet. A failed read stops the stream."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.target}/{name}")
-        there = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
-        return self.spark.read.text(f"{self.target}/{name}").collect() if there else []
-
-    def _last_commit(self, before: int) -> tuple[int | None, datetime, datetime | None]:
-        """``(batch_id, watermark, latest_ts)`` of the last commit before ``before``."""
-        rows = self._records("commits")
-        best = None
-        for row in rows:
-            record = json.loads(row.value)
-            if record["batch_id"] < before and (best is None or record["batch_id"] > best["batch_id"]):
-                best = record
-        if best is None:
-            return None, self.start, None
-        latest = datetime.fromisoformat(best["latest_ts"]) if best["latest_ts"] else None
-        return best["batch_id"], datetime.fromisoformat(best["watermark"]), latest
-
-    def _commit(self, batch_id: int, watermark: datetime, latest: datetime | None) -> None:
-        record = {"batch_id": batch_id, "watermark": watermark.isoformat(),
-                  "latest_ts": latest.isoformat() if latest else None}
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._commit_path(batch_id))
+    def _last_version(self) -> int | None:
+        """The id of the last committed batch, if any. A failed read stops the stream."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.target}/commits")
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return None
+        return self.spark.read.text(f"{self.target}/commits").agg(F.max(BATCH_COLUMN)).first()[0]
 
-    # -- one step ----------------------------------------------------------
+    def _committed(self, version: int | None) -> Commit:
+        if version is None:
+            return Commit(self.start.isoformat(), None, None,
+                          self.violations_before.select(max_id(self.violations_before)).first()[0])
+        return Commit(**json.loads(self.spark.read.text(f"{self.target}/commits/{BATCH_COLUMN}={version}").first()[0]))
 
-    def _compacted_before(self, version: int) -> int | None:
-        """The latest compacted state at or before ``version`` (a committed batch id)."""
-        rows = self._records("compacted-commits")
-        done = [json.loads(r.value)["batch_id"] for r in rows]
-        done = [b for b in done if b <= version]
-        return max(done) if done else None
+    def _commit(self, batch_id: int, commit: Commit) -> None:
+        self.spark.createDataFrame([(json.dumps(asdict(commit)),)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(f"{self.target}/commits/{BATCH_COLUMN}={batch_id}")
 
-    def _versions(self, version: int | None) -> DataFrame:
-        """The newest compacted state (or the initial one) and the deltas after it, up to ``version``.
+    # -- one step ----------------------------------------------------------
+
+    def _versions(self, version: int | None, compacted: int | None) -> DataFrame:
+        """The newest compacted state (or the initial one) and the changes after it, up to ``version``.
 
-        Rows carry ``batch_id``; the compacted or initial rows sort before every delta.
+        Rows carry ``batch_id``; the compacted or initial rows sort before every change.
         """
-        base = self.initial_state.select(*STATE_COLUMNS).withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
-        if version is None:
+        if compacted is None:
+            base, first = self.initial_state.select(*STATE_COLUMNS), 0
+        else:
+            base = read_some_batches(self.spark, f"{self.target}/compacted", STATE_SCHEMA, [compacted])
+            first = compacted + 1
+        base = base.withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
+        if version is None or first > version:
             return base
-        compacted = self._compacted_before(version)
-        if compacted is not None:
-            base = (self.spark.read.schema(STATE_SCHEMA)
-                    .parquet(f"{self.target}/compacted/{BATCH_COLUMN}={compacted}")
-                    .withColumn(BATCH_COLUMN, F.lit(-1).cast("long")))
-        deltas = (read_batches(self.spark, f"{self.target}/state", STATE_SCHEMA)
-                  .filter(F.col(BATCH_COLUMN) <= version))
-        if compacted is not None:
-            deltas = deltas.filter(F.col(BATCH_COLUMN) > compacted)
-        return base.unionByName(deltas)
-
-    def _compact(self, version: int) -> None:
-        """Fold the deltas up to ``version`` into one state, so later steps read fewer files."""
-        write_batch(self._latest(self._versions(version)).select(*STATE_COLUMNS),
-                    f"{self.target}/compacted", version)
-        self.spark.createDataFrame([(json.dumps({"batch_id": version}),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(
-                f"{self.target}/compacted-commits/{BATCH_COLUMN}={version}")
+        return base.unionByName(read_some_batches(
+            self.spark, f"{self.target}/state", STATE_SCHEMA, range(first, version + 1)))
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
@@ -130,91 +117,81 @@ class LifecycleSink:
             F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
 
-    def _state(self, version: int | None, horizon: datetime | None = None,
-               named: DataFrame | None = None) -> DataFrame:
-        """The booking state after ``version``; with ``horizon``, only the rows a step can need.
+    def _open_state(self, version: int, compacted: int | None, horizon: datetime, ready: DataFrame) -> DataFrame:
+        """The bookings after ``version`` that a step from ``horizon`` on can need.
 
         A booking whose end and no-show deadline lie before ``horizon`` can
         neither block a later request nor reach a deadline, so only others, and
-        those whose id is ``named`` by the step's requests, are read. Start and end never
+        those that the ``ready`` requests name, are read. Start and end never
         change between versions, so the filter is applied before picking the
         latest version of each booking.
         """
-        versions = self._versions(version)
-        if horizon is not None:
-            deadline = F.col("start_time") + interval(DEFAULT_POLICY.violation_after)
-            keep = versions.filter(F.greatest("end_time", deadline) > ntz(horizon))
-            if named is not None:
-                keep = keep.unionByName(versions.join(named, "match_id", "left_semi"))
-            versions = keep.distinct()
-        return self._latest(versions)
-
-    def _step(self, batch_id: int, latest_in_batch: datetime | None,
-              watermark_at_least: datetime | None = None) -> None:
-        version, previous, latest = self._last_commit(batch_id)
-        if latest_in_batch is not None and (latest is None or latest_in_batch > latest):
-            latest = latest_in_batch
-        watermark = previous
-        if latest is not None and latest - self.lateness > watermark:
-            watermark = latest - self.lateness
-        if watermark_at_least is not None and watermark_at_least > watermark:
-            watermark = watermark_at_least
-        buffered = read_batches(self.spark, f"{self.target}/buffer", BUFFER_SCHEMA).filter(
-            F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        # Requests up to the new watermark not applied by an earlier batch;
-        # the first batch also takes any request stamped before the period.
-        due = F.col("ts") <= ntz(watermark)
-        if version is not None:
-            due = due & (F.col("ts") > ntz(previous))
-        ready = cut_lineage(buffered.filter(due).drop("ingested_at").dropDuplicates(["seq"]))
-        if version is not None:
-            self._record_late(batch_id, previous)
+        versions = self._versions(version, compacted)
+        named = (ready.filter(F.col("reservation_id").isNotNull())
+                 .select(F.lower(F.col("reservation_id")).alias("match_id")).distinct())
+        deadline = F.col("start_time") + interval(DEFAULT_POLICY.violation_after)
+        open_ones = versions.filter(F.greatest("end_time", deadline) > ntz(horizon))
+        return self._latest(open_ones.unionByName(versions.join(named, "match_id", "left_semi")).distinct())
+
+    def _step(self, batch_id: int, arrived: DataFrame, at_least: datetime | None = None) -> None:
+        version = batch_id - 1 if batch_id else None
+        last = self._committed(version)
+        previous = datetime.fromisoformat(last.watermark)
+        seen = [t for t in (arrived.agg(F.max("ts")).first()[0],
+                            last.latest_ts and datetime.fromisoformat(last.latest_ts)) if t]
+        latest = max(seen) if seen else None
+        watermark = max([previous, *([latest - self.lateness] if latest else []), *([at_least] if at_least else [])])
         if version is None:
-            state = self._state(None)
+            # The first batch also takes any request stamped before the period.
+            undecided = arrived
         else:
-            # Requests of this step start after ``previous`` (lead time is
-            # positive), so earlier bookings matter only when named by id.
-            named = (ready.filter(F.col("reservation_id").isNotNull())
-                     .select(F.lower(F.col("reservation_id")).alias("match_id")).distinct())
-            state = self._state(version, previous, named)
-        result = replay(decode_columns(ready), state, self.seats, self.rooms, self.users, previous,
-                        min(watermark, self.end))
-        write_batch(result.changed.select(*STATE_COLUMNS), f"{self.target}/state", batch_id)
+            self._record_late(batch_id, arrived.filter(F.col("ts") <= ntz(previous)))
+            undecided = arrived.filter(F.col("ts") > ntz(previous)).unionByName(
+                read_some_batches(self.spark, f"{self.target}/pending", LOG_SCHEMA, [version]).drop(BATCH_COLUMN))
+        write_batch(undecided.filter(F.col("ts") > ntz(watermark)), f"{self.target}/pending", batch_id)
+        ready = cut_lineage(undecided.filter(F.col("ts") <= ntz(watermark)).drop("ingested_at")
+                            .dropDuplicates(["seq"]))
+        state = (self._latest(self._versions(None, None)) if version is None
+                 else self._open_state(version, last.compacted, previous, ready))
+        until = min(watermark, self.end)
+        result = replay(decode_columns(ready), state, self.seats, self.rooms, self.users, previous, until)
+        result = Replay(result.verdicts, cut_lineage(result.outcomes))
+        write_batch(result.changed, f"{self.target}/state", batch_id)
         write_batch(result.verdicts, f"{self.target}/verdicts", batch_id)
-        self._commit(batch_id, watermark, latest)
+        write_batch(lifecycle_notices(result.outcomes, self.users, previous, until), f"{self.target}/notices", batch_id)
+        violations = cut_lineage(lifecycle_violations(result.outcomes, F.lit(last.last_violation)))
+        write_batch(violations, f"{self.target}/violations", batch_id)
+        compacted = last.compacted
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self._compact(batch_id)
+            write_batch(self._latest(self._versions(batch_id, compacted)), f"{self.target}/compacted", batch_id)
+            compacted = batch_id
+        self._commit(batch_id, Commit(watermark.isoformat(), latest.isoformat() if latest else None, compacted,
+                                      last.last_violation + violations.count()))
 
-    def _record_late(self, batch_id: int, previous: datetime) -> None:
-        """Keep requests of this batch that arrived behind the applied watermark.
+    def _record_late(self, batch_id: int, behind: DataFrame) -> None:
+        """Keep requests that arrived behind the applied watermark.
 
         They can no longer be applied in order; unless an earlier copy was
         applied, they go to ``late/`` instead of being lost silently.
         """
-        arrived = (read_batches(self.spark, f"{self.target}/buffer", BUFFER_SCHEMA)
-                   .filter((F.col(BATCH_COLUMN) == batch_id)
-                           & (F.col("ts") <= ntz(previous)))
-                   .drop(BATCH_COLUMN))
-        applied = read_batches(self.spark, f"{self.target}/verdicts").select("seq")
-        write_batch(arrived.join(applied, "seq", "left_anti"), f"{self.target}/late", batch_id)
+        if not behind.isEmpty():
+            applied = read_batches(self.spark, f"{self.target}/verdicts").select("seq")
+            behind = behind.join(applied, "seq", "left_anti")
+        write_batch(behind, f"{self.target}/late", batch_id)
 
     def late(self) -> DataFrame:
         """Requests that arrived too late to be applied in order (none within the lateness)."""
-        return read_batches(self.spark, f"{self.target}/late", BUFFER_SCHEMA).drop(BATCH_COLUMN)
+        return read_batches(self.spark, f"{self.target}/late", LOG_SCHEMA).drop(BATCH_COLUMN)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.select(*S.BOOKING_LOG.fieldNames()), f"{self.target}/buffer", batch_id)
-        latest = batch.agg(F.max("ts")).first()[0]
-        batch.unpersist()
-        self._step(batch_id, latest)
+        write_batch(batch.select(*S.BOOKING_LOG.fieldNames()), f"{self.target}/arrived", batch_id)
+        self._step(batch_id, read_some_batches(
+            self.spark, f"{self.target}/arrived", LOG_SCHEMA, [batch_id]).drop(BATCH_COLUMN))
 
     def flush(self) -> None:
         """Apply everything up to the end of the period once the source is exhausted."""
-        version, _, _ = self._last_commit(1 << 62)
-        next_id = 0 if version is None else version + 1
-        write_batch(self.spark.createDataFrame([], BUFFER_SCHEMA), f"{self.target}/buffer", next_id)
-        self._step(next_id, None, watermark_at_least=self.end)
+        version = self._last_version()
+        self._step(0 if version is None else version + 1, self.spark.createDataFrame([], LOG_SCHEMA), self.end)
 
     # -- results -----------------------------------------------------------
 
@@ -223,10 +200,18 @@ class LifecycleSink:
         return (read_batches(self.spark, f"{self.target}/verdicts")
                 .select("seq", "kind", "verdict").dropDuplicates(["seq"]))
 
+    def notices(self) -> DataFrame:
+        """Every reminder and no-show notice sent so far."""
+        return read_batches(self.spark, f"{self.target}/notices").drop(BATCH_COLUMN)
+
+    def violations(self) -> DataFrame:
+        """The violations recorded for no-shows so far."""
+        return read_batches(self.spark, f"{self.target}/violations").drop(BATCH_COLUMN)
+
     def state(self) -> DataFrame:
         """The whole booking state after the last committed batch."""
-        version, _, _ = self._last_commit(1 << 62)
-        return self._state(version)
+        version = self._last_version()
+        return self._latest(self._versions(version, self._committed(version).compacted))
 
 
 def start_lifecycle(log_stream: DataFrame, sink: LifecycleSink, checkpoint: str,

@@ -14,6 +14,7 @@ of the engine's at-least-once batch execution.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +78,12 @@ def read_batches(spark: SparkSession, target: str, schema: str | None = None) ->
     return reader.parquet(target)
 
 
+def read_some_batches(spark: SparkSession, target: str, schema: str, batch_ids: Iterable[int]) -> DataFrame:
+    """The named batches only, so that the cost does not grow with the age of the stream."""
+    return (spark.read.schema(f"{schema}, {BATCH_COLUMN} long").option("basePath", target)
+            .parquet(*[f"{target}/{BATCH_COLUMN}={batch_id}" for batch_id in batch_ids]))
+
+
 def latest_per_key(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """The last written row per key of an upsert log written by :func:`write_batch`."""
     df = read_batches(spark, target)

@@ -21,16 +21,17 @@ def model(commands, reservations, seats, rooms, users, start, end):
     code_of = {r["id"]: r["code"] for r in rooms}
     seat_info = {s["id"]: (s["is_available"], code_of.get(s["room_id"])) for s in seats}
     known = {u["id"] for u in users}
-    bookings, by_rid, per_seat, due = {}, {}, {}, []
+    bookings, by_rid, per_seat, due, notices = {}, {}, {}, [], []
 
     def add(key, b):
         bookings[key] = b
         per_seat.setdefault(b["seat"], []).append(key)
         if b["rid"] is not None:
             by_rid.setdefault(b["rid"], key)
-        d = b["start"] + 15 * M
-        if b["status"] == "reserved" and start < d <= end:
-            heapq.heappush(due, (d, key))
+        for kind, minutes in (("start_reminder", -15), ("late_reminder", 10), ("no_show", 15)):
+            d = b["start"] + minutes * M
+            if start < d <= end:
+                heapq.heappush(due, (d, kind, key))
 
     for r in reservations:
         add(("s", r["id"]), {"rid": r["id"].lower(), "seat": r["seat_id"], "start": r["start_time"],
@@ -39,10 +40,15 @@ def model(commands, reservations, seats, rooms, users, start, end):
 
     def fire(until, inclusive):
         while due and (due[0][0] < until or (inclusive and due[0][0] == until)):
-            d, key = heapq.heappop(due)
-            if bookings[key]["status"] == "reserved":
-                bookings[key]["status"] = "violated"
-                bookings[key]["checkin"] = d
+            d, kind, key = heapq.heappop(due)
+            b = bookings[key]
+            if kind != "start_reminder" and b["status"] != "reserved":
+                continue
+            if b["user"] in known:
+                notices.append((b["rid"], b["book_seq"], kind, b["user"], d))
+            if kind == "no_show":
+                b["status"] = "violated"
+                b["checkin"] = d
 
     verdicts = {}
     for c in sorted(commands, key=lambda c: (c["ts"], c["seq"])):
@@ -113,20 +119,27 @@ def model(commands, reservations, seats, rooms, users, start, end):
     fire(end, True)
     finals = {(b["rid"] if b["book_seq"] is None else b["rid"], b["book_seq"]): (b["status"], b["checkin"])
               for b in bookings.values()}
-    return verdicts, finals
+    return verdicts, finals, notices
 
 
 def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
+def told(notices):
+    """Notices as the model lists them, sorted."""
+    return sorted(((r.reservation_id and r.reservation_id.lower(), r.book_seq, r.kind, r.user_id, r.due_at)
+                   for r in notices.collect()), key=repr)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_replay_matches_global_model(spark, scale):
+def test_replay_matches_global_model(spark, scratch_dir, scale):
     root = data_dir(scale)
     t = Tables(spark, root)
     commands = _rows(decode_booking_log(t.booking_log))
-    want_verdicts, want_finals = model(commands, _rows(t.reservations), _rows(t.seats), _rows(t.rooms),
-                                       _rows(t.users), lifecycle.REPLAY_START, lifecycle.REPLAY_END)
+    want_verdicts, want_finals, want_notices = model(
+        commands, _rows(t.reservations), _rows(t.seats), _rows(t.rooms), _rows(t.users),
+        lifecycle.REPLAY_START, lifecycle.REPLAY_END)
     got_verdicts = {r.seq: r.verdict for r in lifecycle.replay_verdicts(spark, root).collect()}
     assert got_verdicts == want_verdicts
     got = {}
@@ -134,3 +147,6 @@ def test_replay_matches_global_model(spark, scale):
         rid = r.reservation_id.lower() if r.reservation_id is not None else None
         got[(rid, r.book_seq)] = (r.status, r.checkin_time)
     assert got == want_finals
+    lifecycle.run_replay_lifecycle(spark, root, scratch_dir)
+    notices = spark.read.parquet(f"{scratch_dir}/notices")
+    assert told(notices) == sorted(want_notices, key=repr)

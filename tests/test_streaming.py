@@ -103,6 +103,16 @@ def test_stream_lifecycle_equals_replay_across_restart(spark, scratch_dir, scale
     batch = {(r.reservation_id, r.book_seq): (r.status, r.checkin_time)
              for r in lifecycle.replay_lifecycle(spark, root).collect()}
     assert final == batch
+    # Notices and violations come once each, whatever the restarts.
+    replayed = os.path.join(scratch_dir, "replayed")
+    lifecycle.run_replay_lifecycle(spark, root, replayed)
+    assert normalise(sink.notices().collect()) == normalise(spark.read.parquet(f"{replayed}/notices").collect())
+    stored = Tables(spark, root).violations
+    new = spark.read.parquet(f"{replayed}/violations").join(stored, "id", "left_anti")
+    columns = ["user_id", "reservation_id", "reason", "status", "created_at"]
+    assert normalise(sink.violations().select(columns).collect()) == normalise(new.select(columns).collect())
+    ids = stored.select("id").unionByName(sink.violations().select("id"))
+    assert ids.distinct().count() == stored.select("id").distinct().count() + sink.violations().count()
 
 
 def test_request_behind_the_watermark_is_kept_as_late(spark, scratch_dir):
