@@ -4,9 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders, everything else stays a lower-cased word. Windows of template
 words are hashed and looked up among those of the benchmark; so are windows of
 the plain words, for copies whose capitals changed. Matches between
-one document and one item are lined up, and the slots decide: a question whose
-parameters were exchanged replaces each value by the same other value
-everywhere, an accidental match of phrases does not.
+one document and one item are split into copies of the item, and the slots of
+each copy decide: a question whose parameters were exchanged replaces each
+value by the same other value everywhere, an accidental match of phrases does not.
 
 The benchmark is read in blocks of a bounded number of words. Each block is
 shipped to the tasks that scan the documents, so documents are never shuffled,
@@ -147,20 +147,66 @@ class Index:
             span = np.arange(match[0, 4])
             pairs = np.unique(np.column_stack([(match[:, 3, None] + span).ravel(),
                                                (match[:, 2, None] + span).ravel()]), axis=0)
-            share = len(np.unique(pairs[:, 0])) / (self.first[item + 1] - self.first[item])
-            if share < cover:
+            length = int(self.first[item + 1] - self.first[item])
+            if len(np.unique(pairs[:, 0])) < cover * length:
                 continue
-            slots = pairs[self.template[pairs[:, 0]] <= _UNIT]
-            swaps = np.unique(np.column_stack([self.values[slots[:, 0]], values[slots[:, 1]]]), axis=0)
-            changed = int((swaps[:, 0] != swaps[:, 1]).sum())
-            # An exact copy beside a changed one still counts: then every value also keeps its own.
-            kept = len(np.intersect1d(swaps[:, 0], swaps[swaps[:, 0] == swaps[:, 1], 0]))
-            values_of_item = len(np.unique(swaps[:, 0]))
-            if len(swaps) == values_of_item or kept == values_of_item:
-                found.append((int(text), self.items[item], share, 0 if kept == values_of_item else changed,
-                              int(starts[pairs[:, 1].min()]), int(ends[pairs[:, 1].max()])))
+            best = None
+            for copy in _alignments(pairs, length, cover * length):
+                share = len(np.unique(copy[:, 0])) / length
+                changed = self._changed(copy, values) if share >= cover else None
+                if changed is not None and (best is None or (share, -changed) > best[:2]):
+                    best = share, -changed, int(starts[copy[:, 1].min()]), int(ends[copy[:, 1].max()])
+                if best and best[:2] == (1, 0):
+                    break
+            if best:
+                found.append((int(text), self.items[item], best[0], -best[1], *best[2:]))
         return found
 
+    def _changed(self, pairs: np.ndarray, values: np.ndarray) -> int | None:
+        """How many values were exchanged, or None if one value became several."""
+        slots = pairs[self.template[pairs[:, 0]] <= _UNIT]
+        swaps = np.unique(np.column_stack([self.values[slots[:, 0]], values[slots[:, 1]]]), axis=0)
+        same = swaps[:, 0] == swaps[:, 1]
+        values_of_item = len(np.unique(swaps[:, 0]))
+        # An exact copy in pieces beside a changed one still counts: then every value also keeps its own.
+        if same.sum() == values_of_item:
+            return 0
+        return int((~same).sum()) if len(swaps) == values_of_item else None
+
+
+def _alignments(pairs: np.ndarray, length: int, least: float) -> Iterator[np.ndarray]:
+    """Ways to read the matching words (place in the item, place in the text) as one copy of the item.
+
+    First those with one distance between both places, of at least ``least``
+    words. Then chains of such runs in the order of the item, for copies with
+    words put in or left out. At last all matches together, for copies whose
+    parts lie far apart.
+    """
+    shift = pairs[:, 1] - pairs[:, 0]
+    order = np.lexsort((pairs[:, 0], shift))
+    pairs, shift = pairs[order], shift[order]
+    for part in np.split(pairs, np.flatnonzero(np.diff(shift)) + 1):
+        if len(part) >= least:
+            yield part
+    runs = np.split(pairs, np.flatnonzero((np.diff(shift) != 0) | (np.diff(pairs[:, 0]) != 1)) + 1)
+    chains: list[list[np.ndarray]] = []
+    open_chains: list[list[np.ndarray]] = []
+    for run in sorted(runs, key=lambda r: (r[0, 1], r[0, 0])):
+        open_chains = [c for c in open_chains if run[0, 1] - c[-1][-1, 1] <= length]
+        # Where a word is left out of a list, both runs may claim the few words around it.
+        fits = [(abs(int(np.subtract(*run[0]) - np.subtract(*c[-1][-1]))), k, overlap) for k, c in enumerate(open_chains)
+                if (overlap := max(0, int((c[-1][-1] + 1 - run[0]).max()))) < min(SHORTEST, len(run))]
+        if fits:
+            _, k, overlap = min(fits)
+            open_chains[k].append(run[overlap:])
+        else:
+            chains.append([run])
+            open_chains.append(chains[-1])
+    for chain in chains:
+        if len(chain) > 1 and sum(map(len, chain)) >= least:
+            yield np.concatenate(chain)
+    yield pairs
+
 
 def _indexes(benchmark: DataFrame, words: int) -> Iterator[Index]:
     """The benchmark in blocks of about ``BLOCK_WORDS`` words."""
