@@ -57,11 +57,12 @@ def _in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def templates(block: Block) -> tuple[np.ndarray, ...]:
-    """Each word's value and template, where it lies, and each text's first word.
+    """Each word's value and two templates, where it lies, and each text's first word.
 
     The template of a number, of a unit behind a number and of a name is a
-    placeholder; else it is the word. A name is a capitalised word inside a
-    sentence, or at its beginning if the text has it inside one too.
+    placeholder; else it is the word. Names are capitalised words. The first
+    word of a sentence may be one or not: it is a name in the first template and
+    a word in the second, whatever the rest of the text says.
     """
     data = block.data
     inside = _WORD[data]
@@ -71,24 +72,20 @@ def templates(block: Block) -> tuple[np.ndarray, ...]:
     starts, ends = block.runs(inside | point)
     first = np.searchsorted(starts, block.offsets)
     values = block.hashes(starts, ends)
-    template = values.copy()
+    template, plain = values.copy(), values.copy()
     if not len(starts):
-        return values, template, starts, ends, first
+        return values, template, plain, starts, ends, first
     number = _DIGIT[data[starts]]
     stops = np.append(0, np.cumsum(_STOP[data] & ~point))
     opens = np.append(True, stops[starts[1:]] > stops[ends[:-1]])
     opens[first[:-1][first[:-1] < len(starts)]] = True
     capital = _UPPER[data[starts]]
-    text = np.repeat(np.arange(block.n, dtype=np.uint64), np.diff(first))
-    own = values ^ (text * np.uint64(0x9E3779B97F4A7C15))
     after = np.minimum(starts + 1, len(data) - 1)
     capital &= (ends - starts == 1) | ~_UPPER[data[after]]
-    name = capital & ~opens
-    begins = np.flatnonzero(capital & opens)
-    name[begins] = np.isin(own[begins], own[name])
     unit = np.append(False, number[:-1]) & _in(values, _UNIT_HASHES)
-    template[number], template[name], template[unit] = _NUMBER, _NAME, _UNIT
-    return values, template, starts, ends, first
+    for words, name in ((template, capital), (plain, capital & ~opens)):
+        words[number], words[name], words[unit] = _NUMBER, _NAME, _UNIT
+    return values, template, plain, starts, ends, first
 
 
 @dataclass(frozen=True)
@@ -105,14 +102,14 @@ class Index:
 
     @classmethod
     def of(cls, items: list, texts: list[str], words: int) -> Index:
-        parts = [templates(block)[:2] for text in texts for _, block in blocks(pa.array([text], pa.string()))]
+        parts = [templates(block)[:3] for text in texts for _, block in blocks(pa.array([text], pa.string()))]
         first = np.append(0, np.cumsum([len(p[0]) for p in parts]))
-        values, template = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        values, template, plain = (np.concatenate([p[i] for p in parts]) for i in range(3))
         found = []
         lengths = np.minimum(np.diff(first), words)
         for size in sorted({int(n) for n in lengths if n >= SHORTEST}):
             for item in np.flatnonzero(lengths == size):
-                for words_of in (template, values):
+                for words_of in (template, plain, values):
                     own = words_of[first[item]:first[item + 1]]
                     hashes, _ = windows(own, np.array([0, len(own)]), size)
                     found.append((hashes, first[item] + np.arange(len(hashes))))
@@ -124,9 +121,9 @@ class Index:
 
     def leaks(self, block: Block, cover: float) -> list[tuple]:
         """Rows (text, item, share of the item covered, slots changed, first byte, last byte)."""
-        values, template, starts, ends, first = templates(block)
+        values, template, plain, starts, ends, first = templates(block)
         hits = []
-        for words_of, size in product((template, values), self.sizes if len(self.hashes) else ()):
+        for words_of, size in product((template, plain, values), self.sizes if len(self.hashes) else ()):
             grams, begin = windows(words_of, first, size)
             rows = np.flatnonzero(_in(grams, self.hashes))
             text = np.searchsorted(begin, rows, "right") - 1
