@@ -119,7 +119,7 @@ class Index:
         return cls(items, first, values, template, tuple(sorted({int(n) for n in lengths if n >= SHORTEST})),
                    hashes[order], places[order])
 
-    def leaks(self, block: Block, cover: float) -> list[tuple]:
+    def leaks(self, block: Block, cover: float, run: int) -> list[tuple]:
         """Rows (text, item, share of the item covered, slots changed, first byte, last byte)."""
         values, template, plain, starts, ends, first = templates(block)
         hits = []
@@ -145,12 +145,14 @@ class Index:
             pairs = np.unique(np.column_stack([(match[:, 3, None] + span).ravel(),
                                                (match[:, 2, None] + span).ravel()]), axis=0)
             length = int(self.first[item + 1] - self.first[item])
-            if len(np.unique(pairs[:, 0])) < cover * length:
+            least = min(cover * length, run)
+            if len(np.unique(pairs[:, 0])) < least:
                 continue
             best = None
-            for copy in _alignments(pairs, length, cover * length):
+            for copy in _alignments(pairs, length, least):
                 share = len(np.unique(copy[:, 0])) / length
-                changed = self._changed(copy, values) if share >= cover else None
+                unbroken = len(copy) >= run and (np.ptp(copy, axis=0) == len(copy) - 1).all()
+                changed = self._changed(copy, values) if share >= cover or unbroken else None
                 if changed is not None and (best is None or (share, -changed) > best[:2]):
                     best = share, -changed, int(starts[copy[:, 1].min()]), int(ends[copy[:, 1].max()])
                 if best and best[:2] == (1, 0):
@@ -175,7 +177,7 @@ def _alignments(pairs: np.ndarray, length: int, least: float) -> Iterator[np.nda
     """Ways to read the matching words (place in the item, place in the text) as one copy of the item.
 
     First those with one distance between both places, of at least ``least``
-    words. Then chains of such runs in the order of the item, for copies with
+    words, and their unbroken runs. Then chains of such runs in the order of the item, for copies with
     words put in or left out. At last all matches together, for copies whose
     parts lie far apart.
     """
@@ -186,6 +188,7 @@ def _alignments(pairs: np.ndarray, length: int, least: float) -> Iterator[np.nda
         if len(part) >= least:
             yield part
     runs = np.split(pairs, np.flatnonzero((np.diff(shift) != 0) | (np.diff(pairs[:, 0]) != 1)) + 1)
+    yield from (run for run in runs if len(run) >= least)
     chains: list[list[np.ndarray]] = []
     open_chains: list[list[np.ndarray]] = []
     for run in sorted(runs, key=lambda r: (r[0, 1], r[0, 0])):
@@ -216,13 +219,15 @@ def _indexes(benchmark: DataFrame, words: int) -> Iterator[Index]:
             yield Index.of([r["item_id"] for r in rows], [r["text"] for r in rows], words)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: float = 0.5,
+               run: int = 50) -> DataFrame:
     """Find the items of ``benchmark (item_id, text)`` in every whole text of ``docs (doc_id, text)``.
 
     Returns one row per document and item: doc_id, item_id, cover (the share
-    of the item's words in windows of ``words`` that match, at least
-    ``cover``), n_changed (values that were exchanged), and the matching
-    part's start and length in characters. Shorter items match as a whole;
+    of the item's words in windows of ``words`` that match: at least
+    ``cover``, or less if ``run`` words in a row match), n_changed (values that
+    were exchanged), and the matching part's start and length in characters.
+    Shorter items match as a whole;
     those under five words prove nothing and are left out, as are null texts.
     Repeated or null doc_ids are rows of their own; other columns are ignored.
     """
@@ -233,10 +238,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: flo
     result = docs.sparkSession.createDataFrame([], schema)
 
     def scan(index: Index):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, block in blocks(batch["text"]):
-                    found = index.leaks(block, cover)
+                    found = index.leaks(block, cover, run)
                     if not found:
                         continue
                     text, item, share, changed, start, end = zip(*found)
@@ -247,26 +252,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: flo
                         [batch["doc_id"].take(pa.array([row + t for t in text])), pa.array(item), pa.array(share),
                          pa.array(changed, pa.int32()), pa.array(begin, pa.int32()), pa.array(size, pa.int32())],
                         ["doc_id", "item_id", "cover", "n_changed", "start", "length"])
-        return run
+        return each
 
     for index in _indexes(benchmark, words):
         result = result.unionByName(docs.select("doc_id", "text").mapInArrow(scan(index), schema))
     return result
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: float = 0.5) -> DataFrame:
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: float = 0.5,
+                run: int = 50) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item, as :func:`find_leaks` finds them."""
     bound_batches(docs.sparkSession)
     at = docs.columns.index("text")
 
     def keep(index: Index):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
                 for row, block in blocks(batch.column(at)):
-                    clean[[row + leak[0] for leak in index.leaks(block, cover)]] = False
+                    clean[[row + leak[0] for leak in index.leaks(block, cover, run)]] = False
                 yield batch.filter(pa.array(clean))
-        return run
+        return each
 
     for index in _indexes(benchmark, words):
         docs = docs.mapInArrow(keep(index), docs.schema)
