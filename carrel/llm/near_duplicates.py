@@ -105,8 +105,9 @@ def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int, scr
                    .groupBy("node").agg(F.min("row_key").alias("row_key"),
                                         F.first("n_shingles").alias("n"), F.first("bits").alias("bits")),
                    "nodes", scratch)
+    # Copies of a text may pass as well; each would repeat all pairs of their node.
     sets = stored(_only(rows, nodes.select("row_key")).mapInArrow(
-        _sets(words), "node bigint, shingles array<bigint>"), "sets", scratch)
+        _sets(words), "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "sets", scratch)
     sides = nodes.select("node", "n", "bits")
 
     to_pivot = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from carrel.llm import near_duplicates
 from carrel.llm.near_duplicates import group_near_duplicates
 
 
@@ -58,6 +59,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted((repr(r[0]), r[1], repr(r[2])) for r in result.collect()) == _brute_force(rows)
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text)] * 9 + [(2, text)] * 9 + [(3, text + " more")] * 9 + [(4, "something else")]
+    seen, verified = [], near_duplicates._verified
+
+    def counted(pairs, sets, percent):
+        seen.append((sets.count(), sets.select("node").distinct().count()))
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    result = group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in result} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+    assert set(seen) == {(2, 2)}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert group_near_duplicates(empty).collect() == []
