@@ -8,10 +8,12 @@ text may be cut there, and each distinct word be encoded once per cache.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
@@ -41,14 +43,35 @@ def new_words(texts: list[str], known: dict) -> list[str]:
     return list(found.difference(odd))
 
 
+def byte_values() -> dict[str, int]:
+    """Which byte each letter of a vocabulary file stands for.
+
+    Visible Latin-1 characters stand for themselves, and the other bytes, in
+    order, for the characters from U+0100 on.
+    """
+    visible = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class Encoder:
-    """Encodes texts to token ids with the ranks of a file; special tokens are ordinary text."""
+    """Encodes texts to the ids that ``tokenizers`` gives them with a vocabulary file, without added tokens.
+
+    Most text takes a faster path to the same ids. ``tokenizers`` itself encodes texts that hold
+    strings of special tokens, which become those tokens, or very long runs of white space.
+    """
 
-    def __init__(self, ranks_path: str):
-        ranks = read_ranks(ranks_path)
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        special = self._tokenizer.get_added_tokens_decoder()
+        values = byte_values()
+        ranks = {bytes(values[c] for c in token): rank for token, rank in self._tokenizer.get_vocab().items()
+                 if rank not in special}
         self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
                                          mergeable_ranks=ranks).encode_ordinary
-        self._begins_word = np.zeros(max(ranks.values()) + 1, bool)
+        self._unusual = re.compile("|".join([r"\s{1000}", *(re.escape(t.content) for t in special.values())]))
+        self.size = self._tokenizer.get_vocab_size()
+        self._begins_word = np.zeros(self.size, bool)
         self._begins_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self._words: dict[str, bytes | None] = {}
 
@@ -70,4 +93,6 @@ class Encoder:
                 yield np.frombuffer(self._whole(first).tobytes() + b"".join(parts), "<u4")
 
     def _whole(self, text: str) -> np.ndarray:
+        if self._unusual.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self._encode(text), "<u4")

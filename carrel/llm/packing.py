@@ -32,12 +32,12 @@ from carrel.llm.textscan import bound_batches
 SEGMENTS = "length int, first_rank bigint, each bigint, times bigint, first_sequence bigint, place bigint"
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2,
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2,
                    keep_ids: bool = False) -> DataFrame:
     """Place all of ``docs (doc_id, text)`` in sequences of at most ``capacity`` tokens.
 
-    Each text is encoded with the rank file (which every worker must be able
-    to read), followed by ``end_id``. Only longer documents are cut, into
+    Each text is encoded with the vocabulary file of ``tokenizers`` (which every
+    worker must be able to read), followed by ``end_id``. Only longer documents are cut, into
     pieces of ``capacity`` of which the first holds what is left over.
 
     Returns one row per piece: doc_id, piece (from 0), start (the document's
@@ -51,7 +51,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
     id_type = docs.schema["doc_id"].dataType.simpleString()
     ids = ", ids array<int>" if keep_ids else ""
     pieces = stored(docs.select("doc_id", "text").mapInArrow(
-        _pieces(ranks_path, capacity, end_id, keep_ids),
+        _pieces(vocabulary, capacity, end_id, keep_ids),
         f"doc_id {id_type}, piece int, start bigint, length int, ids_crc32 bigint, task int, rank bigint{ids}"),
         "pieces")
     counts = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
@@ -131,9 +131,9 @@ def _design(left: np.ndarray, capacity: int) -> list[int]:
     return lengths
 
 
-def _pieces(ranks_path: str, capacity: int, end_id: int, keep_ids: bool):
+def _pieces(vocabulary: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(ranks_path), TaskContext.get().partitionId()
+        encoder, task = Encoder(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4")
         for batch in batches:

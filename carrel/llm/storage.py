@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame
 
 from carrel.session import scratch_path
@@ -21,6 +23,14 @@ def stored(df: DataFrame, label: str, scratch: Scratch | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mounted(folder: str) -> str:
+    """The path under which workers open files in ``folder``, to map them into memory."""
+    url = urlparse(folder)
+    if url.scheme not in ("", "file"):
+        raise ValueError(f"files that tasks map into memory need a folder mounted on all workers, not {folder}")
+    return url.path
+
+
 class Scratch:
     """Tables that are removed at the end of a ``with`` block; nothing lazy may still need them."""
 

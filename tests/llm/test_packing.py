@@ -15,6 +15,7 @@ from carrel.llm.packing import join_sequences, pack_documents, plan_sequences
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
 # Made up to hold odd white space, marks and letters.
 ODD = ["", " ", "a", " a", "a  b", "a \nb", "a\n b", "a\n\nb c", "it's we'll 'd", "x  y  z", "é è\t ü ", "\x1c a \x85b",
        "<|endoftext|> end", "日本 語 text", "1234 5 6a b7", "... --- ###", "trailing \n", "\r\n mixed \x0b c", "😀 😀😀 a"]
@@ -22,9 +23,7 @@ ODD = ["", " ", "a", " a", "a  b", "a \nb", "a\n b", "a\n\nb c", "it's we'll 'd"
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(VOCABULARY)
 
 
 def _texts():
@@ -33,8 +32,8 @@ def _texts():
 
 
 def test_cached_encoding_equals_the_tokenizer(tokenizer):
-    encoder = Encoder(RANKS)
-    texts = _texts()
+    encoder = Encoder(VOCABULARY)
+    texts = _texts() + [" " * 1_000_000, "a " + "\n" * 1_000_000 + "b", "a" * 1_000_000]
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -45,7 +44,7 @@ def test_packing_places_every_token_once(spark, tokenizer):
         "word " * rng.randint(1, 900) for _ in range(300)]
     rows = [(i, t, 9) for i, t in enumerate(texts)] + [(None, "no number", 1), (5, "again", 1)]
     packed = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, length int").repartition(5),
-                            RANKS, keep_ids=True)
+                            VOCABULARY, keep_ids=True)
     got = packed.collect()
     by_document, by_sequence = {}, {}
     for r in got:
@@ -80,7 +79,7 @@ def test_two_parts_replace_the_smallest():
 
 
 def test_packing_nothing(spark):
-    assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), RANKS).collect() == []
+    assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), VOCABULARY).collect() == []
 
 
 def test_token_counts_equal_those_of_all_splits(spark):
