@@ -24,6 +24,7 @@ from carrel import schema as S
 from carrel.functions import rules as R
 from carrel.functions.ids import six_digit_code, with_new_ids
 from carrel.functions.timefmt import rfc3339_to_utc, seconds_of_day, wall_time
+from carrel.operators import usernames
 from carrel.operators.change import Change
 
 
@@ -65,6 +66,48 @@ def _user_field_checks(present_only: bool) -> list[tuple[str, Column]]:
     ]
 
 
+def field_checks(route: str) -> list[tuple[str, Column]]:
+    """The checks of a route that need only the request itself, in order: verdict and failing condition."""
+    def too_long(c: str, limit: int) -> Column:
+        return F.col(c).isNotNull() & ~R.non_empty_within(F.col(c), limit)
+
+    def no_time(c: str) -> Column:
+        return ~F.coalesce(_rfc3339_ok(F.col(c)), F.lit(False))
+
+    bad_path = ("invalid_id", F.col("path_id").isNull() | (F.col("path_id") < 1))
+    bad_room = ("invalid_room_id", F.col("room_id").isNull() | (F.col("room_id") < 1))
+    number = F.col("seat_num")
+    return {
+        "create_user": lambda: _user_field_checks(present_only=False),
+        "patch_user": lambda: [bad_path, *_user_field_checks(present_only=True)],
+        "patch_profile": lambda: [check for check in _user_field_checks(present_only=True)
+                                  if check[0] in ("invalid_password", "invalid_email")],
+        "create_room": lambda: [
+            ("invalid_name", ~R.non_empty_within(F.col("name"), R.MAX_ROOM_NAME)),
+            ("invalid_department", ~R.non_empty_within(F.col("department"), R.MAX_DEPARTMENT)),
+            ("invalid_open_time", no_time("open_time")), ("invalid_close_time", no_time("close_time"))],
+        "patch_room": lambda: [
+            bad_path, ("invalid_name", too_long("name", R.MAX_ROOM_NAME)),
+            ("invalid_department", too_long("department", R.MAX_DEPARTMENT)),
+            ("invalid_open_time", F.col("open_time").isNotNull() & no_time("open_time")),
+            ("invalid_close_time", F.col("close_time").isNotNull() & no_time("close_time"))],
+        "create_seat": lambda: [bad_room, ("invalid_number", ~R.non_empty_within(number, R.MAX_SEAT_NUMBER))],
+        "seat_layout": lambda: [
+            bad_room, ("invalid_seats", F.col("seats").isNull() | (F.size("seats") < 1)),
+            ("invalid_number", F.exists("seats", lambda e: ~R.non_empty_within(e["seat_num"], R.MAX_SEAT_NUMBER)))],
+        "patch_seat": lambda: [bad_path, ("invalid_number", too_long("seat_num", R.MAX_SEAT_NUMBER))],
+        "overwrite_seats": lambda: [("invalid_number", F.exists("seats", lambda e: F.coalesce(
+            F.length(e["seat_num"]) > R.MAX_SEAT_NUMBER, F.lit(False))))],
+        "create_violation": lambda: [
+            ("invalid_user_id", F.col("user_id").isNull() | (F.col("user_id") < 1)),
+            ("invalid_reservation_id", ~R.is_uuid(F.col("reservation_id")))],
+        "set_violation_reason": lambda: [
+            bad_path, ("invalid_reason", ~R.non_empty_within(F.col("reason"), R.MAX_SUBMITTED_REASON))],
+        "set_reservation_status": lambda: [
+            ("invalid_id", ~R.is_uuid(F.col("target_id"))), ("invalid_status", ~R.reservation_status_ok(F.col("status")))],
+    }.get(route, lambda: [bad_path])()
+
+
 def password_digest(password: Column, username: Column, pepper: str) -> Column:
     """One-way digest of a plain-text password, salted with the username and a secret."""
     return F.sha2(F.concat_ws("\u0000", F.lit(pepper), username, password), 256)
@@ -86,7 +129,7 @@ def _first_wins(df: DataFrame, key: str, passing: str, later: str) -> DataFrame:
 
 def _insert_users(users: DataFrame, cmds: DataFrame, taken: str, ok: str,
                   pepper: str) -> Outcome:
-    checks = _user_field_checks(present_only=False)
+    checks = field_checks("create_user")
     stored = users.select("username").distinct().withColumn("_stored", F.lit(True))
     judged = (cmds.join(stored, "username", "left")
               .withColumn("verdict", R.first_failure(checks + [("_taken", F.col("_stored"))], ok))
@@ -105,7 +148,7 @@ def _insert_users(users: DataFrame, cmds: DataFrame, taken: str, ok: str,
                                     verdicts.filter(F.col("verdict") != ok)))
 
 
-def create_users(users: DataFrame, cmds: DataFrame, pepper: str = "carrel") -> Outcome:
+def create_users(users: DataFrame, cmds: DataFrame, pepper: str) -> Outcome:
     """Create accounts; refuse invalid fields and taken usernames (exact, case-sensitive).
 
     Passwords are stored only as salted one-way digests and never output.
@@ -113,7 +156,7 @@ def create_users(users: DataFrame, cmds: DataFrame, pepper: str = "carrel") -> O
     return _insert_users(users, cmds, "duplicate", "created", pepper)
 
 
-def ensure_users(users: DataFrame, cmds: DataFrame, pepper: str = "carrel") -> Outcome:
+def ensure_users(users: DataFrame, cmds: DataFrame, pepper: str) -> Outcome:
     """Insert only accounts whose usernames are absent; a rerun inserts nothing."""
     return _insert_users(users, cmds, "exists", "inserted", pepper)
 
@@ -124,12 +167,7 @@ def create_rooms(rooms: DataFrame, cmds: DataFrame, code_secret: str) -> Outcome
     Opening hours are the wall-clock time of day of RFC 3339 texts, ignoring
     their offsets, as seconds after midnight.
     """
-    verdict = R.first_failure([
-        ("invalid_name", ~R.non_empty_within(F.col("name"), R.MAX_ROOM_NAME)),
-        ("invalid_department", ~R.non_empty_within(F.col("department"), R.MAX_DEPARTMENT)),
-        ("invalid_open_time", ~F.coalesce(_rfc3339_ok(F.col("open_time")), F.lit(False))),
-        ("invalid_close_time", ~F.coalesce(_rfc3339_ok(F.col("close_time")), F.lit(False))),
-    ], "created")
+    verdict = R.first_failure(field_checks("create_room"), "created")
     judged = cmds.withColumn("verdict", verdict).withColumnsRenamed(
         {"open_time": "_open_text", "close_time": "_close_text"})
     created = with_new_ids(judged.filter(F.col("verdict") == "created"), rooms, ["ts", "seq"],
@@ -152,11 +190,7 @@ def create_rooms(rooms: DataFrame, cmds: DataFrame, code_secret: str) -> Outcome
 def create_seats(seats: DataFrame, rooms: DataFrame, cmds: DataFrame) -> Outcome:
     """Create single seats in existing rooms; omitted flags are false."""
     known = rooms.select(F.col("id").alias("room_id"), F.lit(True).alias("_room"))
-    verdict = R.first_failure([
-        ("invalid_room_id", F.col("room_id").isNull() | (F.col("room_id") < 1)),
-        ("invalid_number", ~R.non_empty_within(F.col("seat_num"), R.MAX_SEAT_NUMBER)),
-        ("room_not_found", F.col("_room").isNull()),
-    ], "created")
+    verdict = R.first_failure(field_checks("create_seat") + [("room_not_found", F.col("_room").isNull())], "created")
     judged = cmds.join(known, "room_id", "left").withColumn("verdict", verdict)
     created = with_new_ids(judged.filter(F.col("verdict") == "created"), seats, ["ts", "seq"],
                            "seat_id")
@@ -175,14 +209,7 @@ def create_seats(seats: DataFrame, rooms: DataFrame, cmds: DataFrame) -> Outcome
 def create_seat_layouts(seats: DataFrame, rooms: DataFrame, cmds: DataFrame) -> Outcome:
     """Expand each room's seat list into seats; one bad element refuses the whole list."""
     known = rooms.select(F.col("id").alias("room_id"), F.lit(True).alias("_room"))
-    bad_element = F.exists(F.col("seats"), lambda e: ~R.non_empty_within(
-        e["seat_num"], R.MAX_SEAT_NUMBER))
-    verdict = R.first_failure([
-        ("invalid_room_id", F.col("room_id").isNull() | (F.col("room_id") < 1)),
-        ("invalid_seats", F.col("seats").isNull() | (F.size(F.col("seats")) < 1)),
-        ("invalid_number", bad_element),
-        ("room_not_found", F.col("_room").isNull()),
-    ], "created")
+    verdict = R.first_failure(field_checks("seat_layout") + [("room_not_found", F.col("_room").isNull())], "created")
     judged = cmds.join(known, "room_id", "left").withColumn("verdict", verdict)
     verdicts = judged.select("seq", "ts", "verdict",
                              F.when(F.col("verdict") == "created", F.size("seats"))
@@ -203,12 +230,8 @@ def create_violations(violations: DataFrame, users: DataFrame, reservations: Dat
     """Record violations; both the user and the reservation must exist (not necessarily paired)."""
     known_users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"))
     known_res = reservations.select(F.lower(F.col("id")).alias("_rid"), F.lit(True).alias("_res"))
-    verdict = R.first_failure([
-        ("invalid_user_id", F.col("user_id").isNull() | (F.col("user_id") < 1)),
-        ("invalid_reservation_id", ~R.is_uuid(F.col("reservation_id"))),
-        ("user_not_found", F.col("_user").isNull()),
-        ("reservation_not_found", F.col("_res").isNull()),
-    ], "created")
+    verdict = R.first_failure(field_checks("create_violation") + [
+        ("user_not_found", F.col("_user").isNull()), ("reservation_not_found", F.col("_res").isNull())], "created")
     judged = (cmds.withColumn("_rid", F.lower(F.col("reservation_id")))
               .join(known_users, "user_id", "left").join(known_res, "_rid", "left")
               .withColumn("verdict", verdict))
@@ -227,7 +250,7 @@ def create_violations(violations: DataFrame, users: DataFrame, reservations: Dat
 # ------------------------------------------------------------------ patches
 
 
-def _apply_patches(table: DataFrame, accepted: DataFrame, fields: dict[str, str],
+def apply_patches(table: DataFrame, accepted: DataFrame, fields: dict[str, str],
                    key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Fold accepted patches into ``table``: last present value per field wins.
 
@@ -250,36 +273,27 @@ def _patch(table: DataFrame, cmds: DataFrame, checks: list[tuple[str, Column]],
     judged = (cmds.join(known, "_target", "left")
               .withColumn("verdict", R.first_failure(
                   checks + [("not_found", F.col("_found").isNull())], ok)))
-    snapshot, changed = _apply_patches(table, judged.filter(F.col("verdict") == ok), fields)
+    snapshot, changed = apply_patches(table, judged.filter(F.col("verdict") == ok), fields)
     return judged, snapshot, changed
 
 
 def patch_users(users: DataFrame, cmds: DataFrame) -> Outcome:
-    """Partial updates of accounts; new usernames must stay unique.
+    """Partial updates of accounts; a username must be free at that moment.
 
-    A new username is a ``duplicate`` when another stored user has it, or
-    when another user's earlier accepted patch set it. Passwords are stored
-    as given and never output.
+    Users may send their own username again, and one that was given up can be taken. Passwords are
+    stored as given and never output.
     """
     cmds = cmds.withColumn("_target", F.col("path_id"))
-    checks = ([("invalid_id", F.col("_target").isNull() | (F.col("_target") < 1))]
-              + _user_field_checks(present_only=True))
     known = users.select(F.col("id").alias("_target"), F.lit(True).alias("_found"))
     judged = (cmds.join(known, "_target", "left")
               .withColumn("verdict", R.first_failure(
-                  checks + [("not_found", F.col("_found").isNull())], "updated")))
-    # Who may hold each requested name: its stored owner, else the first user
-    # whose otherwise valid patch set it.
-    owners = users.select("username", F.col("id").alias("_owner"))
-    claims = (judged.filter((F.col("verdict") == "updated") & F.col("username").isNotNull())
-              .groupBy("username").agg(F.min_by("_target", _order()).alias("_claimant")))
-    judged = (judged.join(owners, "username", "left").join(claims, "username", "left")
-              .withColumn("verdict", F.when(
-                  (F.col("verdict") == "updated") & F.col("username").isNotNull()
-                  & (F.coalesce(F.col("_owner"), F.col("_claimant")) != F.col("_target")),
-                  F.lit("duplicate")).otherwise(F.col("verdict"))))
+                  field_checks("patch_user") + [("not_found", F.col("_found").isNull())], "updated")))
+    claims = judged.filter((F.col("verdict") == "updated") & F.col("username").isNotNull()).select(
+        "ts", "seq", F.lit(usernames.MOVE).alias("kind"), F.col("_target").alias("holder"), "username")
+    taken = usernames.decide(users, claims).filter("NOT granted").select("seq", F.lit("duplicate").alias("_taken"))
+    judged = judged.join(taken, "seq", "left").withColumn("verdict", F.coalesce("_taken", "verdict"))
     fields = {c: c for c in ("username", "password", "role", "department", "email")}
-    snapshot, changed = _apply_patches(users, judged.filter(F.col("verdict") == "updated"), fields)
+    snapshot, changed = apply_patches(users, judged.filter(F.col("verdict") == "updated"), fields)
     verdicts = judged.select("seq", "ts", F.col("_target").alias("id"), "verdict")
     return Outcome(verdicts, Change(snapshot, changed.drop("password", "created_at"),
                                     verdicts.filter(F.col("verdict") != "updated")))
@@ -288,9 +302,7 @@ def patch_users(users: DataFrame, cmds: DataFrame) -> Outcome:
 def patch_profiles(users: DataFrame, cmds: DataFrame) -> Outcome:
     """The actor's own password and email; other fields are ignored."""
     cmds = cmds.withColumn("_target", F.col("actor_id"))
-    checks = [("invalid_password", F.col("password").isNotNull() & ~R.password_ok(F.col("password"))),
-              ("invalid_email", F.col("email").isNotNull() & ~R.email_ok(F.col("email")))]
-    judged, snapshot, changed = _patch(users, cmds, checks,
+    judged, snapshot, changed = _patch(users, cmds, field_checks("patch_profile"),
                                        {"password": "password", "email": "email"})
     verdicts = judged.select("seq", "ts", F.col("_target").alias("id"), "verdict")
     return Outcome(verdicts, Change(snapshot, changed.select("id", "email"),
@@ -302,21 +314,9 @@ def patch_rooms(rooms: DataFrame, cmds: DataFrame) -> Outcome:
     cmds = (cmds.withColumn("_target", F.col("path_id"))
             .withColumn("_open", seconds_of_day(wall_time(F.col("open_time"))))
             .withColumn("_close", seconds_of_day(wall_time(F.col("close_time")))))
-
-    def text_bad(c: str, limit: int) -> Column:
-        return F.col(c).isNotNull() & ~R.non_empty_within(F.col(c), limit)
-
-    def time_bad(c: str) -> Column:
-        return F.col(c).isNotNull() & ~F.coalesce(_rfc3339_ok(F.col(c)), F.lit(False))
-
-    checks = [("invalid_id", F.col("_target").isNull() | (F.col("_target") < 1)),
-              ("invalid_name", text_bad("name", R.MAX_ROOM_NAME)),
-              ("invalid_department", text_bad("department", R.MAX_DEPARTMENT)),
-              ("invalid_open_time", time_bad("open_time")),
-              ("invalid_close_time", time_bad("close_time"))]
     fields = {"name": "name", "department": "department", "open_time": "_open",
               "close_time": "_close", "code": "code", "qr_code": "qr_code", "is_active": "is_active"}
-    judged, snapshot, changed = _patch(rooms, cmds, checks, fields)
+    judged, snapshot, changed = _patch(rooms, cmds, field_checks("patch_room"), fields)
     verdicts = judged.select("seq", "ts", F.col("_target").alias("id"), "verdict")
     return Outcome(verdicts, Change(snapshot, changed,
                                     verdicts.filter(F.col("verdict") != "updated")))
@@ -325,11 +325,8 @@ def patch_rooms(rooms: DataFrame, cmds: DataFrame) -> Outcome:
 def patch_seats(seats: DataFrame, cmds: DataFrame) -> Outcome:
     """Partial updates of a seat's number and flags; its room never changes."""
     cmds = cmds.withColumn("_target", F.col("path_id"))
-    checks = [("invalid_id", F.col("_target").isNull() | (F.col("_target") < 1)),
-              ("invalid_number", F.col("seat_num").isNotNull()
-               & ~R.non_empty_within(F.col("seat_num"), R.MAX_SEAT_NUMBER))]
     fields = {"number": "seat_num", "has_socket": "has_socket", "is_available": "is_available"}
-    judged, snapshot, changed = _patch(seats, cmds, checks, fields)
+    judged, snapshot, changed = _patch(seats, cmds, field_checks("patch_seat"), fields)
     verdicts = judged.select("seq", "ts", F.col("_target").alias("id"), "verdict")
     return Outcome(verdicts, Change(snapshot, changed,
                                     verdicts.filter(F.col("verdict") != "updated")))
@@ -343,10 +340,7 @@ def overwrite_seats(seats: DataFrame, cmds: DataFrame) -> Outcome:
     Omitted values are '' and false. The last element by ``(ts, seq,
     position)`` wins for a seat named several times.
     """
-    bad = F.exists(F.col("seats"), lambda e: F.coalesce(
-        F.length(e["seat_num"]) > R.MAX_SEAT_NUMBER, F.lit(False)))
-    judged = cmds.withColumn("verdict", F.when(F.coalesce(bad, F.lit(False)),
-                                               F.lit("invalid_number")).otherwise(F.lit("applied")))
+    judged = cmds.withColumn("verdict", R.first_failure(field_checks("overwrite_seats"), "applied"))
     elements = (judged.filter(F.col("verdict") == "applied")
                 .select("seq", "ts", F.posexplode("seats").alias("_pos", "_e"))
                 .filter(F.col("_e._has_id")))
@@ -371,9 +365,7 @@ def overwrite_seats(seats: DataFrame, cmds: DataFrame) -> Outcome:
 def set_violation_reasons(violations: DataFrame, cmds: DataFrame) -> Outcome:
     """Replace violation reasons (1 to 100 characters, kept as given); the last accepted wins."""
     cmds = cmds.withColumn("_target", F.col("path_id"))
-    checks = [("invalid_id", F.col("_target").isNull() | (F.col("_target") < 1)),
-              ("invalid_reason", ~R.non_empty_within(F.col("reason"), R.MAX_SUBMITTED_REASON))]
-    judged, snapshot, changed = _patch(violations, cmds, checks, {"reason": "reason"})
+    judged, snapshot, changed = _patch(violations, cmds, field_checks("set_violation_reason"), {"reason": "reason"})
     verdicts = judged.select("seq", "ts", F.col("_target").alias("id"), "verdict")
     return Outcome(verdicts, Change(snapshot, changed.select("id", "reason"),
                                     verdicts.filter(F.col("verdict") != "updated")))
@@ -382,13 +374,11 @@ def set_violation_reasons(violations: DataFrame, cmds: DataFrame) -> Outcome:
 def set_reservation_status(reservations: DataFrame, cmds: DataFrame) -> Outcome:
     """Set statuses with no state guard, stamping ``checkin_time = ts``; the last accepted wins."""
     cmds = cmds.withColumn("_target", F.lower(F.col("target_id"))).withColumn("_stamp", F.col("ts"))
-    checks = [("invalid_id", ~R.is_uuid(F.col("target_id"))),
-              ("invalid_status", ~R.reservation_status_ok(F.col("status")))]
     keyed = reservations.withColumn("_key", F.lower(F.col("id")))
     known = keyed.select(F.col("_key").alias("_target"), F.lit(True).alias("_found"))
     judged = (cmds.join(known, "_target", "left")
               .withColumn("verdict", R.first_failure(
-                  checks + [("not_found", F.col("_found").isNull())], "updated")))
+                  field_checks("set_reservation_status") + [("not_found", F.col("_found").isNull())], "updated")))
     latest = (judged.filter(F.col("verdict") == "updated").groupBy(F.col("_target").alias("_key"))
               .agg(F.max_by(F.struct("status", "_stamp"), _order()).alias("_w")))
     merged = keyed.join(latest, "_key", "left")
@@ -447,7 +437,7 @@ def delete_seats(seats: DataFrame, reservations: DataFrame, cmds: DataFrame) ->
     return _guarded_delete(seats, cmds, reservations.select(F.col("seat_id").alias("_target")))
 
 
-__all__ = ["Outcome", "create_users", "ensure_users", "create_rooms", "create_seats",
+__all__ = ["Outcome", "apply_patches", "field_checks", "create_users", "ensure_users", "create_rooms", "create_seats",
            "create_seat_layouts", "create_violations", "patch_users", "patch_profiles",
            "patch_rooms", "patch_seats", "overwrite_seats", "set_violation_reasons",
            "set_reservation_status", "delete_users", "delete_rooms", "delete_seats"]

@@ -9,17 +9,23 @@ the refused commands. ``apply_admin_requests`` chains every route.
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.operators import changes as C
+from carrel.operators import usage_history
 from carrel.sources.admin_requests import (BOOLEAN_FIELDS, ELEMENT_BOOLEAN, ELEMENT_INTEGER,
                                            ELEMENT_TEXT, INTEGER_FIELDS, KNOWN_FIELDS, TEXT_FIELDS,
                                            commands_for, decode_admin_requests as decode)
-from carrel.session import secret, cut_lineage
+from carrel.operators.ordered_changes import TABLES, OrderedChanges
+from carrel.session import secret
+from carrel.sources.buckets import changed_rows, update_buckets, write_buckets
 from carrel.functions.timefmt import RFC3339_PATTERN as _RFC3339
 from carrel.plans.booking import utc_sql
-from carrel.sources.tables import Tables, write_table
+from carrel.sources.tables import Tables, path_exists, write_table
 
 
 def _json_ok(obj: str, field: str, kind: str) -> str:
@@ -283,34 +289,6 @@ def create_violations(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ patches
 
 
-PATCH_USERS_SQL = f"""
-WITH {_DECODED_CTE},
-c AS (SELECT seq, ts, path_id AS id, {_USER_FIELDS} FROM decoded
-      WHERE route = 'patch_user' AND verdict = 'ok'),
-v AS (SELECT c.*, CASE WHEN id < 1 THEN 'invalid_id'
-        WHEN {_present_bad_len('username', 50)} THEN 'invalid_username'
-        WHEN password IS NOT NULL AND (strlen(password) < 6 OR strlen(password) > 50) THEN 'invalid_password'
-        WHEN role IS NOT NULL AND role NOT IN ('student', 'admin') THEN 'invalid_role'
-        WHEN {_present_bad_len('department', 50)} THEN 'invalid_department'
-        WHEN email IS NOT NULL AND NOT regexp_full_match(email, '{_EMAIL}') THEN 'invalid_email'
-        WHEN id NOT IN (SELECT id FROM users) THEN 'not_found' ELSE 'updated' END AS v FROM c),
-claims AS (SELECT username, arg_min(id, (ts, seq)) AS claimant FROM v
-           WHERE v = 'updated' AND username IS NOT NULL GROUP BY username),
-f AS (SELECT v.*, CASE WHEN v.v = 'updated' AND v.username IS NOT NULL
-        AND coalesce(o.id, claims.claimant) <> v.id THEN 'duplicate' ELSE v.v END AS verdict
-      FROM v LEFT JOIN claims ON claims.username = v.username
-      LEFT JOIN users o ON o.username = v.username),
-p AS (SELECT id, arg_max(username, (ts, seq)) FILTER (WHERE username IS NOT NULL) AS username,
-             arg_max(role, (ts, seq)) FILTER (WHERE role IS NOT NULL) AS role,
-             arg_max(department, (ts, seq)) FILTER (WHERE department IS NOT NULL) AS department,
-             arg_max(email, (ts, seq)) FILTER (WHERE email IS NOT NULL) AS email
-      FROM f WHERE verdict = 'updated' GROUP BY id)
-SELECT u.id, coalesce(p.username, u.username) AS username, coalesce(p.role, u.role) AS role,
-       coalesce(p.department, u.department) AS department, coalesce(p.email, u.email) AS email
-FROM users u JOIN p ON p.id = u.id
-"""
-
-
 def patch_users(spark: SparkSession, root: str) -> DataFrame:
     """Users changed by accepted patches, with their final public fields."""
     t = Tables(spark, root)
@@ -558,68 +536,84 @@ def run_admin_route(spark: SparkSession, root: str, target: str, route: str) ->
 # ------------------------------------------------------------------ whole log
 
 
-def apply_admin_log(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply every route of the administrative log to the stored tables.
+def ordered_changes(spark: SparkSession, root: str, sessions: bool = True) -> OrderedChanges:
+    """All administrative requests, applied in one order to the stored tables.
 
-    Routes are applied one after another, each to the snapshot the previous
-    one produced: inserts first (so later routes can refer to new rows),
-    then patches and overwrites, then status and reason changes, then
-    deletes (which see every reference). Within a route, commands follow
-    ``(ts, seq)``. Returns the five next snapshots and every verdict as
-    ``(seq, route, verdict)``.
+    ``sessions`` adds the requests of ``admin_sessions``, whose created rows have known ids.
     """
     t = Tables(spark, root)
-    # The decoded log feeds every route, and each snapshot feeds the next
-    # route and the verdicts: materialise them once instead of re-deriving
-    # the whole chain for every later step.
-    decoded = cut_lineage(decode(t.admin_requests).drop("body"))
-
-    def cmds(route: str) -> DataFrame:
-        return commands_for(decoded, route)
-
-    users, rooms, seats = t.users, t.rooms, t.seats
-    reservations, violations = t.reservations, t.violations
-    verdicts = []
-
-    def keep(outcome: C.Outcome, route: str) -> DataFrame:
-        verdicts.append(outcome.verdicts.select("seq", F.lit(route).alias("route"), "verdict"))
-        return cut_lineage(outcome.change.table)
-
-    users = keep(C.create_users(users, cmds("create_user"), _pepper(spark)), "create_user")
-    rooms = keep(C.create_rooms(rooms, cmds("create_room"), _code_secret(spark)), "create_room")
-    seats = keep(C.create_seats(seats, rooms, cmds("create_seat")), "create_seat")
-    seats = keep(C.create_seat_layouts(seats, rooms, cmds("seat_layout")), "seat_layout")
-    violations = keep(C.create_violations(violations, users, reservations, cmds("create_violation")),
-                      "create_violation")
-    users = keep(C.patch_users(users, cmds("patch_user")), "patch_user")
-    users = keep(C.patch_profiles(users, cmds("patch_profile")), "patch_profile")
-    rooms = keep(C.patch_rooms(rooms, cmds("patch_room")), "patch_room")
-    seats = keep(C.patch_seats(seats, cmds("patch_seat")), "patch_seat")
-    seats = keep(C.overwrite_seats(seats, cmds("overwrite_seats")), "overwrite_seats")
-    violations = keep(C.set_violation_reasons(violations, cmds("set_violation_reason")),
-                      "set_violation_reason")
-    reservations = keep(C.set_reservation_status(reservations, cmds("set_reservation_status")),
-                        "set_reservation_status")
-    seats = keep(C.delete_seats(seats, reservations, cmds("delete_seat")), "delete_seat")
-    rooms = keep(C.delete_rooms(rooms, seats, cmds("delete_room")), "delete_room")
-    users = keep(C.delete_users(users, reservations, violations, cmds("delete_user")), "delete_user")
-    malformed = decoded.filter(F.col("verdict") == "malformed").select("seq", "route", "verdict")
-    all_verdicts = malformed
-    for v in verdicts:
-        all_verdicts = all_verdicts.unionByName(v)
-    tables = {"users": users, "rooms": rooms, "seats": seats, "reservations": reservations,
-              "violations": violations}
-    return tables, all_verdicts
+    logs = {"admin_requests": False} | ({"admin_sessions": True} if sessions else {})
+    commands = [decode(getattr(t, log)).drop("body").withColumn("numbered", F.lit(numbered)) for log, numbered in logs.items()]
+    return OrderedChanges({name: getattr(t, name) for name in TABLES}, reduce(DataFrame.unionByName, commands),
+                          _pepper(spark), _code_secret(spark))
 
 
 def apply_admin_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every administrative request with the route and the verdict it got."""
-    return apply_admin_log(spark, root)[1]
+    """Every request of the administrative log with the verdict it gets, all routes in one order."""
+    return ordered_changes(spark, root, sessions=False).verdicts.select("seq", "route", "verdict")
 
 
-def run_apply_admin_requests(spark: SparkSession, root: str, target: str) -> None:
-    """Write the five next snapshots and the verdicts under ``target``."""
-    tables, verdicts = apply_admin_log(spark, root)
-    for name, table in tables.items():
+def apply_admin_requests_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every request of both administrative logs, in one order, with its verdict and the number of rows it changed."""
+    return ordered_changes(spark, root).verdicts
+
+
+def _write_changes(changes: OrderedChanges, target: str) -> None:
+    for name, table in changes.next_tables.items():
         write_table(table, f"{target}/{name}")
-    write_table(verdicts, f"{target}/verdicts")
+    write_table(changes.verdicts, f"{target}/verdicts")
+    write_table(changes.verdicts.filter("verdict <> 'applied'"), f"{target}/refused")
+
+
+def run_apply_admin_requests(spark: SparkSession, root: str, target: str) -> None:
+    """Write the five next snapshots, the verdicts and the refused requests under ``target``."""
+    _write_changes(ordered_changes(spark, root, sessions=False), target)
+
+
+def run_apply_admin_requests_in_order(spark: SparkSession, root: str, target: str) -> None:
+    """As ``run_apply_admin_requests``, with the requests of administrators' sessions."""
+    _write_changes(ordered_changes(spark, root), target)
+
+
+def room_usage_history(spark: SparkSession, root: str) -> DataFrame:
+    """The room usage figures at the end of each day on which administrators changed them."""
+    return usage_history.room_usage_history(ordered_changes(spark, root))
+
+
+def run_room_usage_history(spark: SparkSession, root: str, target: str) -> None:
+    """Write the daily figures, and the usage report after the last request made from them."""
+    changes = ordered_changes(spark, root)
+    write_table(usage_history.room_usage_history(changes), f"{target}/history")
+    history = spark.read.parquet(f"{target}/history")
+    write_table(usage_history.current_room_usage(changes, history), f"{target}/room_usage")
+
+
+def _reported(changes: OrderedChanges, name: str, rows: DataFrame) -> DataFrame:
+    # Ids above the last known one were made up for rows whose ids are left open.
+    shown = F.col("id").cast("string")
+    if name != "reservations":
+        shown = F.when(F.col("id") <= changes.last_known_id, shown)
+    return rows.select(F.lit(name).alias("table_name"), shown.alias("row_id"), "change", "changed_columns")
+
+
+def sync_changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows by which the stored tables differ from those after all administrative requests."""
+    changes = ordered_changes(spark, root)
+    return reduce(DataFrame.unionByName, [
+        _reported(changes, name, changed_rows(changes.tables[name], after)) for name, after in changes.next_tables.items()])
+
+
+def run_sync_changed_rows(spark: SparkSession, root: str, target: str, buckets: int = 64) -> None:
+    """Bring the copies in ``target/NAME`` up to date, rewriting only buckets with changed rows.
+
+    The first run makes the copies from the stored tables. The changed rows of each run go to a
+    new folder ``target/changes/NUMBER``.
+    """
+    changes = ordered_changes(spark, root)
+    done = []
+    for name, after in changes.next_tables.items():
+        path = f"{target}/{name}"
+        if not path_exists(spark, path):
+            write_buckets(changes.tables[name], path, buckets)
+        done.append(_reported(changes, name, update_buckets(after, path, buckets)))
+    write_table(reduce(DataFrame.unionByName, done), f"{target}/changes/{time.time_ns():020d}")

@@ -106,6 +106,8 @@ TABLES = {
     "violations": VIOLATIONS,
     "booking_log": BOOKING_LOG,
     "admin_requests": ADMIN_REQUESTS,
+    # Requests of administrators' sessions; rows that they create have the request's seq as id.
+    "admin_sessions": ADMIN_REQUESTS,
 }
 
 STORED_TABLES = ("users", "rooms", "seats", "reservations", "violations")

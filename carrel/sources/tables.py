@@ -72,8 +72,14 @@ def write_json_lines(df: DataFrame, column: str, path: str, *, mode: str = "erro
     df.select(column).write.mode(mode).text(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completely written folder lies at ``path``, in whatever store."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 class Tables:
-    """Lazily read bundle of the seven tables under one root folder."""
+    """Lazily read bundle of the eight tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -109,3 +115,7 @@ class Tables:
     @cached_property
     def admin_requests(self) -> DataFrame:
         return self._read("admin_requests")
+
+    @cached_property
+    def admin_sessions(self) -> DataFrame:
+        return self._read("admin_sessions")
