@@ -12,8 +12,9 @@ threshold. Comparing all texts with all others is out of the question, so:
 2. In a tile, each text is first compared with one pivot. That already joins
    most copies, however many there are, with one comparison each.
 3. Texts that are still in another group than the tile's main one are compared
-   with a second member of that group, and only what is left then with the
-   rest of the tile. A pair inside one group adds nothing.
+   with a few more members of that group, and only what is left then with the
+   rest of the tile. A pair inside one group adds nothing. Large tiles are cut
+   into blocks, and each pair of blocks is compared on its own, as matrices of bits.
 
 A pair is dropped early when the bitmaps prove that it shares too little: each
 bit that only one text has stands for at least one n-gram that the other
@@ -32,12 +33,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.llm.components import connected_components
 from carrel.llm.storage import Scratch, stored
 from carrel.llm.textscan import Block, blocks, bound_batches, mix, windows
+from carrel.operators.components import connected_components
 from carrel.session import cut_lineage
 
 BITMAP_WORDS = 16
+#: How many members of a tile's main group a text meets before it meets all.
+PARTNERS = 4
+BLOCK_ROWS = 1024
 FILTER_BITS = 1 << 24
 
 
@@ -112,29 +116,68 @@ def _links(rows: DataFrame, signatures: DataFrame, percent: int, words: int, scr
 
     to_pivot = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     links = cut_lineage(_verified(_possible(to_pivot, sides, percent), sets, percent))
-    # Many tiles had the same pivot. What it did not join is compared with another member of
-    # each tile's main group, a different one in each tile.
+    # Many tiles had the same pivot. What it did not join is compared with other members of
+    # each tile's main group, different ones in each tile.
     mixed = _mixed(members, links, scratch)
-    other = mixed.where("component = main").groupBy("tile").agg(
-        F.min_by("node", F.xxhash64("node", "tile")).alias("b"))
-    to_other = mixed.where("component <> main").select("tile", F.col("node").alias("a")).join(other, "tile")
-    links = cut_lineage(links.unionByName(
-        _verified(_possible(to_other.select("a", "b"), sides, percent), sets, percent)))
-
-    mixed = _mixed(members, links, scratch).join(sides, "node")
-    others = mixed.where("component <> main").select(
-        "tile", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("visits").alias("a_visits"),
-        F.col("n").alias("a_n"), F.col("bits").alias("a_bits"))
-    everyone = mixed.select(
-        "tile", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("visits").alias("b_visits"), "main",
-        F.col("n").alias("b_n"), F.col("bits").alias("b_bits"))
-    # Two visitors meet at home. Two outsiders meet twice, once from each side: keep one of them.
-    across = others.join(everyone, (others.tile == everyone.tile)
-                         & (F.col("a_component") != F.col("b_component"))
-                         & ~(F.col("a_visits") & F.col("b_visits"))
-                         & ((F.col("b_component") == F.col("main")) | (F.col("a") < F.col("b")))
-                         & _may_link(percent)).select("a", "b").distinct()
-    return links.unionByName(_verified(across, sets, percent))
+    other = mixed.where("component = main").groupBy("tile").agg(F.array(*[
+        F.min_by("node", F.xxhash64(F.lit(k), "node", "tile")) for k in range(PARTNERS)]).alias("others"))
+    to_others = (mixed.where("component <> main").select("tile", F.col("node").alias("a")).join(other, "tile")
+                 .select("a", F.explode("others").alias("b")))
+    links = cut_lineage(links.unionByName(_verified(_possible(to_others, sides, percent), sets, percent)))
+
+    across = _across(_mixed(members, links, scratch), sides, percent)
+    return links.unionByName(_verified(across.distinct(), sets, percent))
+
+
+def _across(mixed: DataFrame, sides: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) between groups of a tile that sizes and bitmaps do not rule out."""
+    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
+    rows = (mixed.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+            .join(sides, "node")
+            .select("tile", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block",
+                    "node", "component", "main", "visits", "n", "bits"))
+    keys = ["tile", "low", "high"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare_blocks(percent), "a bigint, b bigint")
+
+
+def _compare_blocks(percent: int):
+    def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        node, component, main, visits, n, block = (
+            rows[c].to_numpy() for c in ("node", "component", "main", "visits", "n", "block"))
+        bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+        out = np.flatnonzero(component != main)
+        common = np.zeros((len(out), len(node)), np.int64)
+        for word in bits.T:
+            common += np.bitwise_count(word[out, None] & word)
+        # Bits that only one side has stand for n-grams that the other lacks.
+        spare = n - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        most = common + np.minimum(spare[out, None], spare)
+        mine, other = n[out, None], n
+        may = ((most * (100 + percent) >= (mine + other) * percent) & (np.minimum(mine, other) * 100 >= np.maximum(mine, other) * percent)
+               & (component[out, None] != component)
+               # Two visitors meet at home. Two outsiders meet twice, once from each side: keep one of them.
+               & ~(visits[out, None] & visits) & ((component == main) | (node[out, None] < node)))
+        if rows["low"][0] != rows["high"][0]:
+            may &= block[out, None] != block
+        a, b = np.nonzero(may)
+        return node[out[a]], node[b]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            if not rows.num_rows:
+                continue
+            keys = np.stack([rows[c].to_numpy() for c in ("tile", "low", "high")])
+            ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            found = [pairs(rows.slice(start, end - start)) for start, end in zip([0, *ends], ends)]
+            rest = rows.slice(ends[-1] if len(ends) else 0)
+            for a, b in found:
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        if rest is not None:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs(rest))], ["a", "b"])
+    return run
 
 
 def _mixed(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -143,7 +186,8 @@ def _mixed(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
                .withColumn("component", F.coalesce("component", "node")))
     main = (grouped.groupBy("tile", "component").agg(F.count("*").alias("size"))
             .groupBy("tile").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                 F.count("*").alias("groups")).where("groups > 1").drop("groups"))
+                                 F.sum("size").alias("members"), F.count("*").alias("groups"))
+            .where("groups > 1").drop("groups"))
     return stored(grouped.join(main, "tile"), "mixed", scratch)
 
 

@@ -77,3 +77,26 @@ def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert group_near_duplicates(empty).collect() == []
+
+
+def test_chains_of_near_copies_in_large_tiles(spark, monkeypatch):
+    # Each text differs from the next in one word, so that only neighbours link. A few rows fill a block.
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(near_duplicates, "PARTNERS", 1)
+    words, texts = [f"start{i}" for i in range(45)], []
+    for i in range(40):
+        words[i] = f"changed{i}"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    random.Random(1).shuffle(rows)
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((repr(r[0]), r[1], repr(r[2])) for r in got) == _brute_force(rows)
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(5, text, "a"), (3, text + " more", "b"), (9, text, "c"), (None, text, "d"), (7, "", "e"), (8, None, "f"),
+            (8, None, "f"), (4, "other words that nobody else has here", "g")]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string, component string"))
+    assert sorted(map(tuple, kept.collect())) == [(3, text + " more", "b"), (4, "other words that nobody else has here", "g"),
+                                                  (7, "", "e"), (8, None, "f")]
