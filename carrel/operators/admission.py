@@ -16,6 +16,12 @@ arriving in that order, A and C are accepted). The work is split instead:
    the current chain's accepted intervals; only the few columns the walk
    needs cross to Python, in Arrow batches.
 
+4. Where a seat is booked without a break, one chain can hold very many
+   requests. Those are thinned out in parallel rounds first: a request that is
+   the earliest in every time slot it touches has no rival left and is accepted, and
+   whatever it overlaps is refused. Chains are then cut anew. Rounds stop when
+   chains are short or little is decided, and the walk does the rest.
+
 Requests that give a reservation id already accepted earlier are refused as
 ``duplicate`` and do not block. As ids may repeat across seats, the per-seat
 pass is repeated with the set of such requests until it no longer changes;
@@ -35,6 +41,11 @@ from carrel.operators.joins import chain_ids
 from carrel.session import cut_lineage
 
 VERDICT_SCHEMA = "seq long, verdict string"
+#: Longer chains are thinned out in parallel before they are walked.
+LONGEST_CHAIN = 20_000
+SLOT_MICROS = 30 * 60 * 1_000_000
+#: A round that decides a smaller share of its requests is the last.
+LEAST_SHARE = 0.05
 
 
 def walk_sorted(batches):
@@ -76,15 +87,63 @@ def _micros(col: str):
                             F.col(col))
 
 
-def sequential_pass(chained: DataFrame) -> DataFrame:
+def _own_verdict():
+    return (F.when(~F.col("user_ok"), "user_not_found").when(F.col("dup"), "duplicate").otherwise("accepted"))
+
+
+def parallel_round(requests: DataFrame) -> DataFrame:
+    """Decide what can be decided at once; ``verdict`` stays null for the rest.
+
+    Two requests that overlap share a slot. So one that comes before all others
+    in its slots is accepted whatever happens to them. Requests with an unknown user or a
+    taken id block nobody; they can only turn out to conflict.
+    """
+    slot = lambda micros: F.floor(micros / SLOT_MICROS)
+    order = F.struct("ts", "seq")
+    slots = requests.withColumn("slot", F.explode(F.sequence(slot(_micros("start_time")), slot(_micros("end_time") - 1)))).withColumn("at", order)
+    able = _own_verdict() == "accepted"
+    first = slots.filter(able).groupBy("seat_id", "slot").agg(F.min("at").alias("first"))
+    ahead = (slots.filter(able).join(first, ["seat_id", "slot"]).groupBy("seq")
+             .agg(F.bool_and(F.col("at") == F.col("first")).alias("ahead")).filter("ahead"))
+    # Accepted bookings do not overlap, so a slot holds few of them.
+    accepted = cut_lineage(slots.join(ahead, "seq").select(
+        "seat_id", "slot", F.col("at").alias("won_at"), F.col("start_time").alias("won_start"), F.col("end_time").alias("won_end")))
+    beaten = (slots.join(accepted, ["seat_id", "slot"])
+              .filter("won_at < at AND won_start < end_time AND won_end > start_time").select("seq").distinct())
+    won = accepted.select(F.col("won_at.seq").alias("seq")).distinct()
+    decided = won.withColumn("verdict", F.lit("accepted")).unionByName(beaten.withColumn("verdict", F.lit("conflict")))
+    return requests.join(decided, "seq", "left")
+
+
+def thin_out(chained: DataFrame, longest: int) -> tuple[DataFrame | None, DataFrame]:
+    """Verdicts decided in parallel for chains above ``longest``, and the requests that are left, in chains."""
+    decided, size = None, chained.agg(F.max("_chain_size")).first()[0] or 0
+    while size > longest:
+        long = F.col("_chain_size") > longest
+        columns = [c for c in chained.columns if not c.startswith("_chain")]
+        judged = cut_lineage(parallel_round(chained.filter(long).select(*columns)))
+        settled = judged.filter("verdict IS NOT NULL").select("seq", "verdict")
+        decided = settled if decided is None else decided.unionByName(settled)
+        rest = judged.filter("verdict IS NULL").drop("verdict")
+        chained = cut_lineage(chained.filter(~long).unionByName(
+            chain_ids(rest, "seat_id", "seq").select(*chained.columns)))
+        before, after = judged.count(), rest.count()
+        if before - after < before * LEAST_SHARE:
+            break
+        size = chained.agg(F.max("_chain_size")).first()[0] or 0
+    return decided, chained
+
+
+def sequential_pass(chained: DataFrame, longest: int = LONGEST_CHAIN) -> DataFrame:
     """``(seq, verdict)`` for chained candidates.
 
     Columns in: ``seq, ts, seat_id, start_time, end_time, user_ok, dup`` and
     the chain columns of :func:`carrel.operators.joins.chain_ids`.
     """
-    single = (chained.filter(F.col("_chain_size") == 1)
-              .select("seq", F.when(~F.col("user_ok"), "user_not_found")
-                      .when(F.col("dup"), "duplicate").otherwise("accepted").alias("verdict")))
+    decided, chained = thin_out(chained, longest)
+    single = chained.filter(F.col("_chain_size") == 1).select("seq", _own_verdict().alias("verdict"))
+    if decided is not None:
+        single = single.unionByName(decided)
     # Chains of one seat hash to different partitions, so a busy seat is
     # spread over tasks; each task streams its rows through the walk.
     multi = (chained.filter(F.col("_chain_size") > 1)

@@ -19,7 +19,8 @@ from carrel.operators import booking, deadlines
 from carrel.operators.joins import conflict_chains as chains_of
 from carrel.operators.joins import on_available_seats as on_open_seats
 from carrel.operators.joins import without_conflicts as free_of_stored
-from carrel.session import secret, cut_lineage
+from carrel.session import cut_lineage, scratch_path, secret
+from carrel.sources import clustered
 from carrel.sources.booking_log import book_requests, decode_booking_log as decode, quarantine
 from carrel.sources.by_date import reservation_days, write_by_date
 from carrel.sources.tables import Tables, write_json_lines, write_table
@@ -449,3 +450,38 @@ def partition_reservations(spark: SparkSession, root: str) -> DataFrame:
 def run_partition_reservations(spark: SparkSession, root: str, target: str) -> None:
     """Write the reservations partitioned by start date; a repeated run replaces the earlier one."""
     write_by_date(Tables(spark, root).reservations, target)
+
+
+# ------------------------------------------------------------------ stored for lookups
+
+RESERVATION_PAGE_INDEX_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY created_at DESC, id) AS position FROM reservations),
+q AS (SELECT *, (position - 1) // 20 + 1 AS page FROM p)
+SELECT page, count(*) AS reservations, arg_min(created_at, position) AS first_created_at, arg_min(id, position) AS first_id,
+       arg_max(created_at, position) AS last_created_at, arg_max(id, position) AS last_id
+FROM q GROUP BY page
+"""
+
+
+def reservation_page_index(spark: SparkSession, root: str) -> DataFrame:
+    """Where each page of the reservation list, newest first, begins and ends."""
+    return clustered.page_index(clustered.with_pages(Tables(spark, root).reservations))
+
+
+def run_reservation_page_index(spark: SparkSession, root: str, target: str) -> None:
+    """Write the reservations so that any page can be read alone, and the index of pages."""
+    paged = clustered.with_pages(Tables(spark, root).reservations)
+    clustered.write_pages(paged, f"{target}/pages")
+    write_table(clustered.page_index(paged), f"{target}/index")
+
+
+def cluster_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """Store the reservations by user, seat and time at once, and list what each file can hold."""
+    path = scratch_path(spark, "clustered")
+    run_cluster_reservations(spark, root, path)
+    return clustered.zones(spark, path)
+
+
+def run_cluster_reservations(spark: SparkSession, root: str, target: str, rows_per_part: int = 100_000) -> None:
+    """Write the reservations so that lookups by user, seat, time or several of them skip most files."""
+    clustered.write_clustered(Tables(spark, root).reservations, target, rows_per_part)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
-from carrel.operators import booking
+from carrel.operators import admission, booking
+from carrel.operators.joins import chain_ids
 from carrel.sources.booking_log import decode_booking_log
 from carrel.sources.tables import Tables
 from helpers import data_dir
@@ -146,3 +148,26 @@ def test_lead_time_and_duration_bounds_are_inclusive(spark):
            .verdicts.collect()}
     assert got == {1: "accepted", 2: "bad_lead_time", 3: "accepted", 4: "bad_duration",
                    5: "accepted"}
+
+
+def test_long_chains_decided_in_parallel_equal_the_walk(spark):
+    rng = random.Random(9)
+    begin = dt.datetime(2024, 12, 9)
+    rows = []
+    for seq in range(4000):
+        start = begin + dt.timedelta(minutes=5 * rng.randrange(4000))
+        rows.append((seq, begin + dt.timedelta(seconds=rng.randrange(3000)), rng.choice([1, 1, 1, 2]), start,
+                     start + dt.timedelta(minutes=5 * rng.randint(6, 48)), rng.random() < 0.9, rng.random() < 0.1))
+    requests = spark.createDataFrame(rows, "seq bigint, ts timestamp_ntz, seat_id bigint, start_time timestamp_ntz, "
+                                           "end_time timestamp_ntz, user_ok boolean, dup boolean")
+    held, expected = {1: [], 2: []}, {}
+    for seq, _, seat, start, end, user_ok, dup in sorted(rows, key=lambda r: (r[1], r[0])):
+        clash = any(a < end and b > start for a, b in held[seat])
+        expected[seq] = "conflict" if clash else "user_not_found" if not user_ok else "duplicate" if dup else "accepted"
+        if expected[seq] == "accepted":
+            held[seat].append((start, end))
+    chained = chain_ids(requests, "seat_id", "seq")
+    assert {r.seq: r.verdict for r in admission.sequential_pass(chained, longest=50).collect()} == expected
+    # Most of one seat's single chain is decided before anything is walked.
+    decided, rest = admission.thin_out(chained, longest=50)
+    assert decided.count() + rest.count() == len(rows) and rest.count() < len(rows) / 4
