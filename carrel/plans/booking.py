@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions import timefmt as tf
 from carrel.functions.ids import six_digit_code
-from carrel.operators import booking, deadlines
+from carrel.operators import booking, deadlines, next_free
 from carrel.operators.joins import conflict_chains as chains_of
 from carrel.operators.joins import on_available_seats as on_open_seats
 from carrel.operators.joins import without_conflicts as free_of_stored
@@ -158,6 +158,11 @@ def alternative_seats(spark: SparkSession, root: str) -> DataFrame:
     return booking.alternative_seats(_admission(spark, root).verdicts, t.reservations, t.seats)
 
 
+def next_free_starts(spark: SparkSession, root: str) -> DataFrame:
+    """For each request refused because of a conflict, when its seat is next free for as long."""
+    return next_free.next_free_starts(_admission(spark, root).verdicts, Tables(spark, root).reservations)
+
+
 def run_admit_bookings(spark: SparkSession, root: str, target: str) -> None:
     """Write ``target/reservations`` (next snapshot) and ``target/refused``.
 
