@@ -74,11 +74,11 @@ def test_ensure_users_is_idempotent(spark, scratch_dir):
     root = data_dir(ROOT)
     t = Tables(spark, root)
     cmds = commands_for(decode_admin_requests(t.admin_requests), "create_user")
-    first = changes.ensure_users(t.users, cmds)
+    first = changes.ensure_users(t.users, cmds, "pepper")
     path = os.path.join(scratch_dir, "users")
     first.change.table.write.parquet(path)
     users = spark.read.schema(S.USERS).parquet(path)
-    second = changes.ensure_users(users, cmds)
+    second = changes.ensure_users(users, cmds, "pepper")
     assert second.verdicts.filter("verdict = 'inserted'").count() == 0
     assert second.change.table.count() == users.count()
     # Passwords of inserted accounts are stored only as digests.
