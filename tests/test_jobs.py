@@ -65,7 +65,9 @@ def test_notifications_and_no_shows_write_from_one_set(spark, scratch_dir):
     marked = reservations.join(notices.selectExpr("reservation_id AS id", "due_at"), "id")
     assert marked.filter("status = 'violated' AND checkin_time = due_at").count() == notices.count()
     for name in ("start_reminders", "late_reminders"):
-        assert spark.read.parquet(os.path.join(out, name)).count() >= 0
+        sent = spark.read.parquet(os.path.join(out, name))
+        known = sent.join(reservations.selectExpr("id AS reservation_id"), "reservation_id", "left_semi")
+        assert known.count() == sent.count() > 0
 
 
 def test_ensure_users_is_idempotent(spark, scratch_dir):
