@@ -2,28 +2,31 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, everything else stays a lower-cased word. Windows of template
-words are hashed and looked up among those of the benchmark; so are windows of
-the plain words, for copies whose capitals changed. Matches between
+words are hashed and joined with those of the benchmark; so are windows of
+the plain words, for copies whose capitals changed. A template window needs
+enough ordinary words: without them any list of numbers would match any other,
+so such lists match only with equal values. Matches between
 one document and one item are split into copies of the item, and the slots of
 each copy decide: a question whose parameters were exchanged replaces each
 value by the same other value everywhere, an accidental match of phrases does not.
 
-The benchmark is read in blocks of a bounded number of words. Each block is
-shipped to the tasks that scan the documents, so documents are never shuffled,
-and a larger benchmark costs more scans, not more memory.
+Documents are scanned once. A Bloom filter of fixed size over the benchmark's
+windows leaves out nearly all windows before the join, so texts are never
+shuffled to find leaks, and nothing that grows with the benchmark passes through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from carrel.llm.storage import stored
 from carrel.llm.textscan import Block, blocks, bound_batches, windows
 
 #: Units of measure and money that may follow a number.
@@ -32,8 +35,12 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards
          "ml", "l", "litre", "litres", "liter", "liters", "gallon", "gallons",
          "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks",
          "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "percent"]
-BLOCK_WORDS = 2_000_000
 SHORTEST = 5
+#: One word in so many must be ordinary, neither number nor name nor unit, where values may differ.
+ORDINARY = 3
+FILTER_BITS = 1 << 26
+#: Windows that very many documents hold are joined in so many parts.
+PARTS = 16
 
 _byte = np.arange(256)
 _DIGIT = (_byte >= 48) & (_byte <= 57)
@@ -88,89 +95,144 @@ def templates(block: Block) -> tuple[np.ndarray, ...]:
     return values, template, plain, starts, ends, first
 
 
-@dataclass(frozen=True)
-class Index:
-    """A block of benchmark items: their words in a row, and their windows sorted by hash."""
-
-    items: list
-    first: np.ndarray
-    values: np.ndarray
-    template: np.ndarray
-    sizes: tuple[int, ...]
-    hashes: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, items: list, texts: list[str], words: int) -> Index:
-        parts = [templates(block)[:3] for text in texts for _, block in blocks(pa.array([text], pa.string()))]
-        first = np.append(0, np.cumsum([len(p[0]) for p in parts]))
-        values, template, plain = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        found = []
-        lengths = np.minimum(np.diff(first), words)
-        for size in sorted({int(n) for n in lengths if n >= SHORTEST}):
-            for item in np.flatnonzero(lengths == size):
-                for words_of in (template, plain, values):
-                    own = words_of[first[item]:first[item + 1]]
-                    hashes, _ = windows(own, np.array([0, len(own)]), size)
-                    found.append((hashes, first[item] + np.arange(len(hashes))))
-        hashes = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.uint64)
-        places = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.int64)
-        order = np.argsort(hashes, kind="stable")
-        return cls(items, first, values, template, tuple(sorted({int(n) for n in lengths if n >= SHORTEST})),
-                   hashes[order], places[order])
-
-    def leaks(self, block: Block, cover: float, run: int) -> list[tuple]:
-        """Rows (text, item, share of the item covered, slots changed, first byte, last byte)."""
-        values, template, plain, starts, ends, first = templates(block)
-        hits = []
-        for words_of, size in product((template, plain, values), self.sizes if len(self.hashes) else ()):
-            grams, begin = windows(words_of, first, size)
-            rows = np.flatnonzero(_in(grams, self.hashes))
-            text = np.searchsorted(begin, rows, "right") - 1
-            word = rows - begin[text] + first[text]
-            low, high = (np.searchsorted(self.hashes, grams[rows], side) for side in ("left", "right"))
-            n = high - low
-            place = self.places[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-            item = np.searchsorted(self.first, place, "right") - 1
-            fits = np.minimum(np.diff(self.first)[item], self.sizes[-1]) == size
-            hits.append(np.column_stack([np.repeat(text, n), item, np.repeat(word, n), place,
-                                         np.full(len(place), size)])[fits])
-        hits = np.concatenate(hits) if hits else np.zeros((0, 5), np.int64)
-        hits = hits[np.lexsort((hits[:, 3], hits[:, 1], hits[:, 0]))]
-        edges = np.flatnonzero(np.any(np.diff(hits[:, :2], axis=0) != 0, axis=1)) + 1
-        found = []
-        for match in np.split(hits, edges) if len(hits) else ():
-            text, item = match[0, :2]
-            span = np.arange(match[0, 4])
-            pairs = np.unique(np.column_stack([(match[:, 3, None] + span).ravel(),
-                                               (match[:, 2, None] + span).ravel()]), axis=0)
-            length = int(self.first[item + 1] - self.first[item])
-            least = min(cover * length, run)
-            if len(np.unique(pairs[:, 0])) < least:
+def _kinds(words: tuple[np.ndarray, ...], first: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Hashes of the windows of each reading of the words, and which of them no earlier reading has."""
+    seen: list[np.ndarray] = []
+    for reading in words:
+        grams, begin = windows(reading, first, size)
+        new = np.ones(len(grams), bool)
+        for earlier in seen:
+            new &= grams != earlier
+        seen.append(grams)
+        yield reading, grams, begin, new
+
+
+def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """One list of values for each row of positions."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * at.shape[1]), pa.array(values[at].ravel()))
+
+
+def _item_windows(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in blocks(batch["text"]):
+                values, template, plain, _, _, first = templates(block)
+                n_words = np.diff(first)
+                for size in range(SHORTEST, words + 1):
+                    for reading, grams, begin, new in _kinds((values, template, plain), first, size):
+                        at = np.flatnonzero(new)
+                        item = np.searchsorted(begin, at, "right") - 1
+                        word = (at - begin[item] + first[item])[:, None] + np.arange(size)
+                        keep = ((np.minimum(n_words[item], words) == size)
+                                & ((reading[word] > _UNIT).sum(axis=1) * ORDINARY >= size))
+                        at, item, word = at[keep], item[keep], word[keep]
+                        rows = pa.array(row + item)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch["item_id"].take(rows), batch["item_key"].take(rows), pa.array(n_words[item]),
+                             pa.array(np.full(len(at), size)), pa.array(word[:, 0] - first[item]),
+                             pa.array(grams[at].view(np.int64)), _lists(values.view(np.int64), word),
+                             _lists(template <= _UNIT, word)],
+                            ["item_id", "item_key", "n_words", "size", "place", "gram", "item_values", "slots"])
+    return run
+
+
+def _bits(gram: Column) -> Column:
+    return F.array(gram.bitwiseAND(FILTER_BITS - 1), F.shiftrightunsigned(gram, 32).bitwiseAND(FILTER_BITS - 1))
+
+
+def _filter(grams: DataFrame) -> np.ndarray:
+    """A Bloom filter with two bits for each window; at most ``FILTER_BITS`` / 64 rows reach the driver."""
+    cells = (grams.select(F.explode(_bits(F.col("gram"))).alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("cell"))
+             .agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toPandas())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def _passes(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Positions of the windows that the filter lets through."""
+    def marked(some: np.ndarray) -> np.ndarray:
+        bit = some & np.uint64(FILTER_BITS - 1)
+        return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    at = np.flatnonzero(marked(grams))
+    return at[marked(grams[at] >> np.uint64(32))]
+
+
+def _text_windows(table: np.ndarray, sizes: list[int]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in blocks(batch["text"]):
+                values, template, plain, starts, ends, first = templates(block)
+                characters = None
+                for size in sizes:
+                    for _, grams, begin, new in _kinds((values, template, plain), first, size):
+                        at = _passes(table, grams)
+                        at = at[new[at]]
+                        if not len(at):
+                            continue
+                        if characters is None:
+                            characters = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))
+                        text = np.searchsorted(begin, at, "right") - 1
+                        word = (at - begin[text] + first[text])[:, None] + np.arange(size)
+                        origin = characters[block.offsets[text]][:, None]
+                        every = np.arange(word.size).reshape(word.shape)
+                        rows = pa.array(row + text)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch["doc_id"].take(rows), batch["text_key"].take(rows), pa.array(word[:, 0] - first[text]),
+                             pa.array(grams[at].view(np.int64)), _lists(values.view(np.int64), word),
+                             _lists((characters[starts[word]] - origin).ravel(), every),
+                             _lists((characters[ends[word]] - origin).ravel(), every)],
+                            ["doc_id", "text_key", "word", "gram", "text_values", "begins", "ends"])
+    return run
+
+
+def _judge(cover: float, run: int, schema: pa.Schema):
+    """Whether the matching windows of one text and one item hold a copy, and the best one."""
+    def judge(match: pa.Table) -> pa.Table:
+        def flat(name: str) -> np.ndarray:
+            return match[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+        length, size = match["n_words"][0].as_py(), match["size"][0].as_py()
+        place, word = ((match[c].to_numpy()[:, None] + np.arange(size)).ravel() for c in ("place", "word"))
+        item_values, slots = np.zeros(length, np.int64), np.zeros(length, bool)
+        item_values[place], slots[place] = flat("item_values"), flat("slots")
+        words, at = np.unique(word, return_index=True)
+        text_values, begins, ends = (flat(c)[at] for c in ("text_values", "begins", "ends"))
+        pairs = np.unique(np.column_stack([place, word]), axis=0)
+        least = min(cover * length, run)
+        best = None
+        for copy in _alignments(pairs, length, least) if len(np.unique(place)) >= least else ():
+            share = len(np.unique(copy[:, 0])) / length
+            unbroken = len(copy) >= run and (np.ptp(copy, axis=0) == len(copy) - 1).all()
+            if share < cover and not unbroken:
                 continue
-            best = None
-            for copy in _alignments(pairs, length, least):
-                share = len(np.unique(copy[:, 0])) / length
-                unbroken = len(copy) >= run and (np.ptp(copy, axis=0) == len(copy) - 1).all()
-                changed = self._changed(copy, values) if share >= cover or unbroken else None
-                if changed is not None and (best is None or (share, -changed) > best[:2]):
-                    best = share, -changed, int(starts[copy[:, 1].min()]), int(ends[copy[:, 1].max()])
-                if best and best[:2] == (1, 0):
-                    break
-            if best:
-                found.append((int(text), self.items[item], best[0], -best[1], *best[2:]))
-        return found
-
-    def _changed(self, pairs: np.ndarray, values: np.ndarray) -> int | None:
-        """How many values were exchanged, or None if one value became several."""
-        slots = pairs[self.template[pairs[:, 0]] <= _UNIT]
-        swaps = np.unique(np.column_stack([self.values[slots[:, 0]], values[slots[:, 1]]]), axis=0)
-        same = swaps[:, 0] == swaps[:, 1]
-        values_of_item = len(np.unique(swaps[:, 0]))
-        # An exact copy in pieces beside a changed one still counts: then every value also keeps its own.
-        if same.sum() == values_of_item:
-            return 0
-        return int((~same).sum()) if len(swaps) == values_of_item else None
+            of_text = np.searchsorted(words, copy[:, 1])
+            changed = _changed(item_values[copy[:, 0]], text_values[of_text], slots[copy[:, 0]])
+            if changed is not None and (best is None or (share, -changed) > best[:2]):
+                best = share, -changed, int(begins[of_text.min()]), int(ends[of_text.max()])
+            if best and best[:2] == (1, 0):
+                break
+        if best is None:
+            return schema.empty_table()
+        return pa.Table.from_arrays(
+            [match[c].slice(0, 1) for c in ("doc_id", "text_key", "item_id")]
+            + [pa.array([v], schema.field(c).type) for c, v in
+               (("cover", best[0]), ("n_changed", -best[1]), ("start", best[2]), ("length", best[3] - best[2]))],
+            schema=schema)
+    return judge
+
+
+def _changed(item: np.ndarray, text: np.ndarray, slots: np.ndarray) -> int | None:
+    """How many values were exchanged, or None if one value became several or few words are ordinary."""
+    swaps = np.unique(np.column_stack([item[slots], text[slots]]), axis=0)
+    same = swaps[:, 0] == swaps[:, 1]
+    values_of_item = len(np.unique(swaps[:, 0]))
+    # An exact copy in pieces beside a changed one still counts: then every value also keeps its own.
+    if same.sum() == values_of_item:
+        return 0
+    return int((~same).sum()) if len(swaps) == values_of_item and (~slots).sum() * ORDINARY >= len(slots) else None
 
 
 def _alignments(pairs: np.ndarray, length: int, least: float) -> Iterator[np.ndarray]:
@@ -208,15 +270,25 @@ def _alignments(pairs: np.ndarray, length: int, least: float) -> Iterator[np.nda
     yield pairs
 
 
-def _indexes(benchmark: DataFrame, words: int) -> Iterator[Index]:
-    """The benchmark in blocks of about ``BLOCK_WORDS`` words."""
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + total // (5 * BLOCK_WORDS)
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        if rows:
-            yield Index.of([r["item_id"] for r in rows], [r["text"] for r in rows], words)
+def _leaks(docs: DataFrame, benchmark: DataFrame, words: int, cover: float, run: int) -> DataFrame:
+    """The rows of :func:`find_leaks`, with a hash of the document's text."""
+    bound_batches(docs.sparkSession)
+    id_type, item_type = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
+    items = stored(benchmark.where("text IS NOT NULL").select("item_id", F.xxhash64("text").alias("item_key"), "text").mapInArrow(
+        _item_windows(words), f"item_id {item_type.simpleString()}, item_key bigint, n_words bigint, size bigint, "
+        "place bigint, gram bigint, item_values array<bigint>, slots array<boolean>"), "benchmark-windows")
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        _text_windows(_filter(items), sizes), f"doc_id {id_type.simpleString()}, text_key bigint, word bigint, gram bigint, "
+        "text_values array<bigint>, begins array<bigint>, ends array<bigint>")
+    matches = (found.withColumn("part", F.pmod("text_key", F.lit(PARTS)))
+               .join(items.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint")))),
+                     ["gram", "part"]))
+    schema = StructType([StructField("doc_id", id_type), StructField("text_key", LongType()), StructField("item_id", item_type),
+                         StructField("cover", DoubleType()), StructField("n_changed", IntegerType()),
+                         StructField("start", IntegerType()), StructField("length", IntegerType())])
+    return matches.groupBy("doc_id", "text_key", "item_id", "item_key").applyInArrow(
+        _judge(cover, run, to_arrow_schema(schema)), schema)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: float = 0.5,
@@ -229,51 +301,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: flo
     were exchanged), and the matching part's start and length in characters.
     Shorter items match as a whole;
     those under five words prove nothing and are left out, as are null texts.
-    Repeated or null doc_ids are rows of their own; other columns are ignored.
+    Repeated or null doc_ids with different texts are documents of their own; rows equal
+    in both count once. Other columns are ignored.
     """
-    bound_batches(docs.sparkSession)
-    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-              f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, "
-              "cover double, n_changed int, start int, length int")
-    result = docs.sparkSession.createDataFrame([], schema)
-
-    def scan(index: Index):
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, block in blocks(batch["text"]):
-                    found = index.leaks(block, cover, run)
-                    if not found:
-                        continue
-                    text, item, share, changed, start, end = zip(*found)
-                    characters = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))
-                    begin = characters[list(start)] - characters[block.offsets[list(text)]]
-                    size = characters[list(end)] - characters[list(start)]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array([row + t for t in text])), pa.array(item), pa.array(share),
-                         pa.array(changed, pa.int32()), pa.array(begin, pa.int32()), pa.array(size, pa.int32())],
-                        ["doc_id", "item_id", "cover", "n_changed", "start", "length"])
-        return each
-
-    for index in _indexes(benchmark, words):
-        result = result.unionByName(docs.select("doc_id", "text").mapInArrow(scan(index), schema))
-    return result
+    return _leaks(docs, benchmark, words, cover, run).drop("text_key")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, words: int = 8, cover: float = 0.5,
                 run: int = 50) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, as :func:`find_leaks` finds them."""
-    bound_batches(docs.sparkSession)
-    at = docs.columns.index("text")
-
-    def keep(index: Index):
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = np.ones(batch.num_rows, bool)
-                for row, block in blocks(batch.column(at)):
-                    clean[[row + leak[0] for leak in index.leaks(block, cover, run)]] = False
-                yield batch.filter(pa.array(clean))
-        return each
-
-    for index in _indexes(benchmark, words):
-        docs = docs.mapInArrow(keep(index), docs.schema)
-    return docs
+    """The rows of ``docs`` whose text holds no benchmark item, as :func:`find_leaks` finds them.
+
+    Null and empty texts stay, and so does every repeated row of a clean document.
+    """
+    leaked = stored(_leaks(docs, benchmark, words, cover, run).select("doc_id", "text_key").distinct(), "leaked")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key"))
+    return rows.join(leaked, (F.col("key") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")),
+                     "left_anti").select("row.*")
