@@ -4,7 +4,8 @@ The best split of a word into vocabulary entries is found from left to right:
 the score of a prefix is that of a shorter prefix plus the last entry's. Words
 that begin alike share these scores, so distinct pre-tokens go into a trie
 whose nodes keep the prefix's best score and its number of tokens. Each node is
-computed once; a word's count is read at its terminal node.
+computed once; a word's count is read at its terminal node. A very long word
+shares its prefixes with no other: it is scanned alone, which takes time in proportion to its length.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import DataFrame
 from carrel.llm.bpe import PATTERN, new_words, read_ranks
 from carrel.llm.textscan import VALUES_AS_WRITTEN, Block, bound_batches
 
+#: Bytes from which on a word is scanned alone, and how many of them at once.
+LONG_WORD = 1_000
+SCANNED = 1 << 18
+
 
 def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Count the tokens of every whole text of ``docs (doc_id, text)``.
@@ -70,6 +75,8 @@ class Counter:
         self._entries = hashes[order]
         self._scores = np.array([scores[token] for token in tokens])[order]
         self._lengths = sorted({len(token) for token in tokens})
+        self._maybe = np.zeros(1 << 20, bool)
+        self._maybe[hashes >> np.uint64(44)] = True
 
     def count(self, texts: list[str]) -> Iterator[tuple[int, int]]:
         """Pre-tokens and tokens of each text.
@@ -100,9 +107,42 @@ class Counter:
 
     def _tokens(self, pretokens: list[str]) -> np.ndarray:
         """Tokens in the best split of each pre-token; of equal splits, the one with fewer."""
-        counts = self._trie(sorted({p.encode() for p in pretokens}))
+        words = {p.encode() for p in pretokens}
+        long = {word for word in words if len(word) > LONG_WORD}
+        counts = self._trie(sorted(words - long)) | {word: self._alone(word) for word in long}
         return np.array([counts[p.encode()] for p in pretokens], np.int64)
 
+    def _alone(self, word: bytes) -> int:
+        """The count of one long word: first all entries in it are found, then its prefixes are scored."""
+        block = Block(np.frombuffer(word, np.uint8), np.array([0]), VALUES_AS_WRITTEN)
+        longest = self._lengths[-1]
+        scores, counts = [0.0], [0]
+        for begin in range(0, len(word), SCANNED):
+            found = []
+            for length in self._lengths:
+                ends = np.arange(max(begin + 1, length), min(begin + SCANNED, len(word)) + 1)
+                last = block.hashes(ends - length, ends)
+                maybe = self._maybe[last >> np.uint64(44)]
+                ends, last = ends[maybe], last[maybe]
+                place = np.minimum(np.searchsorted(self._entries, last), len(self._entries) - 1)
+                hit = self._entries[place] == last
+                found.append((ends[hit], np.full(hit.sum(), length), self._scores[place[hit]]))
+            ends, lengths, added = map(np.concatenate, zip(*found))
+            order = np.argsort(ends, kind="stable")
+            # ``scores`` and ``counts`` begin ``base`` bytes into the word.
+            base = begin + 1 - len(scores)
+            for end, length, more in zip(ends[order].tolist(), lengths[order].tolist(), added[order].tolist()):
+                before = end - length - base
+                score, n = scores[before] + more, counts[before] + 1
+                if end - base == len(scores):
+                    scores.append(score)
+                    counts.append(n)
+                elif score > scores[-1] or (score == scores[-1] and n < counts[-1]):
+                    scores[-1], counts[-1] = score, n
+            result = counts[-1]
+            scores, counts = scores[-longest:], counts[-longest:]
+        return result
+
     def _trie(self, words: list[bytes]) -> dict[bytes, int]:
         """The counts at the terminal nodes of a trie of distinct sorted ``words``.
 

@@ -103,3 +103,14 @@ def test_token_counts_equal_those_of_all_splits(spark):
     got = token_counts.count_tokens(rows, RANKS).collect()
     assert sorted(r[1:] for r in got) == [(0, 0, 0), (0, 0, 0), (2, 2, 9)]
     assert token_counts.count_tokens(rows.limit(0), RANKS).collect() == []
+
+
+def test_long_words_are_counted_like_short_ones(monkeypatch):
+    counter = token_counts.Counter(token_counts.unigram_scores(read_ranks(RANKS)))
+    rng = random.Random(4)
+    words = [("".join(rng.choices("acgtéth", k=n))).encode() for n in (1, 5, 300, 1500)] + [b"a" * 900]
+    monkeypatch.setattr(token_counts, "SCANNED", 130)
+    assert {word: counter._alone(word) for word in words} == counter._trie(sorted(words))
+    monkeypatch.undo()
+    (pretokens, tokens), = counter.count(["".join(rng.choices("ACGT", k=1_000_000))])
+    assert pretokens == 1 and 300_000 < tokens < 1_000_000
