@@ -36,7 +36,6 @@ INSULTS = ["idiot", "moron", "stupid", "dumb", "loser", "pathetic", "worthless",
 SECOND_PERSON = ["you", "your", "yours", "yourself", "u", "ur", "tu", "toi", "te", "vous", "votre", "du", "dich",
                  "dir", "dein", "deine", "euch", "tú", "ti", "usted", "vosotros", "ustedes"]
 PREFIXES = (4, 5, 6)
-MOST_TERMS = 2_000
 FEATURES = ["log_words", "given", "given_share", "learned", "learned_share", "near_you", "you_share",
             "capitals", "exclaims", "marks", "obfuscated"]
 
@@ -79,10 +78,38 @@ class Terms:
 _GIVEN, _YOU = Terms(INSULTS), Terms(SECOND_PERSON)
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters; typographic marks outside ASCII do not.
+
+    Such marks are U+0080 to U+00BF (``«``, ``¿``, no-break space), U+2000 to
+    U+207F (curly quotes, dashes, ellipsis) and U+3000 to U+303F.
+    """
+    inside = _LETTER[data]
+    two = np.flatnonzero(data == 0xC2)
+    three = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] >> 1 == 0x40) | (data[:-2] == 0xE3) & (data[1:-1] == 0x80))
+    for at in (two, two + 1, three, three + 1, three + 2):
+        inside[at] = False
+    return inside
+
+
+def _with_small_accents(block: Block) -> Block:
+    """The block with the capitals from U+00C0 to U+00DE made small, 32 places further on."""
+    data = block.data
+    second = 1 + np.flatnonzero((data[:-1] == 0xC3) & (data[1:] <= 0x9E) & (data[1:] != 0x97))
+    if not len(second):
+        return block
+    data = data.copy()
+    data[second] += 32
+    return Block(data, block.offsets)
+
+
 def toxic_features(block: Block, learned: Terms) -> np.ndarray:
     """``FEATURES`` of each text of a lower-cased block."""
+    capitals = block.count(_UPPER[block.data])
+    block = _with_small_accents(block)
     data = block.data
-    starts, ends = block.runs(_LETTER[data])
+    letters = _letters(data)
+    starts, ends = block.runs(letters)
     first = np.searchsorted(starts, block.offsets)
     n_words = np.maximum(np.diff(first), 1)
     given = _GIVEN.among(block, starts, ends)
@@ -95,7 +122,6 @@ def toxic_features(block: Block, learned: Terms) -> np.ndarray:
         after = np.searchsorted(you, insults)
         for other in (you[np.minimum(after, len(you) - 1)], you[np.maximum(after - 1, 0)]):
             near |= (np.abs(other - insults) <= 5) & (text[other] == text[insults])
-    letters = _LETTER[data]
     hidden = np.zeros(len(data), bool)
     hidden[1:-1] = letters[:-2] & _MASK[data][1:-1] & letters[2:]
     count = lambda words: block.within(starts[words])
@@ -104,15 +130,14 @@ def toxic_features(block: Block, learned: Terms) -> np.ndarray:
         np.log1p(n_words), count(np.flatnonzero(given)), count(np.flatnonzero(given)) / n_words,
         count(np.flatnonzero(hits)), count(np.flatnonzero(hits)) / n_words,
         count(insults[near]) / n_words, count(you) / n_words,
-        block.count(_UPPER[data]) / size, block.count((data == 33) | (data == 63)) / n_words,
+        capitals / size, block.count((data == 33) | (data == 63)) / n_words,
         block.count(~letters & ~SPACE[data]) / size, block.count(hidden) / n_words]).astype(np.float64)
 
 
 def learn_terms(texts: DataFrame) -> tuple[list[str], list[str], list[str]]:
     """Terms that mark toxic texts, from ``texts (text, toxic, half)``.
 
-    Returns the lexicon of half 0, of half 1 and of both, each with at most
-    ``MOST_TERMS`` terms. Near copies would count one text's words many times;
+    Returns the lexicon of half 0, of half 1 and of both. Near copies would count one text's words many times;
     of texts with the same smallest hash over their word triples, one counts.
     """
     kept = texts.mapInArrow(_terms, "toxic int, half bigint, mark bigint, terms array<string>").dropDuplicates(
@@ -136,7 +161,7 @@ def learn_terms(texts: DataFrame) -> tuple[list[str], list[str], list[str]]:
         least = 2 * math.log(max(1000 * (toxic + clean) ** 0.5, 2)) - 4
         found = counts.where((a >= 2) & (a / toxic > 10 * b / clean)).select("term", surprise.alias("surprise"))
         lexicons.append([r["term"] for r in found.where(F.col("surprise") > least)
-                        .orderBy(F.desc("surprise"), "term").limit(MOST_TERMS).collect()])
+                        .orderBy("term").collect()])
     return tuple(lexicons)
 
 
@@ -218,7 +243,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5, sample: int = 10_000) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose toxicity score stays below ``limit``."""
+    """The rows of ``docs``, with all columns, whose toxicity score stays below ``limit``.
+
+    A null text is scored as an empty one; repeated rows are scored alike.
+    """
     scorer, at = fit_scorer(docs, labels, sample), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,3 +97,11 @@ def test_no_labels_and_no_documents(spark):
     assert [r.kept for r in apply_quality_rules(docs, none).collect()] == [False, False]
     for f in (score_toxicity, classify_quality, apply_quality_rules):
         assert f(docs.limit(0), none).collect() == []
+
+
+def test_insults_are_found_beside_typographic_marks_and_in_capitals(spark):
+    # Insults made up for the test.
+    texts = ["“idiot”", "idiot…", "l’idiot", "«\u00a0idiot\u00a0»", "IMBÉCILE", "¿Idiota?", "idiot—yes", "idiotée", "×", "É", "fine…", "Â", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    none = spark.createDataFrame([], "doc_id bigint, toxic int")
+    assert [r.doc_id for r in score_toxicity(docs, none).orderBy("doc_id").collect() if r.score] == list(range(7))
