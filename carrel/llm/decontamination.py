@@ -38,9 +38,7 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards
 SHORTEST = 5
 #: One word in so many must be ordinary, neither number nor name nor unit, where values may differ.
 ORDINARY = 3
-FILTER_BITS = 1 << 26
-#: Windows that very many documents hold are joined in so many parts.
-PARTS = 16
+FILTER_BITS = 1 << 25
 
 _byte = np.arange(256)
 _DIGIT = (_byte >= 48) & (_byte <= 57)
@@ -173,7 +171,7 @@ def _text_windows(table: np.ndarray, sizes: list[int]):
                         if not len(at):
                             continue
                         if characters is None:
-                            characters = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))
+                            characters = np.append(np.int32(0), np.cumsum((block.data & 0xC0) != 0x80, dtype=np.int32))
                         text = np.searchsorted(begin, at, "right") - 1
                         word = (at - begin[text] + first[text])[:, None] + np.arange(size)
                         origin = characters[block.offsets[text]][:, None]
@@ -280,10 +278,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, words: int, cover: float, run:
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _text_windows(_filter(items), sizes), f"doc_id {id_type.simpleString()}, text_key bigint, word bigint, gram bigint, "
-        "text_values array<bigint>, begins array<bigint>, ends array<bigint>")
-    matches = (found.withColumn("part", F.pmod("text_key", F.lit(PARTS)))
-               .join(items.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint")))),
-                     ["gram", "part"]))
+        "text_values array<bigint>, begins array<int>, ends array<int>")
+    matches = found.join(items, "gram")
     schema = StructType([StructField("doc_id", id_type), StructField("text_key", LongType()), StructField("item_id", item_type),
                          StructField("cover", DoubleType()), StructField("n_changed", IntegerType()),
                          StructField("start", IntegerType()), StructField("length", IntegerType())])
