@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.operators import approx, booking, forecast, reports, risk
+from carrel.operators import approx, booking, contacts, forecast, reports, risk
 from carrel.plans.booking import CANCEL_BOOKINGS_SQL
 from carrel.session import cut_lineage
 from carrel.sources.booking_log import book_requests, decode_booking_log
@@ -15,6 +15,9 @@ from carrel.sources.tables import Tables, write_table
 
 SNAPSHOT_AT = datetime(2024, 12, 9)
 TRAIN_UNTIL = datetime(2024, 11, 25)
+TRACE_SINCE = datetime(2024, 11, 25)
+# The front desk's account books for visitors who walk in.
+KIOSK_USER = 2
 
 
 def approx_distinct_users_per_room_day(spark: SparkSession, root: str) -> DataFrame:
@@ -154,3 +157,9 @@ FROM k WHERE n >= 2 AND user_id IS NOT NULL GROUP BY user_id, period
 def simultaneous_seat_holds(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which one user holds several seats at once, to spot hoarding and shared accounts."""
     return reports.simultaneous_seat_holds(Tables(spark, root).reservations)
+
+
+def trace_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Whom one infected user may have infected in the study rooms, and when at the earliest."""
+    t = Tables(spark, root)
+    return contacts.trace_contacts(contacts.presence(t.reservations, t.seats, TRACE_SINCE, (KIOSK_USER,)))
