@@ -39,6 +39,7 @@ SHORTEST = 5
 #: One word in so many must be ordinary, neither number nor name nor unit, where values may differ.
 ORDINARY = 3
 FILTER_BITS = 1 << 25
+SLICE = 1 << 16
 
 _byte = np.arange(256)
 _DIGIT = (_byte >= 48) & (_byte <= 57)
@@ -93,16 +94,10 @@ def templates(block: Block) -> tuple[np.ndarray, ...]:
     return values, template, plain, starts, ends, first
 
 
-def _kinds(words: tuple[np.ndarray, ...], first: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Hashes of the windows of each reading of the words, and which of them no earlier reading has."""
-    seen: list[np.ndarray] = []
-    for reading in words:
-        grams, begin = windows(reading, first, size)
-        new = np.ones(len(grams), bool)
-        for earlier in seen:
-            new &= grams != earlier
-        seen.append(grams)
-        yield reading, grams, begin, new
+def _new(readings: tuple[np.ndarray, ...], k: int, word: np.ndarray) -> np.ndarray:
+    """Which windows of reading ``k`` differ from those of all earlier readings."""
+    return np.logical_and.reduce([(readings[k][word] != earlier[word]).any(axis=1) for earlier in readings[:k]]
+                                 or [np.ones(len(word), bool)])
 
 
 def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
@@ -117,11 +112,12 @@ def _item_windows(words: int):
                 values, template, plain, _, _, first = templates(block)
                 n_words = np.diff(first)
                 for size in range(SHORTEST, words + 1):
-                    for reading, grams, begin, new in _kinds((values, template, plain), first, size):
-                        at = np.flatnonzero(new)
+                    for k, reading in enumerate(readings := (values, template, plain)):
+                        grams, begin = windows(reading, first, size)
+                        at = np.arange(len(grams))
                         item = np.searchsorted(begin, at, "right") - 1
                         word = (at - begin[item] + first[item])[:, None] + np.arange(size)
-                        keep = ((np.minimum(n_words[item], words) == size)
+                        keep = (_new(readings, k, word) & (np.minimum(n_words[item], words) == size)
                                 & ((reading[word] > _UNIT).sum(axis=1) * ORDINARY >= size))
                         at, item, word = at[keep], item[keep], word[keep]
                         rows = pa.array(row + item)
@@ -154,35 +150,43 @@ def _passes(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
         bit = some & np.uint64(FILTER_BITS - 1)
         return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    at = np.flatnonzero(marked(grams))
+    # Slices keep what is computed on the way small, however long a text is.
+    at = np.concatenate([begin + np.flatnonzero(marked(grams[begin:begin + SLICE]))
+                         for begin in range(0, len(grams), SLICE)] or [np.zeros(0, np.int64)])
     return at[marked(grams[at] >> np.uint64(32))]
 
 
 def _text_windows(table: np.ndarray, sizes: list[int]):
+    def scan(batch: pa.RecordBatch, row: int, block: Block) -> Iterator[pa.RecordBatch]:
+        values, template, plain, starts, ends, first = templates(block)
+        characters = None
+        for size in sizes:
+            for k, reading in enumerate(readings := (values, template, plain)):
+                grams, begin = windows(reading, first, size)
+                at = _passes(table, grams)
+                text = np.searchsorted(begin, at, "right") - 1
+                word = (at - begin[text] + first[text])[:, None] + np.arange(size)
+                new = _new(readings, k, word)
+                at, text, word = at[new], text[new], word[new]
+                if not len(at):
+                    continue
+                if characters is None:
+                    characters = np.append(np.int32(0), np.cumsum((block.data & 0xC0) != 0x80, dtype=np.int32))
+                origin = characters[block.offsets[text]][:, None]
+                every = np.arange(word.size).reshape(word.shape)
+                rows = pa.array(row + text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(rows), batch["text_key"].take(rows), pa.array(word[:, 0] - first[text]),
+                     pa.array(grams[at].view(np.int64)), _lists(values.view(np.int64), word),
+                     _lists((characters[starts[word]] - origin).ravel(), every),
+                     _lists((characters[ends[word]] - origin).ravel(), every)],
+                    ["doc_id", "text_key", "word", "gram", "text_values", "begins", "ends"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in blocks(batch["text"]):
-                values, template, plain, starts, ends, first = templates(block)
-                characters = None
-                for size in sizes:
-                    for _, grams, begin, new in _kinds((values, template, plain), first, size):
-                        at = _passes(table, grams)
-                        at = at[new[at]]
-                        if not len(at):
-                            continue
-                        if characters is None:
-                            characters = np.append(np.int32(0), np.cumsum((block.data & 0xC0) != 0x80, dtype=np.int32))
-                        text = np.searchsorted(begin, at, "right") - 1
-                        word = (at - begin[text] + first[text])[:, None] + np.arange(size)
-                        origin = characters[block.offsets[text]][:, None]
-                        every = np.arange(word.size).reshape(word.shape)
-                        rows = pa.array(row + text)
-                        yield pa.RecordBatch.from_arrays(
-                            [batch["doc_id"].take(rows), batch["text_key"].take(rows), pa.array(word[:, 0] - first[text]),
-                             pa.array(grams[at].view(np.int64)), _lists(values.view(np.int64), word),
-                             _lists((characters[starts[word]] - origin).ravel(), every),
-                             _lists((characters[ends[word]] - origin).ravel(), every)],
-                            ["doc_id", "text_key", "word", "gram", "text_values", "begins", "ends"])
+                # What a block needs is freed before the next one.
+                yield from scan(batch, row, block)
     return run
 
 
