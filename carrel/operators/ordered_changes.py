@@ -60,6 +60,15 @@ def _existing(at: str = "at") -> Column:
             & (F.col("died").isNull() | (F.col("died") >= F.col(at))))
 
 
+def _mentioned(rows: DataFrame, column: str, asked: DataFrame) -> DataFrame:
+    """Those of the few ids ``asked (id)`` that ``rows`` have in ``column``.
+
+    A large table streams past the ids asked for and is neither sorted nor held in memory.
+    """
+    return (rows.select(F.col(column).alias("id"))
+            .join(asked.select("id").hint("shuffle_hash"), "id", "left_semi").distinct())
+
+
 class OrderedChanges:
     """The outcome of all ``commands`` on five stored ``tables``.
 
@@ -104,8 +113,8 @@ class OrderedChanges:
 
     @cached_property
     def _seat_ends(self) -> DataFrame:
-        used = self.tables["reservations"].select(F.col("seat_id").alias("id"))
-        return (self._deleted("delete_seat").join(used, "id", "left_anti")
+        asks = self._deleted("delete_seat")
+        return (asks.join(_mentioned(self.tables["reservations"], "seat_id", asks), "id", "left_anti")
                 .join(self._begun("seats", self._seats_asked, "room_id"), "id").filter("born IS NULL OR born < at")
                 .groupBy("id").agg(F.min("at").alias("died"), F.first("room_id").alias("room_id"), F.first("born").alias("born")))
 
@@ -133,8 +142,8 @@ class OrderedChanges:
     def _user_ends(self) -> DataFrame:
         asks = self._deleted("delete_user")
         for table in ("reservations", "violations"):
-            asks = asks.join(self.tables[table].select(F.col("user_id").alias("id")), "id", "left_anti")
-        accused = self._with_reservation(self._of("create_violation")).filter("has_reservation").select(
+            asks = asks.join(_mentioned(self.tables[table], "user_id", asks), "id", "left_anti")
+        accused = self._of("create_violation").join(self._with_reservation, "seq", "left_semi").select(
             F.col("user_id").alias("id"), "at", F.lit(True).alias("accuses"))
         first = lambda c: F.min(F.when(c, F.col("at")))
         return (asks.withColumn("accuses", F.lit(False)).unionByName(accused)
@@ -142,13 +151,13 @@ class OrderedChanges:
                 .groupBy("id").agg(first(~F.col("accuses")).alias("died"), first(F.col("accuses")).alias("accused"))
                 .filter("died IS NOT NULL AND (accused IS NULL OR died < accused)").select("id", "died"))
 
-    def _with_reservation(self, commands: DataFrame) -> DataFrame:
-        """Add whether the reservation that a request names is stored. None are created or deleted here."""
-        known = self.tables["reservations"].select(F.lower("id").alias("_named"), F.lit(True).alias("_known")).distinct()
-        named = F.lower(F.when(_route("create_violation"), F.col("reservation_id"))
-                        .when(_route("set_reservation_status"), F.col("target_id")))
-        return (commands.withColumn("_named", named).join(known, "_named", "left")
-                .withColumn("has_reservation", F.col("_known").isNotNull()).drop("_named", "_known"))
+    @cached_property
+    def _with_reservation(self) -> DataFrame:
+        """The seq of each request that names a stored reservation. None are created or deleted here."""
+        named = self._of("create_violation", "set_reservation_status").select("seq", F.lower(
+            F.when(_route("create_violation"), F.col("reservation_id")).otherwise(F.col("target_id"))).alias("id"))
+        stored = _mentioned(self.tables["reservations"].select(F.lower("id").alias("id")), "id", named)
+        return cut_lineage(named.join(stored, "id", "left_semi").select("seq"))
 
     @cached_property
     def _names(self) -> DataFrame:
@@ -171,7 +180,7 @@ class OrderedChanges:
         host = lambda lives, key: lives.select(F.col("id").alias(key), "born", "died")
         seats_asked = self._seats_asked.join(host(rooms, "room_id"), "room_id").filter(_existing()).drop("born", "died")
         seats = self._begun("seats", seats_asked).join(self._seat_ends.select("id", "died"), "id", "left")
-        accused = (self._with_reservation(self._created("create_violation")).filter("has_reservation")
+        accused = (self._created("create_violation").join(self._with_reservation, "seq", "left_semi")
                    .join(host(users, "user_id"), "user_id").filter(_existing()).drop("born", "died"))
         violations = self._begun("violations", accused).withColumn(
             "died", F.lit(None).cast(self.commands.schema["at"].dataType))
@@ -194,23 +203,27 @@ class OrderedChanges:
         """All requests with ``outcome`` (``applied``, or why not) and ``rows_changed``."""
         table = reduce(lambda c, item: c.when(_route(item[0]), F.lit(item[1][0])), NEEDS.items(), F)
         key = reduce(lambda c, item: c.when(_route(item[0]), F.col(item[1][1])), NEEDS.items(), F)
-        found = (self.commands.withColumn("table", table).withColumn("id", key)
+        # Requests that need no row look up their own number in no table: without a key, all would meet in one task.
+        needs = (F.col("refusal") == "") & table.isNotNull()
+        found = (self.commands.withColumn("table", F.when(needs, table).otherwise(""))
+                 .withColumn("id", F.when(needs, key).otherwise(F.col("seq")))
                  .join(self.lives.withColumn("known", F.lit(True)), ["table", "id"], "left")
-                 .withColumn("exists", F.col("table").isNull() | (F.col("known").isNotNull() & _existing())).drop("id"))
+                 .withColumn("exists", (F.col("table") == "") | (F.col("known").isNotNull() & _existing())).drop("id"))
         missing = reduce(lambda c, item: c.when(_route(item[0]), F.lit(item[1])), MISSING.items(), F).otherwise("not_found")
         deletes = _route("delete_user", "delete_room", "delete_seat")
         needs_reservation = _route("create_violation", "set_reservation_status")
         outcome = (F.when(F.col("refusal") != "", F.col("refusal"))
                    .when(~F.col("exists"), missing)
                    .when(deletes & ~F.col("died").eqNullSafe(F.col("at")), F.lit("referenced"))
-                   .when(needs_reservation & ~F.col("has_reservation"), F.when(
+                   .when(needs_reservation & F.col("has_reservation").isNull(), F.when(
                        _route("create_violation"), "reservation_not_found").otherwise("not_found"))
                    .when(~F.coalesce("granted", F.lit(True)), F.lit("duplicate")).otherwise("applied"))
         changed = (F.when(F.col("outcome") != "applied", 0).when(_route("seat_layout"), F.size("seats"))
                    .when(_route("overwrite_seats"), F.coalesce("n_overwritten", F.lit(0))).otherwise(1))
         n = self.overwritten.groupBy("seq").agg(F.count("*").alias("n_overwritten"))
         return cut_lineage(
-            self._with_reservation(found).join(self._names, "seq", "left").join(n, "seq", "left")
+            found.join(self._with_reservation.withColumn("has_reservation", F.lit(True)), "seq", "left")
+            .join(self._names, "seq", "left").join(n, "seq", "left")
             .withColumn("outcome", outcome).withColumn("rows_changed", changed.cast("bigint"))
             .drop("table", "born", "died", "known", "exists", "granted", "has_reservation", "n_overwritten", "refusal"))
 

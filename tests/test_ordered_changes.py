@@ -296,3 +296,15 @@ def test_changes_lead_from_the_stored_to_the_next_tables(spark, scratch_dir):
     admin.run_sync_changed_rows(spark, root, scratch_dir + "/copies")
     runs = [spark.read.parquet(p).count() for p in sorted(glob.glob(scratch_dir + "/copies/changes/*"))]
     assert runs == [len(rows), 0]
+
+
+def test_stored_rows_are_sought_by_hash_and_never_sorted(spark):
+    tables = {t: spark.createDataFrame([], S.TABLES[t]) for t in TABLES} | {"reservations": spark.createDataFrame(
+        [(f"00000000-0000-4000-8000-{i:012d}", i % 3, 7, EPOCH, EPOCH, "reserved", EPOCH, EPOCH) for i in range(300)],
+        S.TABLES["reservations"]), "users": spark.createDataFrame(
+        [(i, str(i), "x", "student", "d", "e@f.g", EPOCH) for i in range(1, 6)], S.TABLES["users"])}
+    log = spark.createDataFrame([(i, EPOCH, 1, "delete_user", str(i), None) for i in range(1, 6)], S.TABLES["admin_requests"])
+    changes = OrderedChanges(tables, decode_admin_requests(log).selectExpr("*", "true AS numbered"), "pepper", "secret")
+    assert sorted(r.id for r in changes._user_ends.collect()) == [3, 4, 5]
+    plan = changes._user_ends._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") >= 2 and "LeftSemi, BuildRight" in plan
