@@ -131,7 +131,8 @@ def alternative_seats(verdicts: DataFrame, reservations: DataFrame, seats: DataF
     in_room = open_seats.groupBy("room_id").agg(F.collect_list("seat_id").alias("_open"))
     none = F.array().cast("array<bigint>")
     free = F.array_except(F.coalesce("_open", none), F.coalesce("_busy", none))
-    return (refused.join(in_room, "room_id", "left").join(busy, "seq", "left")
+    # The rooms' long lists come last, so that they are not dealt out once per request.
+    return (refused.join(busy, "seq", "left").join(in_room, "room_id", "left")
             .select("seq", "room_id", F.size(free).cast("bigint").alias("free_seats"),
                     F.array_min(free).alias("alternative_seat_id")))
 

@@ -60,3 +60,15 @@ def test_frequent_requesters_ignore_copies(spark):
     log = spark.createDataFrame([(1, n) for n in range(5)] + [(2, 5)] * 10 + [(n, n) for n in range(6, 200)],
                                 "user_id long, seq long")
     assert [tuple(r) for r in approx.frequent_requesters(log, 0.02).collect()] == [(1, 5.0)]
+
+
+def test_lists_of_seats_are_joined_to_requests_last(spark):
+    seats = spark.createDataFrame([(1, 1, "A", True, True), (2, 1, "B", True, True)], S.SEATS)
+    verdicts = spark.createDataFrame(
+        [(1, DAY, 1, at(9), at(10), "conflict")],
+        "seq long, ts timestamp_ntz, seat_id long, start_time timestamp_ntz, end_time timestamp_ntz, verdict string")
+    found = booking.alternative_seats(verdicts, bookings(spark, [("a", 1, 1, at(9), at(10), "reserved", NEVER)]), seats)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "room_id" in joins[0] and "seq" in joins[1]
