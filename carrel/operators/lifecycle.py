@@ -49,8 +49,8 @@ EPOCH = datetime(1970, 1, 1)
 NEVER_US = 0
 
 WALK_SCHEMA = ("row_type string, seq long, verdict string, bkey string, book_seq long, "
-               "status string, checkin_us long")
-OUT_COLUMNS = ["row_type", "seq", "verdict", "bkey", "book_seq", "status", "checkin_us"]
+               "status string, checkin_us long, kind string, t_us long, claimed string")
+OUT_COLUMNS = ["row_type", "seq", "verdict", "bkey", "book_seq", "status", "checkin_us", "kind", "t_us", "claimed"]
 # State of a booking between runs: the stored columns, the request that
 # accepted it (null for stored bookings), and the id requests may name it by
 # (null for a booking accepted without a client-chosen id).
@@ -154,7 +154,7 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
     def finish(chain: _Chain, out: list) -> None:
         fire(chain, replay_end_us, inclusive=True)
         for key, b in chain.bookings.items():
-            out.append(("booking", None, None, key, b["book_seq"], b["status"], b["checkin"]))
+            out.append(("booking", None, None, key, b["book_seq"], b["status"], b["checkin"], None, None, None))
 
     def walk(batches):
         current = None
@@ -164,9 +164,9 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
             cols = [pdf[c].to_numpy() for c in (
                 "seat_id", "_chain", "etype", "t_us", "seq", "kind", "rid", "start_us", "end_us",
                 "status", "checkin_us", "user_id", "user_ok", "dup", "code", "room_code", "bkey",
-                "book_seq")]
+                "book_seq", "_stored_id")]
             for (seat, ch, etype, t, seq, kind, rid, start, end, status, checkin, user, user_ok, dup,
-                 code, room_code, bkey, book_seq) in zip(*cols):
+                 code, room_code, bkey, book_seq, stored_id) in zip(*cols):
                 if (seat, ch) != current:
                     if current is not None:
                         finish(chain, out)
@@ -192,7 +192,9 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
                             "rid": rid, "book_seq": int(seq), "start": int(start), "end": int(end),
                             "status": "reserved", "checkin": NEVER_US, "user": user,
                             "room_code": room_code})
-                    out.append(("verdict", int(seq), verdict, None, None, None, None))
+                    # The new reservation id that a request has a right to, if no earlier one took it.
+                    claimed = rid if verdict in ("accepted", "duplicate") and not stored_id else None
+                    out.append(("verdict", int(seq), verdict, None, None, None, None, kind, int(t), claimed))
                     continue
                 target = chain.by_rid.get(rid)
                 b = chain.bookings[target] if target is not None else None
@@ -222,7 +224,7 @@ def _make_walk(policy: Policy, replay_start_us: int, replay_end_us: int):
                         verdict = "checked_in"
                         b["status"] = "completed"
                         b["checkin"] = int(t)
-                out.append(("verdict", int(seq), verdict, None, None, None, None))
+                out.append(("verdict", int(seq), verdict, None, None, None, None, kind, int(t), None))
             yield pd.DataFrame(out, columns=OUT_COLUMNS)
         if current is not None:
             out = []
@@ -255,7 +257,7 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
         .when(~F.col("_open"), "seat_unavailable").otherwise("ok"))
     known_users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_ok"))
     stored_ids = (state.filter(F.col("match_id").isNotNull())
-                  .select(F.col("match_id").alias("rid"), F.lit(True).alias("_stored_id")).distinct())
+                  .select(F.col("match_id").alias("rid")).distinct().withColumn("_stored_id", F.lit(True)))
     candidates = (books.filter(F.col("verdict") == "ok")
                   .join(known_users, "user_id", "left")
                   .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))
@@ -331,41 +333,38 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
         "user_id", F.lit(True).alias("user_ok"), F.lit(False).alias("_stored_id"), "code",
         F.lit(None).cast("string").alias("room_code"), F.lit(None).cast("string").alias("bkey"),
         F.lit(None).cast("long").alias("book_seq"))
-    unrouted = pending.join(targets.select("rid").distinct(), "rid", "left_anti") \
-        .select("seq", F.lit("not_found").alias("verdict"))
 
     walk = _make_walk(policy, _micros_of(start), _micros_of(end))
     events = cut_lineage(init_rows.unionByName(book_rows).unionByName(command_rows))
-    forced = events.sparkSession.createDataFrame([], "seq long")
+    forced = None
     while True:
-        marked = (events.join(forced.withColumn("_forced", F.lit(True)), "seq", "left")
-                  .withColumn("dup", F.col("_stored_id") | F.coalesce(F.col("_forced"), F.lit(False)))
-                  .drop("_forced", "_stored_id"))
+        if forced is None:
+            marked = events.withColumn("dup", F.col("_stored_id"))
+        else:
+            marked = (events.join(forced.withColumn("_forced", F.lit(True)), "seq", "left")
+                      .withColumn("dup", F.col("_stored_id") | F.coalesce(F.col("_forced"), F.lit(False)))
+                      .drop("_forced"))
         walked = cut_lineage(marked.repartition("seat_id", "_chain")
                              .sortWithinPartitions("seat_id", "_chain", "etype", "t_us", "seq")
                              .mapInPandas(walk, WALK_SCHEMA))
-        book_verdicts = (walked.filter(F.col("row_type") == "verdict").select("seq", "verdict")
-                         .join(candidates.select("seq", "ts", "rid", "_stored_id"), "seq"))
-        passed = book_verdicts.filter(F.col("verdict").isin("accepted", "duplicate")
-                                      & F.col("rid").isNotNull() & ~F.col("_stored_id"))
-        first = passed.groupBy("rid").agg(F.min(F.struct("ts", "seq")).alias("_first"))
-        again = (passed.join(first, "rid").filter(F.struct("ts", "seq") != F.col("_first"))
+        passed = walked.filter(F.col("claimed").isNotNull()).select("claimed", "t_us", "seq")
+        first = passed.groupBy("claimed").agg(F.min(F.struct("t_us", "seq")).alias("_first"))
+        again = (passed.join(first, "claimed").filter(F.struct("t_us", "seq") != F.col("_first"))
                  .select("seq"))
-        changed = (again.join(forced, "seq", "left_anti")
-                   .unionByName(forced.join(again, "seq", "left_anti")).limit(1).count())
-        if changed == 0:
+        changed = again if forced is None else (
+            again.join(forced, "seq", "left_anti").unionByName(forced.join(again, "seq", "left_anti")))
+        if changed.isEmpty():
             break
         forced = cut_lineage(again)
 
-    # A command routed to several chains: the chain that knew the booking decides.
-    decided = (walked.filter(F.col("row_type") == "verdict")
-               .groupBy("seq").agg(F.max_by("verdict", F.col("verdict") != "not_found")
-                                   .alias("verdict")))
-    refused_static = (books.filter(F.col("verdict") != "ok").select("seq", "verdict")
-                      .unionByName(others.filter(F.col("verdict") != "ok").select("seq", "verdict"))
-                      .unionByName(unrouted))
-    kinds = commands.select("seq", "kind")
-    verdicts = decided.unionByName(refused_static).join(kinds, "seq")
+    # A command routed to several chains: the chain that knew the booking decides. Without any, none is found.
+    decided = (walked.filter(F.col("row_type") == "verdict").select("seq", "kind", "verdict")
+               .unionByName(pending.select("seq", "kind", F.lit("not_found").alias("verdict")))
+               .groupBy("seq", "kind").agg(F.max_by("verdict", F.col("verdict") != "not_found")
+                                           .alias("verdict")))
+    refused_static = (books.filter(F.col("verdict") != "ok").select("seq", "kind", "verdict")
+                      .unionByName(others.filter(F.col("verdict") != "ok").select("seq", "kind", "verdict")))
+    verdicts = decided.unionByName(refused_static)
     finals = walked.filter(F.col("row_type") == "booking").select(
         "bkey", "book_seq", F.col("status").alias("_status"),
         _from_us(F.col("checkin_us")).alias("_checkin"))

@@ -150,3 +150,14 @@ def test_replay_matches_global_model(spark, scratch_dir, scale):
     lifecycle.run_replay_lifecycle(spark, root, scratch_dir)
     notices = spark.read.parquet(f"{scratch_dir}/notices")
     assert told(notices) == sorted(want_notices, key=repr)
+
+
+def test_verdicts_need_no_look_up_of_their_requests(spark):
+    """The walk tells each request's kind, and requests that reach no booking are not sought again."""
+    t = Tables(spark, data_dir("sf0.001"))
+    commands = decode_booking_log(t.booking_log)
+    verdicts = lifecycle.replay_verdicts(spark, data_dir("sf0.001"))
+    plan = verdicts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan and "Join LeftAnti" not in plan
+    assert ({(r.seq, r.kind) for r in verdicts.collect()} == {(r.seq, r.kind) for r in commands.collect()})
+    assert verdicts.count() == commands.count()
