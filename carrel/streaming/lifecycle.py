@@ -117,7 +117,7 @@ class LifecycleSink:
             F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
 
-    def _open_state(self, version: int, compacted: int | None, horizon: datetime, ready: DataFrame) -> DataFrame:
+    def _open_state(self, version: int | None, compacted: int | None, horizon: datetime, ready: DataFrame) -> DataFrame:
         """The bookings after ``version`` that a step from ``horizon`` on can need.
 
         A booking whose end and no-show deadline lie before ``horizon`` can
@@ -130,8 +130,9 @@ class LifecycleSink:
         named = (ready.filter(F.col("reservation_id").isNotNull())
                  .select(F.lower(F.col("reservation_id")).alias("match_id")).distinct())
         deadline = F.col("start_time") + interval(DEFAULT_POLICY.violation_after)
-        open_ones = versions.filter(F.greatest("end_time", deadline) > ntz(horizon))
-        return self._latest(open_ones.unionByName(versions.join(named, "match_id", "left_semi")).distinct())
+        is_open = F.coalesce(F.greatest("end_time", deadline) > ntz(horizon), F.lit(False))
+        over = versions.filter(~is_open).join(named, "match_id", "left_semi")
+        return self._latest(versions.filter(is_open).unionByName(over))
 
     def _step(self, batch_id: int, arrived: DataFrame, at_least: datetime | None = None) -> None:
         version = batch_id - 1 if batch_id else None
@@ -151,8 +152,9 @@ class LifecycleSink:
         write_batch(undecided.filter(F.col("ts") > ntz(watermark)), f"{self.target}/pending", batch_id)
         ready = cut_lineage(undecided.filter(F.col("ts") <= ntz(watermark)).drop("ingested_at")
                             .dropDuplicates(["seq"]))
-        state = (self._latest(self._versions(None, None)) if version is None
-                 else self._open_state(version, last.compacted, previous, ready))
+        # The first batch may hold requests from before the period; none books a time before its own.
+        earliest = previous if version is not None else min(previous, ready.agg(F.min("ts")).first()[0] or previous)
+        state = self._open_state(version, last.compacted, earliest, ready)
         until = min(watermark, self.end)
         result = replay(decode_columns(ready), state, self.seats, self.rooms, self.users, previous, until)
         result = Replay(result.verdicts, cut_lineage(result.outcomes))
