@@ -100,3 +100,21 @@ def test_one_row_of_each_group_stays(spark):
     kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string, component string"))
     assert sorted(map(tuple, kept.collect())) == [(3, text + " more", "b"), (4, "other words that nobody else has here", "g"),
                                                   (7, "", "e"), (8, None, "f")]
+
+
+def test_few_pairs_are_made_in_a_large_group_of_near_copies(spark, monkeypatch):
+    # Made-up text: many changed copies of one original, half of them too far from it to link.
+    rng = random.Random(8)
+    base, texts = [f"word{i}" for i in range(120)], []
+    for i in range(300):
+        copy = list(base)
+        for place in rng.sample(range(4, 116, 5), 2 if i % 2 else 6):
+            copy[place] = f"changed{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    seen, possible, across = [], near_duplicates._possible, near_duplicates._across
+    monkeypatch.setattr(near_duplicates, "_possible", lambda pairs, *rest: (seen.append(pairs.count()), possible(pairs, *rest))[1])
+    monkeypatch.setattr(near_duplicates, "_across", lambda *args: (found := across(*args), seen.append(found.count()))[0])
+    rows = list(enumerate(texts))
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((repr(r[0]), r[1], repr(r[2])) for r in got) == _brute_force(rows)
+    assert len(seen) == 3 and max(seen) <= 5 * len(rows), seen
