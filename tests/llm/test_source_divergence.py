@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from carrel.llm import source_divergence
-from carrel.llm.source_divergence import audit_sources, terms_of
+from carrel.llm.source_divergence import _recount, audit_sources, terms_of
 from carrel.llm.transducer import Transducer, build
 
 
@@ -71,3 +74,18 @@ def test_shares_equal_those_of_dictionaries(spark):
 
 def test_no_documents(spark):
     assert audit_sources(spark.createDataFrame([], "text string, lang string, source string")).collect() == []
+
+
+def test_terms_that_sources_share_are_looked_up_once():
+    looked_up = []
+
+    class Known:
+        def ordinals(self, lang, terms):
+            looked_up.extend((lang, term) for term in terms)
+            return np.array([{b"tree": 4, b"house": 7}.get(term, -1) for term in terms])
+
+    rows = [("tree house tree", "en", "s1"), ("Tree rare", "en", "s2"), ("tree", "de", "s1")]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["text", "lang", "source"])
+    counted = [tuple(row.values()) for part in _recount(Known())(iter([batch])) for row in part.to_pylist()]
+    assert sorted(counted) == [("de", "s1", 4, 1), ("en", "s1", 4, 2), ("en", "s1", 7, 1), ("en", "s2", 4, 1)]
+    assert sorted(looked_up) == [("de", b"tree"), ("en", b"house"), ("en", b"rare"), ("en", b"tree")]
