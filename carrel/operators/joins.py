@@ -78,8 +78,8 @@ def overlap_audit(reservations: DataFrame) -> DataFrame:
                     F.least("a_end", "b_end").alias("overlap_end")))
 
 
-def chain_ids(requests: DataFrame, key: str, request_id: str) -> DataFrame:
-    """Add ``_chain`` (per ``key``), ``_chain_start``, ``_chain_end`` and ``_chain_size``.
+def number_chains(requests: DataFrame, key: str, request_id: str) -> DataFrame:
+    """Add ``_chain``, the number of each request's chain within its ``key``.
 
     Requests are ordered by start within a key; a request opens a new chain
     when it starts at or after the latest end seen so far on that key
@@ -88,19 +88,27 @@ def chain_ids(requests: DataFrame, key: str, request_id: str) -> DataFrame:
     lengths must be filtered out by the caller.
 
     Both running values (latest end so far, chain number) are distributed
-    scans, so a key holding most of the rows is still split across tasks;
-    chain sizes and bounds are aggregated per ``(key, chain)``.
+    scans, so a key holding most of the rows is still split across tasks.
     """
     order = ["start_time", "end_time", request_id]
     reach = running(requests, key, order, [Running("_reach", "max", F.col("end_time"))])
     flagged = reach.withColumn("_new", F.when(F.col("_reach").isNull()
                                               | (F.col("start_time") >= F.col("_reach")), 1)
                                .otherwise(0))
-    chained = running(flagged, key, order, [Running("_chain", "sum", F.col("_new"), inclusive=True)])
+    return (running(flagged, key, order, [Running("_chain", "sum", F.col("_new"), inclusive=True)])
+            .drop(PART, "_reach", "_new"))
+
+
+def chain_ids(requests: DataFrame, key: str, request_id: str) -> DataFrame:
+    """Add ``_chain`` (see :func:`number_chains`), ``_chain_start``, ``_chain_end`` and ``_chain_size``.
+
+    Chain sizes and bounds are aggregated per ``(key, chain)``.
+    """
+    chained = number_chains(requests, key, request_id)
     stats = chained.groupBy(key, "_chain").agg(F.min("start_time").alias("_chain_start"),
                                                F.max("end_time").alias("_chain_end"),
                                                F.count(F.lit(1)).alias("_chain_size"))
-    return chained.join(stats, [key, "_chain"]).drop(PART, "_reach", "_new")
+    return chained.join(stats, [key, "_chain"])
 
 
 def conflict_chains(requests: DataFrame, request_id: str = "seq") -> DataFrame:

@@ -41,7 +41,7 @@ from carrel.functions.timefmt import interval, ntz
 from carrel.functions import rules as R
 from carrel.functions.ids import uuid_from
 from carrel.operators.booking import screen_requests
-from carrel.operators.joins import chain_ids, seat_rooms
+from carrel.operators.joins import number_chains, seat_rooms
 from carrel.policy import DEFAULT_POLICY, Policy
 from carrel.session import cut_lineage
 
@@ -255,18 +255,7 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
         "verdict", F.when(F.col("verdict") != "ok", F.col("verdict"))
         .when(F.col("_open").isNull(), "seat_not_found")
         .when(~F.col("_open"), "seat_unavailable").otherwise("ok"))
-    known_users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_ok"))
-    stored_ids = (state.filter(F.col("match_id").isNotNull())
-                  .select(F.col("match_id").alias("rid")).distinct().withColumn("_stored_id", F.lit(True)))
-    candidates = (books.filter(F.col("verdict") == "ok")
-                  .join(known_users, "user_id", "left")
-                  .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))
-                  .withColumn("rid", F.lower(F.col("reservation_id")))
-                  .join(stored_ids, "rid", "left")
-                  .withColumn("_stored_id", F.coalesce(F.col("_stored_id"), F.lit(False)))
-                  .select("seq", "ts", "seat_id", "start_time", "end_time", "user_id", "user_ok",
-                          "rid", "_stored_id"))
-    candidates = cut_lineage(candidates)
+    wanted = books.filter(F.col("verdict") == "ok").withColumn("rid", F.lower(F.col("reservation_id")))
 
     # Order-free checks of cancels and check-ins.
     others = commands.filter(F.col("kind").isin("cancel", "check_in")).withColumn(
@@ -275,67 +264,55 @@ def replay(commands: DataFrame, state: DataFrame, seats: DataFrame, rooms: DataF
     pending = others.filter(F.col("verdict") == "ok").withColumn("rid", F.lower("reservation_id"))
 
     # 2. Stored bookings that can matter, and the chains.
-    named = pending.select("rid").distinct()
     # A stored booking can neither block a request nor reach a deadline if it is over before
     # the replay starts and before the earliest requested start, and its deadline has passed.
-    horizon = F.least(start_lit, candidates.select(F.min("start_time")).scalar())
-    stored = (state.withColumn("rid", F.col("match_id"))
-              .withColumn("_skey", F.concat(F.lit("s:"), F.lower(F.col("id"))))
-              .join(named.withColumn("_named", F.lit(True)), "rid", "left")
-              .filter((F.col("end_time") > horizon) | F.col("_named").isNotNull()
-                      | (F.col("start_time") + interval(policy.violation_after) > start_lit))
-              .drop("_named"))
-    intervals = (stored.select("seat_id", F.col("_skey").alias("_key"), "start_time", "end_time")
-                 .unionByName(candidates.select("seat_id", F.concat(F.lit("r:"), F.col("seq"))
-                                                .alias("_key"), "start_time", "end_time")))
-    chained = cut_lineage(chain_ids(intervals.filter(F.col("end_time") > F.col("start_time")),
-                                    "seat_id", "_key").select("_key", "seat_id", "_chain"))
+    horizon = F.least(start_lit, wanted.select(F.min("start_time")).scalar())
+    named = (pending.select("rid", F.lit(True).alias("_named"))
+             .unionByName(wanted.filter("rid IS NOT NULL").select("rid", F.lit(False).alias("_named")))
+             .groupBy("rid").agg(F.max("_named").alias("_named")))
+    matters = ((F.col("end_time") > horizon) | F.coalesce("_named", F.lit(False))
+               | (F.col("start_time") + interval(policy.violation_after) > start_lit))
+    # One look through the state finds these bookings and the ids that requests may not take again.
+    known = cut_lineage(state.select(F.col("match_id").alias("rid"), F.concat(F.lit("s:"), F.lower(F.col("id"))).alias("_skey"),
+                                     "user_id", "seat_id", "start_time", "end_time", "status", "checkin_time", "book_seq")
+                        .join(named, "rid", "left").withColumn("_matters", F.coalesce(matters, F.lit(False)))
+                        .filter(F.col("_matters") | F.col("_named").isNotNull()).drop("_named"))
+    stored = known.filter("_matters")
+    stored_ids = known.filter("rid IS NOT NULL").select("rid").distinct().withColumn("_stored_id", F.lit(True))
+    known_users = users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_ok"))
+    candidates = cut_lineage(wanted.join(known_users, "user_id", "left").join(stored_ids, "rid", "left")
+                             .withColumn("user_ok", F.coalesce(F.col("user_ok"), F.lit(False)))
+                             .withColumn("_stored_id", F.coalesce(F.col("_stored_id"), F.lit(False)))
+                             .select("seq", "ts", "seat_id", "start_time", "end_time", "user_id", "user_ok",
+                                     "rid", "_stored_id"))
+    shared = ("seat_id", "start_time", "end_time", "rid", "user_id")
+    stored_rows = (stored.filter("seat_id IS NOT NULL AND _skey IS NOT NULL")
+                   .select(*shared, F.lit(0).alias("etype"), F.lit(0).cast("long").alias("t_us"),
+                           F.lit(None).cast("long").alias("seq"), F.lit("stored").alias("kind"), "status",
+                           _us(F.col("checkin_time")).alias("checkin_us"), F.lit(True).alias("user_ok"),
+                           F.lit(False).alias("_stored_id"), F.col("_skey").alias("bkey"), "book_seq"))
+    book_rows = candidates.select(
+        *shared, F.lit(1).alias("etype"), _us(F.col("ts")).alias("t_us"), "seq", F.lit("book").alias("kind"),
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("long").alias("checkin_us"), "user_ok",
+        "_stored_id", F.concat(F.lit("r:"), F.col("seq")).alias("bkey"), F.col("seq").alias("book_seq"))
+    bookings = stored_rows.unionByName(book_rows)
+    # Whole rows are numbered, so that none has to be looked up again by its key.
+    chained = number_chains(bookings.filter(F.col("end_time") > F.col("start_time")), "seat_id", "bkey")
     # Bookings without a positive length never overlap anything: a chain of their own.
-    lone = (intervals.filter(~(F.col("end_time") > F.col("start_time")))
-            .select("_key", "seat_id",
-                    (-F.pmod(F.xxhash64("_key"), F.lit(10**15)) - 1).alias("_chain")))
-    chained = chained.unionByName(lone)
-
-    init_rows = (stored.join(chained.withColumnRenamed("_key", "_skey"), ["_skey", "seat_id"])
-                 .join(codes, "seat_id", "left")
-                 .select("seat_id", "_chain", F.lit(0).alias("etype"), F.lit(0).cast("long").alias("t_us"),
-                         F.lit(None).cast("long").alias("seq"), F.lit("stored").alias("kind"), "rid",
-                         _us(F.col("start_time")).alias("start_us"),
-                         _us(F.col("end_time")).alias("end_us"), "status",
-                         _us(F.col("checkin_time")).alias("checkin_us"), "user_id",
-                         F.lit(True).alias("user_ok"), F.lit(False).alias("_stored_id"),
-                         F.lit(None).cast("string").alias("code"), "room_code",
-                         F.col("_skey").alias("bkey"), "book_seq"))
-
-    book_rows = (candidates.withColumn("_key", F.concat(F.lit("r:"), F.col("seq")))
-                 .join(chained, ["_key", "seat_id"]).join(codes, "seat_id", "left")
-                 .select("seat_id", "_chain", F.lit(1).alias("etype"), _us(F.col("ts")).alias("t_us"),
-                         "seq", F.lit("book").alias("kind"), "rid",
-                         _us(F.col("start_time")).alias("start_us"),
-                         _us(F.col("end_time")).alias("end_us"), F.lit(None).cast("string").alias("status"),
-                         F.lit(None).cast("long").alias("checkin_us"), "user_id", "user_ok",
-                         "_stored_id", F.lit(None).cast("string").alias("code"), "room_code",
-                         F.col("_key").alias("bkey"), F.col("seq").alias("book_seq")))
+    lone = (bookings.filter(~(F.col("end_time") > F.col("start_time")))
+            .withColumn("_chain", -F.pmod(F.xxhash64("bkey"), F.lit(10**15)) - 1))
+    booking_rows = cut_lineage(
+        chained.unionByName(lone).join(codes, "seat_id", "left").withColumn("start_us", _us(F.col("start_time")))
+        .withColumn("end_us", _us(F.col("end_time"))).drop("start_time", "end_time"))
 
     # Route cancels and check-ins to the chain of every booking they may name.
-    targets = (stored.filter(F.col("rid").isNotNull()).select("rid", "_skey", "seat_id")
-               .join(chained.withColumnRenamed("_key", "_skey"), ["_skey", "seat_id"])
-               .select("rid", "seat_id", "_chain")
-               .unionByName(candidates.filter(F.col("rid").isNotNull())
-                            .withColumn("_key", F.concat(F.lit("r:"), F.col("seq")))
-                            .join(chained, ["_key", "seat_id"]).select("rid", "seat_id", "_chain"))
-               .distinct())
-    routed = pending.drop("seat_id").join(targets, "rid")
-    command_rows = routed.select(
+    targets = booking_rows.filter(F.col("rid").isNotNull()).select("rid", "seat_id", "_chain").distinct()
+    command_rows = cut_lineage(pending.drop("seat_id").join(targets, "rid").select(
         "seat_id", "_chain", F.lit(1).alias("etype"), _us(F.col("ts")).alias("t_us"), "seq", "kind",
-        "rid", F.lit(None).cast("long").alias("start_us"), F.lit(None).cast("long").alias("end_us"),
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("long").alias("checkin_us"),
-        "user_id", F.lit(True).alias("user_ok"), F.lit(False).alias("_stored_id"), "code",
-        F.lit(None).cast("string").alias("room_code"), F.lit(None).cast("string").alias("bkey"),
-        F.lit(None).cast("long").alias("book_seq"))
+        "rid", "user_id", F.lit(True).alias("user_ok"), F.lit(False).alias("_stored_id"), "code"))
 
     walk = _make_walk(policy, _micros_of(start), _micros_of(end))
-    events = cut_lineage(init_rows.unionByName(book_rows).unionByName(command_rows))
+    events = booking_rows.unionByName(command_rows, allowMissingColumns=True)
     forced = None
     while True:
         if forced is None:

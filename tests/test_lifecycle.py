@@ -7,10 +7,11 @@ import heapq
 
 import pytest
 
+from carrel.operators.lifecycle import as_state, replay
 from carrel.plans import lifecycle
 from carrel.sources.booking_log import decode_booking_log
 from carrel.sources.tables import Tables
-from helpers import data_dir
+from helpers import counted_bookings, data_dir, small_library
 
 UUID = __import__("re").compile(
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
@@ -161,3 +162,12 @@ def test_verdicts_need_no_look_up_of_their_requests(spark):
     assert "Join Inner" not in plan and "Join LeftAnti" not in plan
     assert ({(r.seq, r.kind) for r in verdicts.collect()} == {(r.seq, r.kind) for r in commands.collect()})
     assert verdicts.count() == commands.count()
+
+
+def test_replay_looks_through_its_state_once(spark):
+    tables = small_library(spark)
+    reservations, seen = counted_bookings(spark, tables["reservations"])
+    result = replay(decode_booking_log(tables["booking_log"]), as_state(reservations), tables["seats"], tables["rooms"],
+                    tables["users"], lifecycle.REPLAY_START, lifecycle.REPLAY_END)
+    assert {r["seq"]: r["verdict"] for r in result.verdicts.collect()} == {1: "conflict", 2: "canceled", 3: "accepted"}
+    assert seen.value == tables["reservations"].count()
