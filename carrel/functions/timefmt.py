@@ -44,8 +44,7 @@ def wall_time(text: Column) -> Column:
     at fixed positions, which keeps the generated code small.
     """
     body = F.substring(text, F.lit(1), F.length(text) - _offset_len(text))
-    local = F.regexp_replace(body, "T", " ").try_cast("timestamp_ntz")
-    return F.when(text.rlike(RFC3339_PATTERN), local)
+    return F.when(text.rlike(RFC3339_PATTERN), body.try_cast("timestamp_ntz"))
 
 
 def rfc3339_offset_minutes(text: Column) -> Column:
@@ -62,7 +61,7 @@ def rfc3339_offset_minutes(text: Column) -> Column:
 def rfc3339_to_utc(text: Column) -> Column:
     """UTC wall time of an RFC 3339 date-time text; null when the text is not valid."""
     offset = rfc3339_offset_minutes(text)
-    return wall_time(text) - F.make_dt_interval(mins=offset)
+    return F.timestamp_add("MINUTE", -offset, wall_time(text))
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

@@ -33,8 +33,9 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 
 def decode_columns(requests: DataFrame) -> DataFrame:
     """Typed command columns and verdict for de-duplicated requests."""
-    start = rfc3339_to_utc(F.col("start_time"))
-    end = rfc3339_to_utc(F.col("end_time"))
+    # Parsed in a step of their own: parsing costs most here, and the verdict needs the times too.
+    requests = requests.withColumns({"_start": rfc3339_to_utc(F.col("start_time")), "_end": rfc3339_to_utc(F.col("end_time"))})
+    start, end = F.col("_start"), F.col("_end")
     kind = F.col("kind")
     book_bad = (R.missing_id(F.col("seat_id")) | R.missing_text(F.col("start_time"))
                 | R.missing_text(F.col("end_time")) | start.isNull() | end.isNull())

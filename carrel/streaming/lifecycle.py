@@ -154,7 +154,8 @@ class LifecycleSink:
                             .dropDuplicates(["seq"]))
         # The first batch may hold requests from before the period; none books a time before its own.
         earliest = previous if version is not None else min(previous, ready.agg(F.min("ts")).first()[0] or previous)
-        state = self._open_state(version, last.compacted, earliest, ready)
+        # The replay reads its state several times; looking through all versions once is enough.
+        state = cut_lineage(self._open_state(version, last.compacted, earliest, ready))
         until = min(watermark, self.end)
         result = replay(decode_columns(ready), state, self.seats, self.rooms, self.users, previous, until)
         result = Replay(result.verdicts, cut_lineage(result.outcomes))

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from carrel import schema as S
+from carrel.operators.lifecycle import as_state
 from carrel.plans import lifecycle, streams
 from carrel.sources.booking_log import decode_booking_log
 from carrel.sources.tables import Tables
 from carrel.streaming import jobs
-from carrel.streaming.lifecycle import start_lifecycle
+from carrel.streaming.lifecycle import LifecycleSink, start_lifecycle
 from carrel.streaming.sources import BATCH_COLUMN, latest_per_key, read_batches
-from helpers import data_dir, normalise
+from helpers import counted_bookings, data_dir, normalise, small_library
 
 PARTS = 4
 
@@ -132,3 +133,14 @@ def test_request_behind_the_watermark_is_kept_as_late(spark, scratch_dir):
     os.rename(os.path.join(scratch_dir, "late-part", part), os.path.join(log_dir, "part-late.parquet"))
     start_lifecycle(_stream(spark, log_dir), sink, cp).awaitTermination()
     assert [r.seq for r in sink.late().collect()] == [10**9]
+
+
+def test_lifecycle_step_looks_through_stored_bookings_for_open_and_for_named_ones_only(spark, scratch_dir):
+    tables = small_library(spark)
+    reservations, seen = counted_bookings(spark, tables["reservations"])
+    sink = LifecycleSink(spark, scratch_dir, as_state(reservations), *[tables[t] for t in ("seats", "rooms", "users", "violations")],
+                         lifecycle.REPLAY_START, lifecycle.REPLAY_END)
+    sink(tables["booking_log"], 0)
+    assert seen.value <= 2 * tables["reservations"].count()
+    sink.flush()
+    assert {r["seq"]: r["verdict"] for r in sink.verdicts().collect()} == {1: "conflict", 2: "canceled", 3: "accepted"}
