@@ -11,6 +11,7 @@ import pytest
 from helpers import data_dir
 
 from carrel import schema as S
+from carrel.operators import ordered_changes
 from carrel.operators.changes import patch_users
 from carrel.operators.ordered_changes import TABLES, OrderedChanges
 from carrel.plans import admin
@@ -308,3 +309,13 @@ def test_stored_rows_are_sought_by_hash_and_never_sorted(spark):
     assert sorted(r.id for r in changes._user_ends.collect()) == [3, 4, 5]
     plan = changes._user_ends._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ShuffledHashJoin") >= 2 and "LeftSemi, BuildRight" in plan
+
+
+def test_stored_rows_are_not_sorted_to_judge_requests(spark, monkeypatch):
+    changes = admin.ordered_changes(spark, data_dir("sf0.001"))
+    plans, cut = [], ordered_changes.cut_lineage
+    monkeypatch.setattr(ordered_changes, "cut_lineage",
+                        lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    assert changes.judged.count() == changes.commands.count()
+    assert re.search(r"ShuffledHashJoin \[table#\d+, id#", plans[-1])
+    assert not re.search(r"SortMergeJoin \[table#\d+, id#", plans[-1])
