@@ -31,7 +31,7 @@ import json
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -128,18 +128,21 @@ class LifecycleSink:
         """
         versions = self._versions(version, compacted)
         named = (ready.filter(F.col("reservation_id").isNotNull())
-                 .select(F.lower(F.col("reservation_id")).alias("match_id")).distinct())
+                 .select(F.lower(F.col("reservation_id")).alias("match_id")).distinct()
+                 .withColumn("_named", F.lit(True)))
         deadline = F.col("start_time") + interval(DEFAULT_POLICY.violation_after)
         is_open = F.coalesce(F.greatest("end_time", deadline) > ntz(horizon), F.lit(False))
-        over = versions.filter(~is_open).join(named, "match_id", "left_semi")
-        return self._latest(versions.filter(is_open).unionByName(over))
+        # One pass over the versions finds both kinds: they hold every booking ever stored.
+        return self._latest(versions.filter(is_open | F.col("match_id").isNotNull()).join(named, "match_id", "left")
+                            .filter(is_open | F.col("_named").isNotNull()))
 
-    def _step(self, batch_id: int, arrived: DataFrame, at_least: datetime | None = None) -> None:
+    def _step(self, batch_id: int, arrived: DataFrame, newest: datetime | None,
+              at_least: datetime | None = None) -> None:
+        """Apply what the ``arrived`` requests, the latest of them sent at ``newest``, let the watermark pass."""
         version = batch_id - 1 if batch_id else None
         last = self._committed(version)
         previous = datetime.fromisoformat(last.watermark)
-        seen = [t for t in (arrived.agg(F.max("ts")).first()[0],
-                            last.latest_ts and datetime.fromisoformat(last.latest_ts)) if t]
+        seen = [t for t in (newest, last.latest_ts and datetime.fromisoformat(last.latest_ts)) if t]
         latest = max(seen) if seen else None
         watermark = max([previous, *([latest - self.lateness] if latest else []), *([at_least] if at_least else [])])
         if version is None:
@@ -187,14 +190,17 @@ class LifecycleSink:
         return read_batches(self.spark, f"{self.target}/late", LOG_SCHEMA).drop(BATCH_COLUMN)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*S.BOOKING_LOG.fieldNames()), f"{self.target}/arrived", batch_id)
+        # The latest request time is noted while the rows are written, not read from them again.
+        noted = Observation()
+        write_batch(batch.select(*S.BOOKING_LOG.fieldNames()).observe(noted, F.max("ts").alias("newest")),
+                    f"{self.target}/arrived", batch_id)
         self._step(batch_id, read_some_batches(
-            self.spark, f"{self.target}/arrived", LOG_SCHEMA, [batch_id]).drop(BATCH_COLUMN))
+            self.spark, f"{self.target}/arrived", LOG_SCHEMA, [batch_id]).drop(BATCH_COLUMN), noted.get.get("newest"))
 
     def flush(self) -> None:
         """Apply everything up to the end of the period once the source is exhausted."""
         version = self._last_version()
-        self._step(0 if version is None else version + 1, self.spark.createDataFrame([], LOG_SCHEMA), self.end)
+        self._step(0 if version is None else version + 1, self.spark.createDataFrame([], LOG_SCHEMA), None, self.end)
 
     # -- results -----------------------------------------------------------
 

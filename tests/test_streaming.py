@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
@@ -117,7 +118,6 @@ def test_stream_lifecycle_equals_replay_across_restart(spark, scratch_dir, scale
 
 
 def test_request_behind_the_watermark_is_kept_as_late(spark, scratch_dir):
-    import datetime as dt
     root = data_dir("sf0.001")
     log_dir, paths = _staged(scratch_dir, root)
     sink = streams.lifecycle_sink(spark, root, os.path.join(scratch_dir, "out"))
@@ -144,3 +144,29 @@ def test_lifecycle_step_looks_through_stored_bookings_for_open_and_for_named_one
     assert seen.value <= 2 * tables["reservations"].count()
     sink.flush()
     assert {r["seq"]: r["verdict"] for r in sink.verdicts().collect()} == {1: "conflict", 2: "canceled", 3: "accepted"}
+
+
+def test_lifecycle_step_reads_each_stored_booking_once(spark, scratch_dir):
+    tables = small_library(spark)
+    day = lambda d, h=0: dt.datetime(2024, 12, d, h)
+    booking = lambda id, start, end: (id, 1, 1, start, end, "reserved", S.NEVER, day(1))
+    # Made-up bookings: some are over, one comes twice, some have no times; requests name two of them.
+    rows = [booking("over", day(2, 8), day(2, 9)), booking("Over-named", day(2, 8), day(2, 9)), booking("open", day(10, 8), day(10, 9)),
+            booking("open", day(10, 8), day(10, 9)), booking("timeless", None, None), booking("timeless-named", None, None)]
+    reservations, seen = counted_bookings(spark, spark.createDataFrame(rows, S.RESERVATIONS))
+    sink = LifecycleSink(spark, scratch_dir, as_state(reservations), *[tables[t] for t in ("seats", "rooms", "users", "violations")],
+                         lifecycle.REPLAY_START, lifecycle.REPLAY_END)
+    asked = spark.createDataFrame([("OVER-NAMED",), ("timeless-named",), ("timeless-named",), (None,)], "reservation_id string")
+    found = sink._open_state(None, None, lifecycle.REPLAY_START, asked)
+    assert sorted(r.id for r in found.collect()) == ["Over-named", "open", "timeless-named"]
+    assert seen.value == len(rows)
+
+
+def test_lifecycle_watermark_follows_the_latest_request(spark, scratch_dir):
+    tables = small_library(spark)
+    sink = LifecycleSink(spark, scratch_dir, as_state(tables["reservations"]), *[tables[t] for t in ("seats", "rooms", "users", "violations")],
+                         lifecycle.REPLAY_START, lifecycle.REPLAY_END, lateness=dt.timedelta(hours=1))
+    sink(tables["booking_log"].limit(0), 0)
+    assert sink._committed(0).latest_ts is None
+    sink(tables["booking_log"], 1)
+    assert (sink._committed(1).latest_ts, sink._committed(1).watermark) == ("2024-12-09T03:00:00", "2024-12-09T02:00:00")
