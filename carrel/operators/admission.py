@@ -164,25 +164,30 @@ def admit(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:
     reservations. Returns ``(seq, verdict)``.
     """
     stored = stored_ids.select("rid").withColumn("_stored", F.lit(True))
-    base = (candidates.join(stored, "rid", "left")
-            .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False))))
+    # Only requests that give an id are looked up by it.
+    given = cut_lineage(candidates.filter("rid IS NOT NULL").join(stored, "rid", "left")
+                        .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False))))
+    base = given.drop("rid").unionByName(
+        candidates.filter("rid IS NULL").drop("rid").withColumn("_stored", F.lit(False)))
     # Chains do not depend on which requests are duplicates: cut them once.
-    chained = cut_lineage(chain_ids(base, "seat_id", "seq"))
-    forced = base.sparkSession.createDataFrame([], "seq long")
+    chained = cut_lineage(chain_ids(base, "seat_id", "seq").drop("_chain_start", "_chain_end"))
+    forced = None
     while True:
-        marked = (chained.join(forced.withColumn("_forced", F.lit(True)), "seq", "left")
-                  .withColumn("dup", F.col("_stored") | F.coalesce(F.col("_forced"), F.lit(False))))
+        if forced is None:
+            marked = chained.withColumn("dup", F.col("_stored"))
+        else:
+            marked = (chained.join(forced.withColumn("_forced", F.lit(True)), "seq", "left")
+                      .withColumn("dup", F.col("_stored") | F.coalesce(F.col("_forced"), F.lit(False))))
         verdicts = cut_lineage(sequential_pass(marked))
         # Requests that passed every check before the duplicate rule, per given id:
         # all but the earliest are duplicates of an earlier accepted booking.
         passed = (verdicts.filter(F.col("verdict").isin("accepted", "duplicate"))
-                  .join(base.filter(F.col("rid").isNotNull() & ~F.col("_stored"))
-                        .select("seq", "ts", "rid"), "seq"))
+                  .join(given.filter(~F.col("_stored")).select("seq", "ts", "rid"), "seq"))
         first = passed.groupBy("rid").agg(F.min(F.struct("ts", "seq")).alias("_first"))
         again = (passed.join(first, "rid")
                  .filter(F.struct("ts", "seq") != F.col("_first")).select("seq"))
-        changed = (again.join(forced, "seq", "left_anti")
-                   .unionByName(forced.join(again, "seq", "left_anti")).limit(1).count())
-        if changed == 0:
+        changed = again if forced is None else (
+            again.join(forced, "seq", "left_anti").unionByName(forced.join(again, "seq", "left_anti")))
+        if changed.isEmpty():
             return verdicts
         forced = cut_lineage(again)

@@ -34,6 +34,11 @@ def overlaps(a_start: Column, a_end: Column, b_start: Column, b_end: Column) ->
     return (a_start < b_end) & (a_end > b_start)
 
 
+def ending_after(spans: DataFrame, end: str, asked: DataFrame, start: str) -> DataFrame:
+    """Those ``spans`` that end after the earliest ``start`` in ``asked``; the others overlap nothing there."""
+    return spans.filter(F.col(end) > asked.select(F.min(start)).scalar())
+
+
 def _starting_inside(points: DataFrame, point: str, spans: DataFrame, start: str, end: str,
                      key: str) -> DataFrame:
     """Pairs of a row of ``points`` and one of ``spans`` whose buckets meet."""
@@ -72,13 +77,14 @@ def without_overlap(left: DataFrame, right: DataFrame, key: str,
 
     No pair is built. A left row overlaps some right row exactly when the
     latest end among right rows that start before its end lies after its
-    start, which one running maximum per key tells.
+    start, which one running maximum per key tells. Right rows that are over
+    before any left row starts take no part. ``left`` is read twice.
     """
     (start, end), (other_start, other_end) = left_span, right_span
     asked = left.select(F.col(key).alias("_key"), F.col(end).alias("_at"), F.lit(0).alias("_held"),
                         F.lit(None).cast(right.schema[other_end].dataType).alias("_end"),
                         F.col(start).alias("_start"), F.struct("*").alias("_row"))
-    held = right.filter(F.col(key).isNotNull()).select(
+    held = ending_after(right, other_end, left, start).filter(F.col(key).isNotNull()).select(
         F.col(key).alias("_key"), F.col(other_start).alias("_at"), F.lit(1).alias("_held"),
         F.col(other_end).alias("_end"))
     # At equal times the left row comes first: touching ends do not overlap.

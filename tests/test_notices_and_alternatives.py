@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from carrel import schema as S
 from carrel.operators import approx, booking, deadlines
+from carrel.operators.intervals import without_overlap
 
 DAY = dt.datetime(2024, 12, 8)
 NEVER = dt.datetime(1970, 1, 1)
@@ -72,3 +75,60 @@ def test_lists_of_seats_are_joined_to_requests_last(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert "room_id" in joins[0] and "seq" in joins[1]
+
+
+def counted(spark, df, column):
+    """The same rows, and a counter of how often ``column`` was read from one."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(count, df.schema[column].dataType).asNondeterministic()(column)), seen
+
+
+def test_alternative_seats_read_stored_bookings_once(spark):
+    seats = spark.createDataFrame([(1, 1, "A", True, True), (2, 1, "B", True, True)], S.SEATS)
+    verdicts = spark.createDataFrame(
+        [(1, DAY, 1, at(9), at(10), "conflict")],
+        "seq long, ts timestamp_ntz, seat_id long, start_time timestamp_ntz, end_time timestamp_ntz, verdict string")
+    stored, seen = counted(spark, bookings(spark, [("a", 1, 1, at(9), at(10), "reserved", NEVER), ("b", 1, 2, at(7), at(9), "reserved", NEVER),
+                                                   ("c", 1, 2, at(9, 30), at(11), "completed", NEVER)]), "seat_id")
+    assert [tuple(r) for r in booking.alternative_seats(verdicts, stored, seats).collect()] == [(1, 1, 0, None)]
+    assert seen.value <= 3
+
+
+def admission(spark, ids):
+    """Arguments of an admission: made-up requests 1, 2, ... for one hour each, one after the other, giving ``ids``."""
+    asked = [(n, DAY, "book", 1, rid, 1, at(8 + n), at(9 + n), None, "ok") for n, rid in enumerate(ids, 1)]
+    return [spark.createDataFrame(asked, "seq long, ts timestamp_ntz, kind string, user_id long, reservation_id string, seat_id long, "
+                                         "start_time timestamp_ntz, end_time timestamp_ntz, code string, verdict string"),
+            bookings(spark, [("old", 1, 1, at(1), at(2), "completed", NEVER), ("b", 1, 1, at(13, 30), at(14), "reserved", NEVER)]),
+            spark.createDataFrame([(1, 1, "A", True, True)], S.SEATS),
+            spark.createDataFrame([(1, "ann", "x", "student", "Physics", "ann@example.com", DAY)], S.USERS)]
+
+
+def test_admission_looks_given_ids_up_once(spark):
+    commands, stored, seats, users = admission(spark, ["OLD", "new", "New", None, None])
+    stored, seen = counted(spark, stored, "id")
+    verdicts = booking.admit_bookings(commands, stored, seats, users).verdicts.collect()
+    assert {r.seq: r.verdict for r in verdicts} == {1: "duplicate", 2: "accepted", 3: "duplicate", 4: "accepted", 5: "conflict"}
+    assert seen.value == 2
+
+
+def test_users_stored_twice_do_not_repeat_clashes_with_stored_bookings(spark):
+    commands, stored, seats, users = admission(spark, [None] * 5)
+    verdicts = booking.admit_bookings(commands.filter("seq > 3"), stored, seats, users.unionByName(users)).verdicts.collect()
+    assert [r.verdict for r in verdicts if r.seq == 5] == ["conflict"]
+
+
+def test_bookings_without_times_clash_as_far_as_known(spark):
+    kind = "seat_id long, {0}_start timestamp_ntz, {0}_end timestamp_ntz"
+    asked = spark.createDataFrame([(1, at(9), at(10)), (2, at(9), at(10)), (3, at(9), at(10)), (4, at(9), at(10)), (None, at(9), at(10))],
+                                  kind.format("a"))
+    held = spark.createDataFrame([(1, None, at(11)), (2, at(9), None), (3, at(1), at(9)), (4, at(9, 30), at(9, 45)), (None, at(9), at(10))],
+                                 kind.format("b"))
+    free = without_overlap(asked, held, "seat_id", ("a_start", "a_end"), ("b_start", "b_end")).collect()
+    assert {r.seat_id for r in free} == {2, 3, None}
+    assert without_overlap(asked, held.limit(0), "seat_id", ("a_start", "a_end"), ("b_start", "b_end")).count() == 5
