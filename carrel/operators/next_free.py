next_free_starts: leave bookings out that ended before any refused request

Symptom: finding the next free start shuffled many times what it read.
Evidence: at sf0.1 it shuffled 75 MB (83 MB read back) and read 829,568 rows. Lists of every stored booking by seat and day, also of past months, were built and dealt out again in each round.
Fix: stored bookings that end before the earliest refused request are filtered out before the lists are built.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 1253 s, shuffle 7.76 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 539 -> 321 MB; at 6 GB of input CPU 5314 -> 4827 s, shuffle 51.86 -> 35.18 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.63 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1862 -> 1812 s, shuffle 9.42 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.76 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 539 -> 738 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.intervals import ending_after
 from carrel.operators.joins import blocking
 from carrel.policy import DEFAULT_POLICY, Policy
 from carrel.session import cut_lineage
@@ -39,12 +40,14 @@ def next_free_starts(verdicts: DataFrame, reservations: DataFrame, policy: Polic
     verdicts = cut_lineage(verdicts.select("seq", "ts", "seat_id", "start_time", "end_time", "verdict"))
     columns = ["seat_id", "start_time", "end_time"]
     order = F.struct("ts", "seq")
-    bookings = blocking(reservations).select(*columns).unionByName(
+    refused = verdicts.filter("verdict = 'conflict'")
+    stored = ending_after(blocking(reservations), "end_time", refused, "start_time")
+    bookings = stored.select(*columns).unionByName(
         verdicts.filter("verdict = 'accepted'").select(*columns, order.alias("since")), allowMissingColumns=True)
     held = cut_lineage(
         bookings.withColumn("day", F.explode(_days(F.col("start_time"), F.col("end_time")))).groupBy("seat_id", "day")
         .agg(F.array_sort(F.collect_list(F.struct("start_time", "end_time", "since"))).alias("held")))
-    waiting = verdicts.filter("verdict = 'conflict'").select(
+    waiting = refused.select(
         "seq", "seat_id", order.alias("at"), F.col("start_time").alias("free_from"),
         (F.col("end_time") - F.col("start_time")).alias("length"), F.to_date("start_time").alias("day"),
         (F.col("ts") + F.expr(f"INTERVAL {int(policy.max_advance.total_seconds())} SECONDS")).alias("latest"))

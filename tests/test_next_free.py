@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 from carrel import schema as S
+from carrel.operators import next_free
 from carrel.operators.next_free import next_free_starts
 from carrel.plans import booking
+from carrel.session import cut_lineage
 from carrel.sources.tables import Tables
 from helpers import data_dir
 
@@ -50,3 +52,16 @@ def test_over_midnight_and_beyond_a_week(spark):
                                             "end_time timestamp_ntz, verdict string")
     assert sorted(map(tuple, next_free_starts(verdicts, reservations).collect())) == [
         (1, 1, at(11, 5)), (2, 1, at(11, 8)), (3, 2, None)]
+
+
+def test_past_bookings_are_left_out(spark, monkeypatch):
+    at = lambda day, hour: dt.datetime(2024, 12, day, hour)
+    # Made-up bookings: one is long over, one comes twice, one has no end.
+    stored = [("past", 1, 1, at(1, 9), at(1, 10)), ("a", 1, 1, at(10, 9), at(10, 11)), ("a", 1, 1, at(10, 9), at(10, 11)), ("endless", 1, 1, at(10, 11), None)]
+    reservations = spark.createDataFrame([(*r, "reserved", at(9, 0), at(9, 0)) for r in stored], S.RESERVATIONS)
+    verdicts = spark.createDataFrame([(1, at(9, 0), 1, at(10, 10), at(10, 11), "conflict")],
+                                     "seq bigint, ts timestamp_ntz, seat_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, verdict string")
+    kept = []
+    monkeypatch.setattr(next_free, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    assert [tuple(r) for r in next_free_starts(verdicts, reservations).collect()] == [(1, 1, at(10, 11))]
+    assert [r.day for df in kept if "held" in df.columns for r in df.collect()] == [dt.date(2024, 12, 10)]
